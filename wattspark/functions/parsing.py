@@ -69,7 +69,7 @@ def parse_iso_date(s) -> Column:
     days that do not exist."""
     s = _col(s)
     digits = F.regexp_replace(F.regexp_extract(s, _DATE_PART, 1), "-", "")
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(digits, "yyyyMMdd"))
 
 
 def normalize_month(m) -> Column:
@@ -88,7 +88,7 @@ def month_key(d) -> Column:
 
 def month_start(m) -> Column:
     """First day of a normalized ``YYYY-MM`` month."""
-    return F.try_to_date(F.concat(_col(m), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat(_col(m), F.lit("-01")), "yyyy-MM-dd")
 
 
 # ---------------------------------------------------------------------------
