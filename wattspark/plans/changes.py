@@ -137,7 +137,7 @@ def _sql_month(x: str) -> str:
 
 GOAL_PROGRESS_SQL = f"""
 WITH m AS (SELECT user_id, strftime(date, '%Y-%m') AS nm, {exact_sum("kwh")} AS dec FROM energy_usage GROUP BY 1, 2),
-g AS (SELECT g.*, coalesce(m.dec::DOUBLE, 0.0e0) AS a FROM goals g LEFT JOIN m
+g AS (SELECT g.*, coalesce(m.dec::VARCHAR::DOUBLE, 0.0e0) AS a FROM goals g LEFT JOIN m
       ON m.user_id = g.user_id AND m.nm = {_sql_month("g.month")}),
 c AS (SELECT *, {co2("a")} AS c FROM g)
 SELECT id, user_id, month, kwh_target, co2_target_kg, {r("a", 4)} AS actual_kwh, {r("c", 4)} AS actual_co2_kg,
@@ -203,7 +203,7 @@ f AS (SELECT e, arg_min_null(name, seq) AS name, arg_min_null(signed_in_at, seq)
 n AS (SELECT * FROM f WHERE e NOT IN (SELECT lower({_sql_trim("email")}) FROM app_users))
 SELECT * FROM app_users
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM app_users) + seq, e, name, NULL::DOUBLE, false, NULL::VARCHAR,
+SELECT (SELECT coalesce(max(id), 0) FROM app_users) + seq, e, name, NULL::VARCHAR::DOUBLE, false, NULL::VARCHAR,
        NULL::DATE, ts
 FROM n
 """
@@ -236,7 +236,7 @@ def threshold_alerts(spark: SparkSession, tables: str) -> DataFrame:
 _SQL_ACTIVE = "alert_email_enabled AND alert_threshold_kwh IS NOT NULL AND alert_threshold_kwh <> 0"
 
 THRESHOLD_ALERTS_SQL = f"""
-WITH s AS (SELECT user_id, {exact_sum("kwh")}::DOUBLE AS t FROM energy_usage
+WITH s AS (SELECT user_id, {exact_sum("kwh")}::VARCHAR::DOUBLE AS t FROM energy_usage
            WHERE date >= date_trunc('month', {d(P.AS_OF)}) GROUP BY user_id)
 SELECT u.id AS user_id, u.email, coalesce(s.t, 0.0e0) AS month_to_date_kwh, u.alert_threshold_kwh
 FROM app_users u LEFT JOIN s ON s.user_id = u.id
@@ -258,7 +258,7 @@ def monthly_alert_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MONTHLY_ALERT_HISTORY_SQL = f"""
-WITH m AS (SELECT user_id, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::DOUBLE AS total_kwh
+WITH m AS (SELECT user_id, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::VARCHAR::DOUBLE AS total_kwh
            FROM energy_usage GROUP BY 1, 2)
 SELECT m.user_id, month, total_kwh, u.alert_threshold_kwh, total_kwh >= u.alert_threshold_kwh AS reached
 FROM m JOIN app_users u ON u.id = m.user_id WHERE {_SQL_ACTIVE}

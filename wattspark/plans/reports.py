@@ -119,7 +119,7 @@ def company_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 COMPANY_TOTALS_SQL = f"""
-WITH s AS (SELECT user_id, company, {exact_sum("kwh")}::DOUBLE AS t FROM energy_usage GROUP BY user_id, company)
+WITH s AS (SELECT user_id, company, {exact_sum("kwh")}::VARCHAR::DOUBLE AS t FROM energy_usage GROUP BY user_id, company)
 SELECT user_id, company, {r("t", 4)} AS total_kwh, {r(co2("t"), 4)} AS total_co2_kg,
        (row_number() OVER (PARTITION BY user_id ORDER BY company))::INTEGER AS position
 FROM s
@@ -138,7 +138,7 @@ WITH s AS (
   WHERE date >= {d(P.BENCHMARK_START)} AND date <= {d(P.BENCHMARK_END)}
   GROUP BY user_id, company
 ), t AS (
-  SELECT *, dec::DOUBLE AS v, (sum(dec) OVER (PARTITION BY user_id))::DOUBLE AS u,
+  SELECT *, dec::VARCHAR::DOUBLE AS v, (sum(dec) OVER (PARTITION BY user_id))::VARCHAR::DOUBLE AS u,
          row_number() OVER (PARTITION BY user_id ORDER BY dec DESC, company) AS rank
   FROM s
 )
@@ -157,7 +157,7 @@ def monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 MONTHLY_TOTALS_SQL = f"""
 WITH s AS (
-  SELECT user_id, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::DOUBLE AS total_kwh, count(*) AS records
+  SELECT user_id, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::VARCHAR::DOUBLE AS total_kwh, count(*) AS records
   FROM energy_usage GROUP BY 1, 2
 )
 SELECT user_id, month, total_kwh, records, {r(co2("total_kwh"), 4)} AS co2_kg FROM s
@@ -171,7 +171,7 @@ def monthly_company_emissions(spark: SparkSession, tables: str) -> DataFrame:
 
 MONTHLY_COMPANY_EMISSIONS_SQL = f"""
 WITH s AS (
-  SELECT user_id, company, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::DOUBLE AS t, count(*) AS records
+  SELECT user_id, company, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::VARCHAR::DOUBLE AS t, count(*) AS records
   FROM energy_usage GROUP BY 1, 2, 3
 )
 SELECT user_id, company, month, {r("t", 4)} AS total_kwh, {r(co2("t"), 4)} AS co2_kg, records FROM s
@@ -185,7 +185,7 @@ def month_to_date_usage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MONTH_TO_DATE_USAGE_SQL = f"""
-SELECT u.id AS user_id, coalesce(s.dec::DOUBLE, 0.0e0) AS month_to_date_kwh
+SELECT u.id AS user_id, coalesce(s.dec::VARCHAR::DOUBLE, 0.0e0) AS month_to_date_kwh
 FROM app_users u LEFT JOIN (
   SELECT user_id, {exact_sum("kwh")} AS dec FROM energy_usage
   WHERE date >= date_trunc('month', {d(P.AS_OF)}) GROUP BY user_id
@@ -213,7 +213,7 @@ def usage_profile(spark: SparkSession, tables: str) -> DataFrame:
 USAGE_PROFILE_SQL = f"""
 WITH rec AS (SELECT * FROM energy_usage WHERE date >= {d(P.AS_OF)} - INTERVAL {P.RECENT_DAYS} DAY),
 agg AS (
-  SELECT user_id, {exact_sum("kwh")}::DOUBLE AS total_kwh, list_sort(list(DISTINCT company)) AS companies,
+  SELECT user_id, {exact_sum("kwh")}::VARCHAR::DOUBLE AS total_kwh, list_sort(list(DISTINCT company)) AS companies,
          count(DISTINCT date) AS days
   FROM rec GROUP BY user_id
 ),
@@ -235,7 +235,7 @@ def report_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 REPORT_TOTALS_SQL = f"""
-WITH s AS (SELECT user_id, {exact_sum("kwh")}::DOUBLE AS t FROM energy_usage GROUP BY user_id),
+WITH s AS (SELECT user_id, {exact_sum("kwh")}::VARCHAR::DOUBLE AS t FROM energy_usage GROUP BY user_id),
 j AS (SELECT u.id AS user_id, coalesce(s.t, 0.0e0) AS t FROM app_users u LEFT JOIN s ON s.user_id = u.id)
 SELECT user_id, {d(P.AS_OF)} AS generated_on, {fixed("t", 2)} AS total_kwh_text,
        {fixed(co2("t"), 2)} AS total_co2_text
@@ -252,7 +252,7 @@ def daily_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 DAILY_TOTALS_SQL = f"""
-SELECT user_id, date AS ds, {exact_sum("kwh")}::DOUBLE AS y, count(*) AS records
+SELECT user_id, date AS ds, {exact_sum("kwh")}::VARCHAR::DOUBLE AS y, count(*) AS records
 FROM energy_usage GROUP BY user_id, date
 """
 
@@ -263,7 +263,7 @@ def pooled_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 POOLED_DAILY_TOTALS_SQL = f"""
-SELECT date AS ds, {exact_sum("kwh")}::DOUBLE AS y, count(*) AS records FROM energy_usage GROUP BY date
+SELECT date AS ds, {exact_sum("kwh")}::VARCHAR::DOUBLE AS y, count(*) AS records FROM energy_usage GROUP BY date
 """
 
 
@@ -274,11 +274,11 @@ def series_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 SERIES_SUMMARY_SQL = f"""
 WITH daily AS (
-  SELECT user_id, date AS ds, {exact_sum("kwh")}::DOUBLE AS y, count(*) AS records
+  SELECT user_id, date AS ds, {exact_sum("kwh")}::VARCHAR::DOUBLE AS y, count(*) AS records
   FROM energy_usage GROUP BY user_id, date
 )
 SELECT user_id, sum(records)::BIGINT AS records, count(*) AS days, min(ds) AS first_date, max(ds) AS last_date,
-       min(y) AS min_y, max(y) AS max_y, sum(y::DECIMAL(38,10))::DOUBLE / count(*) AS mean_y, count(*) < 14 AS short
+       min(y) AS min_y, max(y) AS max_y, sum(y::DECIMAL(38,10))::VARCHAR::DOUBLE / count(*) AS mean_y, count(*) < 14 AS short
 FROM daily GROUP BY user_id
 """
 
@@ -289,7 +289,7 @@ def cost_estimate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 COST_ESTIMATE_SQL = f"""
-WITH s AS (SELECT user_id, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::DOUBLE AS total_kwh
+WITH s AS (SELECT user_id, strftime(date, '%Y-%m') AS month, {exact_sum("kwh")}::VARCHAR::DOUBLE AS total_kwh
            FROM energy_usage GROUP BY 1, 2)
 SELECT user_id, month, total_kwh, total_kwh * {P.PRICE_PER_KWH!r}e0 AS cost FROM s
 """
@@ -301,7 +301,7 @@ def peak_days(spark: SparkSession, tables: str) -> DataFrame:
 
 
 PEAK_DAYS_SQL = f"""
-WITH daily AS (SELECT user_id, date AS ds, {exact_sum("kwh")}::DOUBLE AS y FROM energy_usage GROUP BY user_id, date)
+WITH daily AS (SELECT user_id, date AS ds, {exact_sum("kwh")}::VARCHAR::DOUBLE AS y FROM energy_usage GROUP BY user_id, date)
 SELECT user_id, rank::INTEGER AS rank, ds, y FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY y DESC, ds) AS rank FROM daily
 ) WHERE rank <= {P.PEAK_DAYS}
