@@ -44,9 +44,9 @@ SCALED_LAGS = [f"{c}_scaled" for c in X.LAG_FEATURES]
 # residual under squared error, so a step of 0.015 matches a learning rate of
 # 0.03 in the usual formulation.
 RESIDUAL_TREES = 400
+RESIDUAL_STEP = 0.015
 RESIDUAL_PARAMS = dict(
     maxDepth=4,
-    stepSize=0.015,
     subsamplingRate=0.8,
     featureSubsetStrategy="0.8",
     minInstancesPerNode=3,
@@ -197,13 +197,15 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=CALENDAR_FEATURES + SCALED_LAGS, outputCol="features")
 
 
-def fit_residual(frame: DataFrame, trees: int = RESIDUAL_TREES) -> PipelineModel:
+def fit_residual(frame: DataFrame, trees: int = RESIDUAL_TREES, step: float = RESIDUAL_STEP) -> PipelineModel:
     """Boosted trees predicting the scaled seasonal residual from the 13
-    features, trained on the rows outside each series' residual test set."""
+    features, trained on the rows outside each series' residual test set.
+    ``trees * step`` is the total shrinkage; fewer, larger steps trade some
+    smoothness for fewer Spark jobs (MLlib runs several jobs per tree)."""
     train = _scaled(frame.where(~F.col("test_residual"))).withColumn(
         "label", F.col("residual") / F.col("y_scale")
     )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, **RESIDUAL_PARAMS)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, stepSize=step, **RESIDUAL_PARAMS)
     return Pipeline(stages=[_assembler(), gbt]).fit(train)
 
 

@@ -19,12 +19,19 @@ the fitted coefficient table, so scoring never leaves Spark.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+# Ship this module's code with each task, so executors run the per-series fit
+# without the package being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_PRIOR_SCALE = 0.05
@@ -39,7 +46,7 @@ _NOISE_SCALE = 0.05
 _EPOCH = "1970-01-01"
 
 COEF_FIELDS = [
-    T.StructField("n", T.LongType()),
+    T.StructField("fit_rows", T.LongType()),
     T.StructField("t0", T.DateType()),
     T.StructField("span", T.DoubleType()),
     T.StructField("y_scale", T.DoubleType()),
@@ -115,7 +122,7 @@ def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     lo, hi = np.quantile(resid, INTERVAL)
     nw = weekly.shape[1]
     return {
-        "n": n,
+        "fit_rows": n,
         "t0": pd.Timestamp(_EPOCH) + pd.Timedelta(days=int(t0)),
         "span": float(span),
         "y_scale": y_scale,

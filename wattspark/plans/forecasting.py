@@ -24,6 +24,11 @@ USER = ["user_id"]
 SUPPLIER = ["user_id", "company"]
 POOLED: list[str] = []
 
+# Residual trees of the per-series jobs: the same total shrinkage as the shared
+# forecaster's 400 steps of 0.015, in 60 steps of 0.1.
+SERIES_TREES = 60
+SERIES_STEP = 0.1
+
 _DAILY_SQL = f"""daily AS (
   SELECT user_id, date AS ds, {exact_sum("kwh")}::VARCHAR::DOUBLE AS y FROM energy_usage GROUP BY user_id, date
 )"""
@@ -235,13 +240,14 @@ FROM p
 # Seasonal and residual models
 
 
-def _models(spark: SparkSession, tables: str, keys: list[str], trees: int = FC.RESIDUAL_TREES):
+def _models(spark: SparkSession, tables: str, keys: list[str], trees: int = SERIES_TREES,
+            step: float = SERIES_STEP):
     """Daily series, seasonal coefficients, the per-row frame and the residual
     model of the series of ``keys``, with series and coefficients checkpointed."""
     daily = _daily(spark, tables, keys).checkpoint()
     coefs = S.fit_seasonal(daily, keys).checkpoint()
     frame = FC.series_frame(daily, coefs, keys)
-    model = FC.fit_residual(frame, trees)
+    model = FC.fit_residual(frame, trees, step)
     return daily, coefs, frame, model
 
 
@@ -298,9 +304,10 @@ def residual_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank INT, feature STRING, importance DOUBLE")
 
 
-def _train(spark: SparkSession, tables: str, keys: list[str], job: str) -> DataFrame:
+def _train(spark: SparkSession, tables: str, keys: list[str], job: str, trees: int = SERIES_TREES,
+           step: float = SERIES_STEP) -> DataFrame:
     folder = run_folder(spark, job)
-    daily, coefs, _, model = _models(spark, tables, keys)
+    daily, coefs, _, model = _models(spark, tables, keys, trees, step)
     if daily.limit(1).count() == 0:
         raise ValueError("no readings to train on")
     FC.save_models(coefs, model, folder)
@@ -319,7 +326,7 @@ _METRIC_COLUMNS = [
 def train_forecast_models(spark: SparkSession, tables: str) -> DataFrame:
     """Train, save and evaluate the shared forecaster on everyone's summed
     daily usage."""
-    m = _train(spark, tables, POOLED, "train_forecast_models")
+    m = _train(spark, tables, POOLED, "train_forecast_models", FC.RESIDUAL_TREES, FC.RESIDUAL_STEP)
     return m.select(F.lit(None).cast("bigint").alias("user_id"), *_METRIC_COLUMNS)
 
 
