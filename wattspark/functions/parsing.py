@@ -77,7 +77,7 @@ def normalize_month(m) -> Column:
     m = _col(m)
     year = F.regexp_extract(m, MONTH_PATTERN, 1)
     mon = F.regexp_extract(m, MONTH_PATTERN, 2)
-    ok = m.rlike(MONTH_PATTERN) & mon.cast("int").between(1, 12)
+    ok = m.rlike(MONTH_PATTERN) & mon.try_cast("int").between(1, 12)
     return F.when(ok, F.concat(year, F.lit("-"), F.lpad(mon, 2, "0")))
 
 

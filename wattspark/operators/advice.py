@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattspark.functions import fixed, strip_space
 from wattspark.operators.usage import _date, recent_usage, usage_profile
@@ -42,7 +43,10 @@ def _json_text(tips: list[str]) -> str:
     return json.dumps(tips, ensure_ascii=False)
 
 
-@F.pandas_udf("struct<kind:string,length:int>")
+_SHAPE = T.StructType([T.StructField("kind", T.StringType()), T.StructField("length", T.IntegerType())])
+
+
+@F.pandas_udf(_SHAPE)
 def json_shape(texts: pd.Series) -> pd.DataFrame:
     """Kind (``array``, ``object``, ``scalar``) and array length of text that
     is exactly one JSON value after trimming white space; NULL kind otherwise."""
