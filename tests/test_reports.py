@@ -99,9 +99,13 @@ JOBS = {
                 "usage_profile", "report_totals", "daily_totals", "pooled_daily_totals", "series_summary",
                 "cost_estimate", "peak_days", "calendar_features"],
     "changes": ["validate_usage_submissions", "ingest_rejects_summary", "goal_progress", "duplicate_goals",
-                "public_profiles", "provision_users", "threshold_alerts", "monthly_alert_history"],
+                "public_profiles", "provision_users", "threshold_alerts", "monthly_alert_history", "alert_outbox",
+                "usage_edit_rejects", "apply_usage_edits", "goal_request_rejects", "upsert_goals",
+                "settings_request_rejects", "patch_user_settings"],
     "forecasting": ["training_features", "lag_snapshot", "holdout_split", "forecast_dates", "usage_trend_labels",
-                    "linear_trend_fit", "linear_forecast", "baseline_forecast"],
+                    "linear_trend_fit", "linear_forecast", "baseline_forecast", "future_features"],
+    "advice": ["tips_routing", "resolve_tips", "daily_tips", "refresh_tips_cache", "tips_requests"],
+    "exports": ["export_usage_csv", "usage_report"],
 }
 
 

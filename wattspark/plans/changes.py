@@ -16,6 +16,7 @@ from wattspark.operators import goals as G
 from wattspark.operators import ingest as I
 from wattspark.operators import users as US
 from wattspark.plans import defaults as P
+from wattspark.plans import sql as Q
 from wattspark.plans.sql import co2, d, exact_sum, r
 from wattspark.session import run_folder
 from wattspark.sources.snapshots import append_rows, write_snapshot
@@ -115,6 +116,66 @@ def apply_usage_edits(spark: SparkSession, tables: str) -> DataFrame:
     return write_snapshot(E.apply_usage_edits(t.energy_usage, t.usage_patches), out, "energy_usage")
 
 
+_EDIT_REQUESTS_SQL = f"""
+m AS (SELECT seq, any_value(user_id) AS user_id, any_value(action) AS action, any_value(body) AS body
+      FROM usage_patches GROUP BY seq),
+p AS (
+  SELECT seq, user_id, action,
+    CASE WHEN {Q.j_type("body", "id")} IN ('UBIGINT', 'BIGINT')
+              AND TRY_CAST(json_extract_string(body, '$.id') AS HUGEINT) > 0
+         THEN TRY_CAST(json_extract_string(body, '$.id') AS BIGINT) END AS tid,
+    {Q.j_present("body", "company")} AS company_present, {Q.j_text("body", "company")} AS company,
+    {Q.j_present("body", "company")} AND ({Q.j_type("body", "company")} IS DISTINCT FROM 'VARCHAR'
+      OR length({Q.j_text("body", "company")}) > 200) AS bad_company,
+    {Q.j_present("body", "date")} AS date_present, {Q.iso_date(Q.j_text("body", "date"))} AS date,
+    {Q.j_present("body", "kwh")} AS kwh_present, {Q.j_number_or_text("body", "kwh")} AS kwh,
+    {Q.j_present("body", "notes")} AS notes_present, {Q.j_text("body", "notes")} AS notes,
+    {Q.j_present("body", "notes")} AND {Q.j_type("body", "notes")} <> 'NULL'
+      AND ({Q.j_type("body", "notes")} <> 'VARCHAR' OR length({Q.j_text("body", "notes")}) > 500) AS bad_notes
+  FROM m
+),
+o AS (SELECT p.*, e.user_id AS owner FROM p LEFT JOIN energy_usage e ON e.id = p.tid),
+dl AS (SELECT tid, min(seq) AS deleted_at FROM o WHERE owner = user_id AND action = 'delete' GROUP BY tid),
+q AS (
+  SELECT o.*, CASE
+    WHEN tid IS NULL THEN 'id_required'
+    WHEN owner IS NULL OR owner <> user_id OR seq > coalesce(dl.deleted_at, seq) THEN 'not_found'
+    WHEN action = 'update' AND date_present AND date IS NULL THEN 'bad_date'
+    WHEN action = 'update' AND kwh_present AND kwh IS NULL THEN 'bad_number'
+    WHEN action = 'update' AND bad_company THEN 'bad_company'
+    WHEN action = 'update' AND bad_notes THEN 'bad_notes'
+  END AS reason
+  FROM o LEFT JOIN dl USING (tid)
+)"""
+
+USAGE_EDIT_REJECTS_SQL = f"""
+WITH {_EDIT_REQUESTS_SQL}
+SELECT seq, user_id, action, reason FROM q WHERE reason IS NOT NULL
+"""
+
+
+def _last(field: str) -> str:
+    return (f"bool_or({field}_present) AS {field}_set, "
+            f"arg_max_null({field}, CASE WHEN {field}_present THEN seq END) AS {field}_new")
+
+
+APPLY_USAGE_EDITS_SQL = f"""
+WITH {_EDIT_REQUESTS_SQL},
+ok AS (SELECT * FROM q WHERE reason IS NULL),
+gone AS (SELECT DISTINCT tid FROM ok WHERE action = 'delete'),
+ch AS (SELECT tid, {_last("company")}, {_last("date")}, {_last("kwh")}, {_last("notes")}
+       FROM ok WHERE action = 'update' GROUP BY tid)
+SELECT e.id, e.user_id,
+  CASE WHEN ch.company_set THEN ch.company_new ELSE e.company END AS company,
+  CASE WHEN ch.date_set THEN ch.date_new ELSE e.date END AS date,
+  CASE WHEN ch.kwh_set THEN ch.kwh_new ELSE e.kwh END AS kwh,
+  CASE WHEN ch.notes_set THEN ch.notes_new ELSE e.notes END AS notes,
+  e.created_at
+FROM energy_usage e LEFT JOIN ch ON ch.tid = e.id
+WHERE e.id NOT IN (SELECT tid FROM gone)
+"""
+
+
 # --------------------------------------------------------------------------
 # Goals
 
@@ -174,6 +235,67 @@ def upsert_goals(spark: SparkSession, tables: str) -> DataFrame:
     return write_snapshot(G.upsert_goals(t.goals, t.goal_patches), out, "goals")
 
 
+def _target_sql(key: str) -> str:
+    clears = (f"coalesce({Q.j_type('body', key)} = 'NULL' OR ({Q.j_is_number('body', key)} "
+              f"AND {Q.j_number('body', key)} = 0) OR {Q.j_text('body', key)} = '' OR {Q.j_type('body', key)} = "
+              f"'BOOLEAN' AND json_extract_string(body, '$.{key}') = 'false', false)")
+    return (f"{Q.j_present('body', key)} AS {key}_present, "
+            f"CASE WHEN {clears} THEN NULL ELSE {Q.j_number_or_text('body', key)} END AS {key}, "
+            f"{Q.j_present('body', key)} AND NOT {clears} AND {Q.j_number_or_text('body', key)} IS NULL AS bad_{key}")
+
+
+_GOAL_REQUESTS_SQL = f"""
+gp AS (
+  SELECT seq, user_id, sent_at,
+    CASE WHEN {Q.j_present("body", "month")} THEN {Q.month(Q.j_text("body", "month"))}
+         ELSE strftime(sent_at, '%Y-%m') END AS month,
+    {Q.j_present("body", "month")} AS month_present,
+    {_target_sql("kwh_target")}, {_target_sql("co2_target_kg")}
+  FROM goal_patches
+),
+gq AS (
+  SELECT *, CASE WHEN month_present AND month IS NULL THEN 'bad_month'
+                 WHEN bad_kwh_target THEN 'bad_number' WHEN bad_co2_target_kg THEN 'bad_number' END AS reason,
+            CASE WHEN month_present AND month IS NULL THEN NULL WHEN bad_kwh_target THEN 'kwh_target'
+                 WHEN bad_co2_target_kg THEN 'co2_target_kg' END AS field
+  FROM gp
+)"""
+
+GOAL_REQUEST_REJECTS_SQL = f"""
+WITH {_GOAL_REQUESTS_SQL}
+SELECT seq, user_id, reason, field FROM gq WHERE reason IS NOT NULL
+"""
+
+UPSERT_GOALS_SQL = f"""
+WITH {_GOAL_REQUESTS_SQL},
+ch AS (
+  SELECT user_id, month, min(seq) AS first_seq, arg_min(sent_at, seq) AS first_sent,
+         {_last("kwh_target")}, {_last("co2_target_kg")}
+  FROM gq WHERE reason IS NULL GROUP BY user_id, month
+),
+g AS (
+  SELECT *, coalesce({Q.month("month")}, month) AS norm,
+         row_number() OVER (PARTITION BY user_id, coalesce({Q.month("month")}, month) ORDER BY id) = 1 AS is_target
+  FROM goals
+),
+upd AS (
+  SELECT g.id, g.user_id, g.norm AS month,
+    CASE WHEN ch.kwh_target_set THEN ch.kwh_target_new ELSE g.kwh_target END AS kwh_target,
+    CASE WHEN ch.co2_target_kg_set THEN ch.co2_target_kg_new ELSE g.co2_target_kg END AS co2_target_kg,
+    g.created_at
+  FROM g LEFT JOIN ch ON g.is_target AND ch.user_id = g.user_id AND ch.month = g.norm
+),
+added AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM goals) + first_seq AS id, user_id, month,
+    CASE WHEN kwh_target_set THEN kwh_target_new END AS kwh_target,
+    CASE WHEN co2_target_kg_set THEN co2_target_kg_new END AS co2_target_kg,
+    first_sent AS created_at
+  FROM ch WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.user_id = ch.user_id AND g.norm = ch.month)
+)
+SELECT * FROM upd UNION ALL SELECT * FROM added
+"""
+
+
 # --------------------------------------------------------------------------
 # Accounts
 
@@ -223,6 +345,60 @@ def patch_user_settings(spark: SparkSession, tables: str) -> DataFrame:
     return write_snapshot(US.patch_settings(t.app_users, t.setting_patches), out, "app_users")
 
 
+_TRUTHY = f"""CASE
+  WHEN {Q.j_type("body", "alert_email_enabled")} = 'VARCHAR'
+       AND lower({Q.trim(Q.j_text("body", "alert_email_enabled"))}) IN ('true', 'false')
+    THEN lower({Q.trim(Q.j_text("body", "alert_email_enabled"))}) = 'true'
+  WHEN {Q.j_type("body", "alert_email_enabled")} = 'NULL' THEN false
+  WHEN {Q.j_type("body", "alert_email_enabled")} = 'BOOLEAN'
+    THEN json_extract_string(body, '$.alert_email_enabled') = 'true'
+  WHEN {Q.j_is_number("body", "alert_email_enabled")}
+    THEN TRY_CAST(json_extract_string(body, '$.alert_email_enabled') AS DOUBLE) <> 0
+  WHEN {Q.j_type("body", "alert_email_enabled")} = 'VARCHAR'
+    THEN length({Q.j_text("body", "alert_email_enabled")}) > 0
+  ELSE json_extract(body, '$.alert_email_enabled')::VARCHAR NOT IN ('{{}}', '[]')
+END"""
+
+_SETTING_REQUESTS_SQL = f"""
+sp AS (
+  SELECT s.seq, s.user_id, u.id IS NOT NULL AS known,
+    {Q.j_present("body", "alert_email_enabled")} AS alert_email_enabled_present,
+    {_TRUTHY} AS alert_email_enabled,
+    {Q.j_present("body", "alert_threshold_kwh")} AS alert_threshold_kwh_present,
+    {Q.j_number_or_text("body", "alert_threshold_kwh")} AS alert_threshold_kwh,
+    {Q.j_present("body", "name")} AS name_present,
+    substring({Q.j_text("body", "name")}, 1, 200) AS name,
+    {Q.j_present("body", "alert_threshold_kwh")} AND {Q.j_type("body", "alert_threshold_kwh")} <> 'NULL'
+      AND {Q.j_number_or_text("body", "alert_threshold_kwh")} IS NULL AS bad_number,
+    {Q.j_present("body", "name")} AND {Q.j_type("body", "name")} NOT IN ('NULL', 'VARCHAR') AS bad_name
+  FROM setting_patches s LEFT JOIN app_users u ON u.id = s.user_id
+),
+sq AS (
+  SELECT *, CASE WHEN NOT known THEN 'not_found' WHEN bad_number THEN 'bad_number'
+                 WHEN bad_name THEN 'bad_name' END AS reason
+  FROM sp
+)"""
+
+SETTINGS_REQUEST_REJECTS_SQL = f"""
+WITH {_SETTING_REQUESTS_SQL}
+SELECT seq, user_id, reason FROM sq WHERE reason IS NOT NULL
+"""
+
+PATCH_USER_SETTINGS_SQL = f"""
+WITH {_SETTING_REQUESTS_SQL},
+ch AS (SELECT user_id, {_last("alert_email_enabled")}, {_last("alert_threshold_kwh")}, {_last("name")}
+       FROM sq WHERE reason IS NULL GROUP BY user_id)
+SELECT u.id, u.email,
+  CASE WHEN ch.name_set THEN ch.name_new ELSE u.name END AS name,
+  CASE WHEN ch.alert_threshold_kwh_set THEN ch.alert_threshold_kwh_new ELSE u.alert_threshold_kwh END
+    AS alert_threshold_kwh,
+  CASE WHEN ch.alert_email_enabled_set THEN ch.alert_email_enabled_new ELSE u.alert_email_enabled END
+    AS alert_email_enabled,
+  u.tips_cache, u.tips_cache_date, u.created_at
+FROM app_users u LEFT JOIN ch ON ch.user_id = u.id
+"""
+
+
 # --------------------------------------------------------------------------
 # Alerts
 
@@ -251,6 +427,21 @@ def alert_outbox(spark: SparkSession, tables: str) -> DataFrame:
     return write_snapshot(box, run_folder(spark, "alert_outbox"), "alert_outbox")
 
 
+ALERT_OUTBOX_SQL = f"""
+WITH a AS ({THRESHOLD_ALERTS_SQL}),
+t AS (SELECT a.*, u.name, {Q.fixed("month_to_date_kwh", 1)} AS total_text,
+             {Q.fixed("a.alert_threshold_kwh", 1)} AS threshold_text
+      FROM a LEFT JOIN app_users u ON u.id = a.user_id)
+SELECT user_id, email AS recipient, 'Energy alert: ' || total_text || ' kWh used this month' AS subject,
+  CASE WHEN coalesce(length({Q.trim("name")}), 0) > 0 THEN 'Hello ' || name || ',' ELSE 'Hello,' END
+  || chr(10) || chr(10) || 'Your electricity use this month has reached ' || total_text
+  || ' kWh, at or above your alert threshold of ' || threshold_text || ' kWh.' || chr(10) || chr(10)
+  || 'You can change the threshold or turn these alerts off in your settings.' || chr(10) AS body,
+  total_text, threshold_text
+FROM t
+"""
+
+
 def monthly_alert_history(spark: SparkSession, tables: str) -> DataFrame:
     """Months whose totals reached the users' current thresholds."""
     t = Tables(spark, tables)

@@ -136,6 +136,20 @@ def future_features(spark: SparkSession, tables: str) -> DataFrame:
     return X.future_features(Tables(spark, tables).energy_usage, USER, P.FORECAST_DAYS)
 
 
+FUTURE_FEATURES_SQL = f"""
+WITH snap AS ({LAG_SNAPSHOT_SQL}),
+l AS (SELECT user_id, max(date) AS last_date FROM energy_usage GROUP BY user_id),
+s AS (SELECT l.user_id, st.step::INTEGER AS step, l.last_date + st.step::INTEGER AS date
+      FROM l CROSS JOIN range(1, {X.clamp_horizon(P.FORECAST_DAYS) + 1}) st(step))
+SELECT s.user_id, s.step, s.date, (isodow(s.date) - 1)::INTEGER AS day_of_week,
+  dayofyear(s.date)::INTEGER AS day_of_year, month(s.date)::INTEGER AS month, quarter(s.date)::INTEGER AS quarter,
+  (CASE WHEN isodow(s.date) >= 6 THEN 1 ELSE 0 END)::INTEGER AS is_weekend,
+  weekofyear(s.date)::INTEGER AS week_of_year, day(s.date)::INTEGER AS day_of_month,
+  lag_1, lag_7, lag_14, rolling_mean_7, rolling_mean_14, rolling_std_7
+FROM s JOIN snap ON snap.user_id = s.user_id
+"""
+
+
 def usage_trend_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Rising, falling or flat label of every user's daily usage."""
     indexed = X.with_day_index(_daily(spark, tables, USER), USER)
