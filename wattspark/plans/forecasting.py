@@ -17,7 +17,7 @@ from wattspark.operators import forecast as FC
 from wattspark.operators import seasonal as S
 from wattspark.plans import defaults as P
 from wattspark.plans.sql import d, exact_sum, r
-from wattspark.session import run_folder
+from wattspark.session import run_folder, shared_folder
 from wattspark.sources.tables import Tables
 
 USER = ["user_id"]
@@ -258,6 +258,7 @@ def _models(spark: SparkSession, tables: str, keys: list[str], trees: int = SERI
             step: float = SERIES_STEP):
     """Daily series, seasonal coefficients, the per-row frame and the residual
     model of the series of ``keys``, with series and coefficients checkpointed."""
+    shared_folder(spark)
     daily = _daily(spark, tables, keys).checkpoint()
     coefs = S.fit_seasonal(daily, keys).checkpoint()
     frame = FC.series_frame(daily, coefs, keys)
@@ -273,6 +274,7 @@ def seasonal_model_fit(spark: SparkSession, tables: str) -> DataFrame:
 def seasonal_residuals(spark: SparkSession, tables: str) -> DataFrame:
     """In-sample residuals of every user's seasonal model."""
     daily = _daily(spark, tables, USER)
+    shared_folder(spark)
     coefs = S.fit_seasonal(daily, USER).checkpoint()
     fitted = S.predict_seasonal(coefs, daily, USER)
     return fitted.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,21 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``), where jobs keep checkpoints, stream
-    state and written snapshots. Raises when none is configured."""
+    state and written snapshots, and which ``DataFrame.checkpoint`` uses.
+
+    A session in local mode without one gets a fresh folder on this machine,
+    which is then the whole cluster; any other session must name one."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not folder:
-        folder = sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
+    folder = sc.getCheckpointDir()
+    if folder:
+        return folder
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if not named and sc.master.startswith("local"):
+        named = tempfile.mkdtemp(prefix="wattspark-")
+    if not named:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return folder
+    sc.setCheckpointDir(named)
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
