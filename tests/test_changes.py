@@ -164,3 +164,20 @@ def test_provisioning_is_case_and_space_blind(spark):
     got = by_key(out, "email")
     assert len(got) == 5 and got["new@example.com"]["name"] == "First" and got["new@example.com"]["id"] == 5
     assert got["one@example.com"]["name"] == "One" and rejected.count() == 2
+
+
+def test_json_submissions_read_as_text_then_validate(spark, tmp_path):
+    from wattspark.sources.requests import read_usage_json
+
+    # Made-up request bodies for the test.
+    lines = [
+        '{"seq": 1, "user_id": 7, "company": " Acme ", "kwh": 5, "date": "2024-03-01", "received_at": "2024-03-01 10:00:00"}',
+        '{"seq": 2, "user_id": 7, "company": "Acme", "kwh": "1,5", "date": "2024-03-01", "notes": "x"}',
+        '{"seq": 3, "user_id": 7, "company": "Acme", "kwh": 2.5, "date": "20240230"}',
+        '{"seq": 4, "user_id": 7, "kwh": 1, "date": "2024-03-01"}',
+    ]
+    (tmp_path / "in.json").write_text("\n".join(lines))
+    raw = read_usage_json(spark, str(tmp_path / "in.json"))
+    got = by_key(I.validate_submissions(raw), "seq")
+    assert (got[1]["valid"], got[1]["company"], got[1]["kwh"]) == (True, "Acme", 5.0)
+    assert [got[k]["reason"] for k in (2, 3, 4)] == ["bad_number", "bad_date", "missing_field"]
