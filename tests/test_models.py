@@ -106,3 +106,17 @@ def test_linear_holdout_scores(spark):
     s = FC.linear_holdout_scores(X.daily_series(usage_df(spark, rows), ["user_id"]), ["user_id"]).first()
     assert (s.train_rows, s.test_rows) == (16, 14) and s.mae < 1e-9 and s.r2 == pytest.approx(1.0)
     assert F is not None
+
+
+def test_automatic_training_skips_when_a_model_is_saved(spark, series, tmp_path):
+    from wattspark.plans.forecasting import train_models
+
+    usage, *_ = series
+    folder = str(tmp_path / "models")
+    first = train_models(spark, usage, ["user_id"], folder, automatic=True, trees=4, step=0.2)
+    stamp = (tmp_path / "models" / "seasonal").stat().st_mtime_ns
+    again = train_models(spark, usage, ["user_id"], folder, automatic=True, trees=4, step=0.2)
+    assert (tmp_path / "models" / "seasonal").stat().st_mtime_ns == stamp
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    with pytest.raises(ValueError):
+        train_models(spark, usage.where("user_id < 0"), ["user_id"], str(tmp_path / "none"), trees=2)

@@ -331,6 +331,12 @@ def load_models(spark: SparkSession, path: str) -> tuple[DataFrame | None, Pipel
     return coefs, model
 
 
+def models_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a readable seasonal model is saved under ``path``."""
+    coefs, _ = load_models(spark, path)
+    return coefs is not None
+
+
 def best_tier(candidates: list[DataFrame], keys: list[str]) -> DataFrame:
     """Per series and step, the row of the best tier that produced a value."""
     rank = F.array_position(F.array(*[F.lit(t) for t in TIERS]), F.col("model_type"))

@@ -320,19 +320,32 @@ def residual_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank INT, feature STRING, importance DOUBLE")
 
 
-def _train(spark: SparkSession, tables: str, keys: list[str], job: str, trees: int = SERIES_TREES,
-           step: float = SERIES_STEP) -> DataFrame:
-    folder = run_folder(spark, job)
-    daily, coefs, _, model = _models(spark, tables, keys, trees, step)
+def train_models(spark: SparkSession, usage: DataFrame, keys: list[str], folder: str, automatic: bool = False,
+                 trees: int = SERIES_TREES, step: float = SERIES_STEP) -> DataFrame:
+    """Fit the seasonal and residual models of the series of ``keys``, save
+    them under ``folder`` (replacing earlier ones) and evaluate the saved
+    copies. In ``automatic`` mode nothing is fitted when a seasonal model is
+    already saved there; the saved models are evaluated instead. Raises on
+    empty input. Returns the evaluation with ``short`` (fewer than 14 rows)."""
+    shared_folder(spark)
+    daily = X.daily_series(usage, keys).checkpoint()
     if daily.limit(1).count() == 0:
         raise ValueError("no readings to train on")
-    FC.save_models(coefs, model, folder)
+    if not (automatic and FC.models_saved(spark, folder)):
+        coefs = S.fit_seasonal(daily, keys).checkpoint()
+        model = FC.fit_residual(FC.series_frame(daily, coefs, keys), trees, step)
+        FC.save_models(coefs, model, folder)
     coefs, model = FC.load_models(spark, folder)
-    frame = FC.series_frame(daily, coefs, keys)
-    metrics = FC.evaluate(frame, model, keys)
+    metrics = FC.evaluate(FC.series_frame(daily, coefs, keys), model, keys)
     return metrics.withColumn("short", F.col("n") < 14)
 
 
+def _train(spark: SparkSession, tables: str, keys: list[str], job: str, trees: int = SERIES_TREES,
+           step: float = SERIES_STEP) -> DataFrame:
+    usage = Tables(spark, tables).energy_usage
+    return train_models(spark, usage, keys, run_folder(spark, job), automatic=True, trees=trees, step=step)
+
+
 _METRIC_COLUMNS = [
     "n", "h_seasonal", "h_residual", "short", "seasonal_mae", "seasonal_rmse", "residual_mae",
     "residual_rmse", "residual_r2", "ensemble_mae", "ensemble_rmse", "ensemble_r2", "lift_pct",
