@@ -7,9 +7,11 @@ for products such as ``6.55 * 0.475``, so the rounding below recovers the exact
 error of the scaling product with Dekker's split (Dekker 1971) and only breaks
 ties that are real.
 
-Sums are taken as decimals so that a total does not depend on the order in
-which partitions are combined; the decimal total is then cast back to the
-nearest double.
+Sums are exact: readings carry at most five decimals, so each is an integer
+number of hundred-thousandths of a kWh. Summing those integers as longs is as
+fast as a double sum, does not depend on the order in which partitions are
+combined, and the total is converted once per group to the nearest double
+(through a decimal, so the conversion is correctly rounded).
 """
 
 from __future__ import annotations
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 # Veltkamp splitter for doubles: 2**27 + 1.
 _SPLITTER = 134217729.0
 
-# Readings carry at most a handful of decimals; ten keeps every stored digit
-# and leaves 28 integer digits of head room for totals.
-EXACT_SUM_TYPE = "decimal(38,10)"
+# Integer units per kWh: readings carry at most five decimals.
+UNITS_PER_KWH = 100000
 
 
 def _col(x) -> Column:
@@ -51,14 +52,20 @@ def fixed(x, n: int) -> Column:
     return F.format_string(f"%.{n}f", round_exact(x, n))
 
 
+def units(x) -> Column:
+    """A reading (at most five decimals) as an exact count of 10^-5 kWh."""
+    return F.rint(_col(x) * F.lit(float(UNITS_PER_KWH))).cast("long")
+
+
 def exact_sum(x) -> Column:
-    """Order-independent sum of a double column, as a decimal."""
-    return F.sum(_col(x).cast(EXACT_SUM_TYPE))
+    """Exact, order-independent sum of a reading column, in 10^-5 kWh units."""
+    return F.sum(units(x))
 
 
-def to_double(x) -> Column:
-    """Nearest double of a decimal (Spark's decimal cast rounds correctly)."""
-    return _col(x).cast("double")
+def to_double(total) -> Column:
+    """The nearest double of a total in 10^-5 kWh units (the decimal quotient
+    is exact and Spark's decimal-to-double cast rounds correctly)."""
+    return (_col(total).cast("decimal(20,0)") / F.lit(UNITS_PER_KWH)).cast("double")
 
 
 def sql_round_exact(x: str, n: int) -> str:

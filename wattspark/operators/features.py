@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspark.functions import CALENDAR_FEATURES, calendar_columns, exact_sum, to_double
+from wattspark.functions.rounding import units
 from wattspark.operators.numbering import top_k_within
 from wattspark.operators.usage import _date, daily_totals
 
@@ -27,13 +28,12 @@ _SCALE = 100000.0
 
 
 def _units(x) -> Column:
-    """``x * 10^5`` as an exact integer (decimal(38,0))."""
-    c = F.col(x) if isinstance(x, str) else x
-    return F.round(c * F.lit(_SCALE)).cast("decimal(38,0)")
+    """``x * 10^5`` as an exact integer, wide enough for squares and products."""
+    return units(x).cast("decimal(38,0)")
 
 
 def _mean(x: str, w: Window) -> Column:
-    return F.try_divide(to_double(F.sum(F.col(x).cast("decimal(38,10)")).over(w)), F.count(x).over(w))
+    return F.try_divide(to_double(F.sum(units(x)).over(w)), F.count(x).over(w))
 
 
 def _variance(x: str, w, sample: bool) -> Column:
@@ -43,7 +43,7 @@ def _variance(x: str, w, sample: bool) -> Column:
     s2 = F.sum(_units(x) * _units(x)).over(w) if w is not None else F.sum(_units(x) * _units(x))
     num = n.cast("decimal(38,0)") * s2 - s1 * s1
     den = n * (n - 1) if sample else n * n
-    return F.try_divide(to_double(num), den.cast("double")) / F.lit(_SCALE * _SCALE)
+    return F.try_divide(num.cast("double"), den.cast("double")) / F.lit(_SCALE * _SCALE)
 
 
 def training_features(daily: DataFrame, keys: list[str]) -> DataFrame:
@@ -80,7 +80,7 @@ def lag_snapshot(usage: DataFrame, keys: list[str]) -> DataFrame:
     n7 = F.count(F.when(first7, 1))
     s1 = F.sum(F.when(first7, _units("kwh")))
     s2 = F.sum(F.when(first7, _units("kwh") * _units("kwh")))
-    var7 = to_double(n7.cast("decimal(38,0)") * s2 - s1 * s1) / (n7 * n7).cast("double") / F.lit(_SCALE * _SCALE)
+    var7 = (n7.cast("decimal(38,0)") * s2 - s1 * s1).cast("double") / (n7 * n7).cast("double") / F.lit(_SCALE * _SCALE)
     return latest.groupBy(*keys).agg(
         F.max_by("kwh", F.when(r == 1, r)).alias("lag_1"),
         F.max_by("kwh", F.when(r <= 7, r)).alias("lag_7"),
@@ -176,8 +176,8 @@ def least_squares(df: DataFrame, keys: list[str], x: str = "x", y: str = "y") ->
     n = F.col("n").cast("decimal(38,0)")
     den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     num = n * F.col("_sxy") - F.col("_sx") * F.col("_sy")
-    slope = F.when(den != 0, to_double(num) / to_double(den) / F.lit(_SCALE))
-    intercept = (to_double("_sy_exact") - slope * to_double("_sx")) / F.col("n")
+    slope = F.when(den != 0, num.cast("double") / den.cast("double") / F.lit(_SCALE))
+    intercept = (to_double("_sy_exact") - slope * F.col("_sx").cast("double")) / F.col("n")
     return g.select(*keys, "n", slope.alias("slope"), intercept.alias("intercept"))
 
 
