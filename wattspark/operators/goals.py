@@ -111,21 +111,23 @@ def parse_goal_requests(patches: DataFrame) -> DataFrame:
     ).drop("_rejection", "_bad_month", "_bad_kwh_target", "_bad_co2_target_kg")
 
 
-def goal_request_rejects(patches: DataFrame) -> DataFrame:
-    """Goal requests that are refused, with the reason and failing field."""
-    return parse_goal_requests(patches).where(F.col("reason").isNotNull()).select("seq", "user_id", "reason", "field")
+def goal_request_rejects(patches: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Goal requests that are refused, with the reason and failing field.
+    ``requests`` may pass already parsed requests."""
+    req = requests if requests is not None else parse_goal_requests(patches)
+    return req.where(F.col("reason").isNotNull()).select("seq", "user_id", "reason", "field")
 
 
-def upsert_goals(goals: DataFrame, patches: DataFrame) -> DataFrame:
+def upsert_goals(goals: DataFrame, patches: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Apply goal requests in ``seq`` order, keyed by (user, calendar month).
 
     Each target takes the value of the last valid request that carries it; the
     existing goal with the lowest id is the one updated; a month without a goal
     gets a new one, created by its first valid request (id above every existing
     id, offset by that request's ``seq``). Every goal is returned with its month
-    normalized.
+    normalized. ``requests`` may pass already parsed requests.
     """
-    req = parse_goal_requests(patches).where(F.col("reason").isNull())
+    req = (requests if requests is not None else parse_goal_requests(patches)).where(F.col("reason").isNull())
     aggs = [F.min_by(F.struct("seq", "sent_at"), "seq").alias("_first")]
     for t in TARGETS:
         aggs += [

@@ -82,15 +82,20 @@ def parse_setting_requests(users: DataFrame, patches: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_known", "_bad_number", "_bad_name")
 
 
-def settings_request_rejects(users: DataFrame, patches: DataFrame) -> DataFrame:
-    """Settings requests that are refused, with the reason."""
-    return parse_setting_requests(users, patches).where(F.col("reason").isNotNull()).select("seq", "user_id", "reason")
+def settings_request_rejects(users: DataFrame, patches: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Settings requests that are refused, with the reason. ``requests`` may
+    pass already parsed requests."""
+    req = requests if requests is not None else parse_setting_requests(users, patches)
+    return req.where(F.col("reason").isNotNull()).select("seq", "user_id", "reason")
 
 
-def patch_settings(users: DataFrame, patches: DataFrame) -> DataFrame:
+def patch_settings(users: DataFrame, patches: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Apply settings requests per user in ``seq`` order: each field takes the
-    value of the last valid request that carries it; absent fields stay."""
-    req = parse_setting_requests(users, patches).where(F.col("reason").isNull())
+    value of the last valid request that carries it; absent fields stay.
+    ``requests`` may pass already parsed requests."""
+    req = (requests if requests is not None else parse_setting_requests(users, patches)).where(
+        F.col("reason").isNull()
+    )
     fields = {
         "alert_email_enabled": "enabled_present",
         "alert_threshold_kwh": "threshold_present",

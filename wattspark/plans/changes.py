@@ -112,8 +112,12 @@ def apply_usage_edits(spark: SparkSession, tables: str) -> DataFrame:
     and the rejected requests."""
     t = Tables(spark, tables)
     out = run_folder(spark, "apply_usage_edits")
-    write_snapshot(E.usage_edit_rejects(t.energy_usage, t.usage_patches), out, "rejected_edits")
-    return write_snapshot(E.apply_usage_edits(t.energy_usage, t.usage_patches), out, "energy_usage")
+    # Requests are parsed once for both outputs; they are few next to the readings.
+    requests = E.parse_edit_requests(t.energy_usage, t.usage_patches).persist()
+    write_snapshot(E.usage_edit_rejects(t.energy_usage, t.usage_patches, requests), out, "rejected_edits")
+    result = write_snapshot(E.apply_usage_edits(t.energy_usage, t.usage_patches, requests), out, "energy_usage")
+    requests.unpersist()
+    return result
 
 
 _EDIT_REQUESTS_SQL = f"""
@@ -231,8 +235,11 @@ def upsert_goals(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the goal requests; write the new goals and the rejected requests."""
     t = Tables(spark, tables)
     out = run_folder(spark, "upsert_goals")
-    write_snapshot(G.goal_request_rejects(t.goal_patches), out, "rejected_goal_requests")
-    return write_snapshot(G.upsert_goals(t.goals, t.goal_patches), out, "goals")
+    requests = G.parse_goal_requests(t.goal_patches).persist()
+    write_snapshot(G.goal_request_rejects(t.goal_patches, requests), out, "rejected_goal_requests")
+    result = write_snapshot(G.upsert_goals(t.goals, t.goal_patches, requests), out, "goals")
+    requests.unpersist()
+    return result
 
 
 def _target_sql(key: str) -> str:
@@ -341,8 +348,11 @@ def patch_user_settings(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the settings requests; write the new users and the rejects."""
     t = Tables(spark, tables)
     out = run_folder(spark, "patch_user_settings")
-    write_snapshot(US.settings_request_rejects(t.app_users, t.setting_patches), out, "rejected_settings")
-    return write_snapshot(US.patch_settings(t.app_users, t.setting_patches), out, "app_users")
+    requests = US.parse_setting_requests(t.app_users, t.setting_patches).persist()
+    write_snapshot(US.settings_request_rejects(t.app_users, t.setting_patches, requests), out, "rejected_settings")
+    result = write_snapshot(US.patch_settings(t.app_users, t.setting_patches, requests), out, "app_users")
+    requests.unpersist()
+    return result
 
 
 _TRUTHY = f"""CASE
