@@ -120,3 +120,35 @@ def test_automatic_training_skips_when_a_model_is_saved(spark, series, tmp_path)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     with pytest.raises(ValueError):
         train_models(spark, usage.where("user_id < 0"), ["user_id"], str(tmp_path / "none"), trees=2)
+
+
+def test_linear_holdout_scores_match_numpy(spark, sf001):
+    import numpy as np
+
+    from wattspark.sources.tables import Tables
+
+    daily = X.daily_series(Tables(spark, sf001).energy_usage, ["user_id"])
+    series = {}
+    for r in daily.collect():
+        series.setdefault(r.user_id, []).append((r.ds, r.y))
+    got = {r.user_id: r for r in FC.linear_holdout_scores(daily, ["user_id"]).collect()}
+    checked = 0
+    for user, pts in series.items():
+        pts.sort()
+        n = len(pts)
+        h = max(14, n // 5) if n > 28 else max(1, n // 5)
+        x = np.array([(d - pts[0][0]).days for d, _ in pts], dtype=float)
+        y = np.array([v for _, v in pts])
+        tx, ty = x[: n - h], y[: n - h]
+        if len(set(tx)) < 2:
+            assert user not in got
+            continue
+        slope, intercept = np.polyfit(tx, ty, 1)
+        p = np.maximum(0.0, intercept + slope * x[n - h:])
+        e = y[n - h:] - p
+        r = got[user]
+        assert (r.train_rows, r.test_rows) == (n - h, h)
+        assert r.mae == pytest.approx(np.mean(np.abs(e)), rel=1e-6, abs=1e-6)
+        assert r.rmse == pytest.approx(np.sqrt(np.mean(e * e)), rel=1e-6, abs=1e-6)
+        checked += 1
+    assert checked > 100

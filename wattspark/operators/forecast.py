@@ -333,8 +333,11 @@ def load_models(spark: SparkSession, path: str) -> tuple[DataFrame | None, Pipel
 
 def models_saved(spark: SparkSession, path: str) -> bool:
     """Whether a readable seasonal model is saved under ``path``."""
-    coefs, _ = load_models(spark, path)
-    return coefs is not None
+    try:
+        spark.read.parquet(os.path.join(path, "seasonal"))
+    except Exception:  # nothing saved there yet
+        return False
+    return True
 
 
 def best_tier(candidates: list[DataFrame], keys: list[str]) -> DataFrame:
