@@ -62,22 +62,23 @@ def _r4_clip(x: Column) -> Column:
 # Closed-form tiers
 
 
-def baseline_forecast(usage: DataFrame, keys: list[str], days: int | None) -> DataFrame:
-    """Last reading plus the last change times the step, clipped at 0 and
-    rounded to 4 places; both bounds equal the point."""
+def _last_two(usage: DataFrame, keys: list[str]) -> DataFrame:
     last_two = top_k_within(usage, keys, [F.col("date").desc(), F.col("id").desc()], 2, "rank")
-    per = last_two.groupBy(*keys).agg(
+    return last_two.groupBy(*keys).agg(
         F.max_by("kwh", F.when(F.col("rank") == 1, F.col("rank"))).alias("_last"),
         F.max_by("kwh", F.when(F.col("rank") == 2, F.col("rank"))).alias("_prev"),
         F.max("date").alias("last_date"),
     )
+
+
+def _baseline_rows(per: DataFrame, keys: list[str], days: int | None, start: Column) -> DataFrame:
     slope = F.coalesce(F.col("_last") - F.col("_prev"), F.lit(0.0))
     stepped = X.horizon_steps(per, days)
     kwh = _r4_clip(F.col("_last") + slope * F.col("step"))
     return stepped.select(
         *keys,
         F.col("step").cast("int").alias("step"),
-        F.date_add("last_date", F.col("step")).alias("date"),
+        F.date_add(start, F.col("step")).alias("date"),
         kwh.alias("kwh"),
         kwh.alias("kwh_lower"),
         kwh.alias("kwh_upper"),
@@ -85,23 +86,17 @@ def baseline_forecast(usage: DataFrame, keys: list[str], days: int | None) -> Da
     )
 
 
+def baseline_forecast(usage: DataFrame, keys: list[str], days: int | None) -> DataFrame:
+    """Last reading plus the last change times the step, clipped at 0 and
+    rounded to 4 places; both bounds equal the point."""
+    return _baseline_rows(_last_two(usage, keys), keys, days, F.col("last_date"))
+
+
 def baseline_for_users(users: DataFrame, usage: DataFrame, days: int | None, as_of) -> DataFrame:
     """Baseline rows for every user; users without readings get dates after
     ``as_of`` and NULL values."""
-    base = baseline_forecast(usage, ["user_id"], days)
-    ids = users.select(F.col("id").alias("user_id"))
-    empty = X.horizon_steps(ids.join(base.select("user_id").distinct(), "user_id", "left_anti"), days)
-    null = F.lit(None).cast("double")
-    missing = empty.select(
-        "user_id",
-        F.col("step").cast("int").alias("step"),
-        F.date_add(_date(as_of), F.col("step")).alias("date"),
-        null.alias("kwh"),
-        null.alias("kwh_lower"),
-        null.alias("kwh_upper"),
-        F.lit("baseline").alias("model_type"),
-    )
-    return base.join(ids, "user_id", "left_semi").unionByName(missing)
+    per = users.select(F.col("id").alias("user_id")).join(_last_two(usage, ["user_id"]), "user_id", "left")
+    return _baseline_rows(per, ["user_id"], days, F.coalesce(F.col("last_date"), _date(as_of)))
 
 
 def linear_trend_fit(daily: DataFrame, keys: list[str]) -> DataFrame:
