@@ -147,7 +147,13 @@ def fit_seasonal(daily: DataFrame, keys: list[str]) -> DataFrame:
     schema = T.StructType(key_fields + COEF_FIELDS)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = fit_series(pdf["_day"].to_numpy(), pdf["y"].to_numpy())
+        try:
+            fit = fit_series(pdf["_day"].to_numpy(), pdf["y"].to_numpy())
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            fit = None  # the series falls to a lower forecast tier
+        if fit is not None and not all(np.isfinite([fit["k"], fit["m"], *fit["deltas"], *fit["weekly"],
+                                                    *fit["yearly"], fit["resid_lower"], fit["resid_upper"]])):
+            fit = None
         if fit is None:
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         row = {k: pdf[k].iloc[0] for k in group_keys}
