@@ -1,4 +1,4 @@
-"""Reporting operators on the core fixture, and every job that has reference
+"""Reporting operators on the core fixture, and every job that has a SQL
 SQL against DuckDB over the same tables."""
 
 import importlib
@@ -90,7 +90,7 @@ def test_repartitioning_changes_no_result(core):
 
 
 # ---------------------------------------------------------------------------
-# Jobs against their reference SQL at sf0.01
+# Jobs against their SQL statements at sf0.01
 
 JOBS = {
     "reports": ["usage_with_emissions", "usage_history", "recent_usage", "user_companies", "repeated_readings",
@@ -118,7 +118,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("module,job", [(m, j) for m, js in JOBS.items() for j in js])
-def test_job_matches_reference_sql(spark, sf001, duck, module, job):
+def test_job_matches_its_sql(spark, sf001, duck, module, job):
     mod = importlib.import_module(f"wattspark.plans.{module}")
     df = getattr(mod, job)(spark, sf001)
     sql = getattr(mod, f"{job.upper()}_SQL")

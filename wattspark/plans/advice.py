@@ -56,7 +56,7 @@ def refresh_tips_cache(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL
+# The same results as DuckDB SQL
 
 
 def _sql_text(s: str) -> str:

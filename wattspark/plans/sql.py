@@ -1,5 +1,5 @@
 """Helpers that write the engine's rounding and sums as DuckDB SQL text, for the
-reference queries the jobs are tested against."""
+SQL statements the jobs are tested against."""
 
 from wattspark.functions.emissions import sql_co2_kg
 from wattspark.functions.parsing import DATE_PATTERN, MONTH_PATTERN, NUMBER_PATTERN, WHITESPACE_CLASS
