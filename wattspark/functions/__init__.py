@@ -6,6 +6,7 @@ from wattspark.functions.emissions import DEFAULT_FACTOR, co2_kg, emission_facto
 from wattspark.functions.parsing import (
     JsonField,
     collapse_space,
+    date_value,
     json_body,
     month_key,
     month_start,
@@ -24,6 +25,7 @@ __all__ = [
     "calendar_columns",
     "co2_kg",
     "collapse_space",
+    "date_value",
     "emission_factor",
     "exact_sum",
     "fixed",

@@ -8,6 +8,8 @@ regular-expression guard followed by a cast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def _col(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def date_value(d) -> Column:
+    """A date parameter as a Column: a Column, a ``datetime.date`` or ISO text."""
+    if isinstance(d, Column):
+        return d
+    if isinstance(d, str):
+        d = dt.date.fromisoformat(d)
+    return F.lit(d)
+
+
 def strip_space(s) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(_col(s), _EDGE_SPACE, "")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattspark.functions import fixed, strip_space
-from wattspark.operators.usage import _date, recent_usage, usage_profile
+from wattspark.functions import date_value
+from wattspark.operators.usage import recent_usage, usage_profile
 
 # Ship this module's code with each task, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,7 +88,7 @@ def tips_routing(users: DataFrame, usage: DataFrame, as_of) -> DataFrame:
     fresh = (
         F.col("tips_cache").isNotNull()
         & (F.length(strip_space("tips_cache")) > 0)
-        & (F.col("tips_cache_date") == _date(as_of))
+        & (F.col("tips_cache_date") == date_value(as_of))
         & json_shape("tips_cache").kind.isNotNull()
     )
     route = (
@@ -138,7 +139,7 @@ def resolve_tips(routes: DataFrame, replies: DataFrame, as_of) -> DataFrame:
     """For users routed to ``generate``: the day's reply (the smallest text
     when there are several) accepted when it is one complete JSON array, else
     the fallback tips. ``cache_write`` marks accepted replies."""
-    day = replies.where(F.col("asked_on") == _date(as_of)).groupBy("user_id").agg(
+    day = replies.where(F.col("asked_on") == date_value(as_of)).groupBy("user_id").agg(
         F.min("response").alias("response")
     )
     wanted = routes.where(F.col("route") == F.lit("generate")).select("user_id")
@@ -192,7 +193,7 @@ def refresh_tips_cache(users: DataFrame, resolved: DataFrame, as_of) -> DataFram
         *[
             F.when(hit, F.col("_new_cache")).otherwise(F.col("tips_cache")).alias("tips_cache")
             if c == "tips_cache"
-            else F.when(hit, _date(as_of)).otherwise(F.col("tips_cache_date")).alias("tips_cache_date")
+            else F.when(hit, date_value(as_of)).otherwise(F.col("tips_cache_date")).alias("tips_cache_date")
             if c == "tips_cache_date"
             else F.col(c)
             for c in users.columns

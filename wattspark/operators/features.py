@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wattspark.functions import CALENDAR_FEATURES, calendar_columns, exact_sum, to_double
 from wattspark.functions.rounding import units
 from wattspark.operators.numbering import top_k_within
-from wattspark.operators.usage import _date, daily_totals
+from wattspark.functions import date_value
+from wattspark.operators.usage import daily_totals
 
 LAG_FEATURES = ["lag_1", "lag_7", "lag_14", "rolling_mean_7", "rolling_mean_14", "rolling_std_7"]
 FEATURES = CALENDAR_FEATURES + LAG_FEATURES
@@ -134,7 +135,7 @@ def forecast_dates(users: DataFrame, usage: DataFrame, days: int | None, as_of)
     after ``as_of`` for a user without readings."""
     last = last_dates(usage, ["user_id"])
     base = users.select(F.col("id").alias("user_id")).join(last, "user_id", "left")
-    start = F.coalesce(F.col("last_date"), _date(as_of))
+    start = F.coalesce(F.col("last_date"), date_value(as_of))
     return horizon_steps(base, days).select(
         "user_id",
         F.col("step").cast("int").alias("step"),

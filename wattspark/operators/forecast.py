@@ -31,7 +31,7 @@ from wattspark.functions import CALENDAR_FEATURES, round_exact
 from wattspark.operators import features as X
 from wattspark.operators import seasonal as S
 from wattspark.operators.numbering import top_k_within
-from wattspark.operators.usage import _date
+from wattspark.functions import date_value
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def baseline_for_users(users: DataFrame, usage: DataFrame, days: int | None, as_
     """Baseline rows for every user; users without readings get dates after
     ``as_of`` and NULL values."""
     per = users.select(F.col("id").alias("user_id")).join(_last_two(usage, ["user_id"]), "user_id", "left")
-    return _baseline_rows(per, ["user_id"], days, F.coalesce(F.col("last_date"), _date(as_of)))
+    return _baseline_rows(per, ["user_id"], days, F.coalesce(F.col("last_date"), date_value(as_of)))
 
 
 def linear_trend_fit(daily: DataFrame, keys: list[str]) -> DataFrame:

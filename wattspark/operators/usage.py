@@ -9,8 +9,6 @@ collected to the driver.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from wattspark.functions import (
     calendar_columns,
     co2_kg,
     collapse_space,
+    date_value,
     exact_sum,
     fixed,
     month_key,
@@ -28,14 +27,6 @@ from wattspark.operators.numbering import number_within
 from wattspark.sources.tables import USAGE_COLUMNS
 
 
-def _date(d) -> Column:
-    if isinstance(d, Column):
-        return d
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return F.lit(d)
-
-
 def for_users(df: DataFrame, users: DataFrame, key: str = "user_id") -> DataFrame:
     """Rows owned by the given users (a semi join on the owner)."""
     return df.join(users.select(F.col("id").alias(key)), key, "left_semi")
@@ -55,9 +46,9 @@ def usage_history(usage: DataFrame, company: str | None = None, start=None, end=
     if company:
         df = df.where(F.col("company") == F.lit(company))
     if start not in (None, ""):
-        df = df.where(F.col("date") >= _date(start))
+        df = df.where(F.col("date") >= date_value(start))
     if end not in (None, ""):
-        df = df.where(F.col("date") <= _date(end))
+        df = df.where(F.col("date") <= date_value(end))
     df = with_emissions(df)
     return number_within(df, "user_id", "date", ["id"], "position").select(*USAGE_COLUMNS, "co2_kg", "position")
 
@@ -65,7 +56,7 @@ def usage_history(usage: DataFrame, company: str | None = None, start=None, end=
 def recent_usage(usage: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Readings dated on or after ``as_of - days``: ``days + 1`` calendar days
     ending on ``as_of``, plus every future-dated reading."""
-    return usage.where(F.col("date") >= F.date_sub(_date(as_of), days))
+    return usage.where(F.col("date") >= F.date_sub(date_value(as_of), days))
 
 
 def user_companies(usage: DataFrame) -> DataFrame:
@@ -93,9 +84,9 @@ def company_benchmarks(usage: DataFrame, start=None, end=None) -> DataFrame:
     and rank by energy."""
     df = usage
     if start is not None:
-        df = df.where(F.col("date") >= _date(start))
+        df = df.where(F.col("date") >= date_value(start))
     if end is not None:
-        df = df.where(F.col("date") <= _date(end))
+        df = df.where(F.col("date") <= date_value(end))
     # Finest key first: one row per active day, then per supplier.
     per_day = df.groupBy("user_id", "company", "date").agg(
         exact_sum("kwh").alias("_day_sum"), F.count(F.lit(1)).alias("_day_rows")
@@ -161,7 +152,7 @@ def month_to_date(users: DataFrame, usage: DataFrame, as_of) -> DataFrame:
     """Each user's kWh dated on or after the first day of ``as_of``'s month,
     with no upper bound; 0 without readings. One row per user."""
     sums = (
-        usage.where(F.col("date") >= F.trunc(_date(as_of), "month"))
+        usage.where(F.col("date") >= F.trunc(date_value(as_of), "month"))
         .groupBy("user_id")
         .agg(exact_sum("kwh").alias("_dec"))
     )
@@ -221,7 +212,7 @@ def report_totals(users: DataFrame, usage: DataFrame, as_of) -> DataFrame:
     total = F.coalesce(to_double("_dec"), F.lit(0.0))
     return joined.select(
         "user_id",
-        _date(as_of).alias("generated_on"),
+        date_value(as_of).alias("generated_on"),
         fixed(total, 2).alias("total_kwh_text"),
         fixed(co2_kg(total), 2).alias("total_co2_text"),
     )
