@@ -9,11 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing
-# and skew-join splitting at run time), UTC dates, and Arrow for pandas stages.
+# to about 256 MB per task and skew-join splitting at run time), scan splits of
+# 256 MB, UTC dates, and Arrow for pandas stages. On a large cluster set
+# spark.sql.shuffle.partitions to the input size divided by about 256 MB (for
+# 100 TB of readings, some 400,000) and let adaptive execution merge the
+# small ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
