@@ -116,6 +116,14 @@ class JsonField:
         self.raw = F.try_variant_get(variant, f"$.{key}", "variant")
         self.type = F.schema_of_variant(self.raw)
 
+    @classmethod
+    def from_raw(cls, raw: Column) -> "JsonField":
+        """A field whose raw variant value is already a column."""
+        f = cls.__new__(cls)
+        f.raw = raw
+        f.type = F.schema_of_variant(raw)
+        return f
+
     @property
     def present(self) -> Column:
         return self.raw.isNotNull()
@@ -177,3 +185,14 @@ class JsonField:
 def json_body(body) -> Column:
     """Parse a JSON object body into a variant; NULL for text that is not JSON."""
     return F.try_parse_json(_col(body))
+
+
+def with_json_fields(df, body: str, keys: list[str]):
+    """``df`` with the body parsed once and each key's raw value projected
+    once (``_json_<key>``), so that the many typed views of a field read a
+    column instead of parsing the body again. Returns the frame and a
+    ``JsonField`` per key."""
+    parsed = df.withColumn("_json", json_body(body))
+    raws = [F.try_variant_get(F.col("_json"), f"$.{k}", "variant").alias(f"_json_{k}") for k in keys]
+    staged = parsed.select("*", *raws).drop("_json")
+    return staged, {k: JsonField.from_raw(F.col(f"_json_{k}")) for k in keys}

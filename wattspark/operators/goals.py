@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspark.functions import (
-    JsonField,
     co2_kg,
     exact_sum,
-    json_body,
     month_key,
     normalize_month,
     round_exact,
     to_double,
 )
+from wattspark.functions.parsing import with_json_fields
 from wattspark.sources.tables import GOAL_COLUMNS
 
 TARGETS = ("kwh_target", "co2_target_kg")
@@ -76,8 +75,8 @@ def duplicate_goals(goals: DataFrame) -> DataFrame:
 def parse_goal_requests(patches: DataFrame) -> DataFrame:
     """Typed goal requests: the target month (from the body or the sending
     time), each target's presence and value, and the first failing check."""
-    v = json_body("body")
-    month = JsonField(v, "month")
+    staged, fields = with_json_fields(patches, "body", ["month", *TARGETS])
+    month = fields["month"]
     month_text = F.when(month.present, normalize_month(month.text)).otherwise(month_key("sent_at"))
     cols = [
         "seq",
@@ -87,7 +86,7 @@ def parse_goal_requests(patches: DataFrame) -> DataFrame:
         (month.present & month_text.isNull()).alias("_bad_month"),
     ]
     for t in TARGETS:
-        f = JsonField(v, t)
+        f = fields[t]
         clears = (
             f.is_null
             | (f.is_number & (F.try_variant_get(f.raw, "$", "double") == F.lit(0.0)))
@@ -97,7 +96,7 @@ def parse_goal_requests(patches: DataFrame) -> DataFrame:
         value = F.when(clears, F.lit(None).cast("double")).otherwise(f.number_or_numeric_text())
         ok = ~f.present | clears | value.isNotNull()
         cols += [f.present.alias(f"{t}_present"), value.alias(t), (~ok).alias(f"_bad_{t}")]
-    parsed = patches.select(*cols)
+    parsed = staged.select(*cols)
     reason = (
         F.when(F.col("_bad_month"), F.struct(F.lit("bad_month").alias("reason"), F.lit(None).cast("string").alias("field")))
         .when(F.col("_bad_kwh_target"), F.struct(F.lit("bad_number").alias("reason"), F.lit("kwh_target").alias("field")))

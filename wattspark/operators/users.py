@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattspark.functions import JsonField, json_body, normalize_email, strip_space
+from wattspark.functions import normalize_email, strip_space
+from wattspark.functions.parsing import with_json_fields
 from wattspark.sources.tables import USER_COLUMNS
 
 PUBLIC_COLUMNS = ["id", "email", "name", "alert_threshold_kwh", "alert_email_enabled", "created_at"]
@@ -49,10 +50,8 @@ def provision_users(users: DataFrame, sign_ins: DataFrame) -> tuple[DataFrame, D
 def parse_setting_requests(users: DataFrame, patches: DataFrame) -> DataFrame:
     """Typed settings requests with each field's presence and value, and the
     first failing check (``not_found``, ``bad_number``, ``bad_name``)."""
-    v = json_body("body")
-    enabled = JsonField(v, "alert_email_enabled")
-    threshold = JsonField(v, "alert_threshold_kwh")
-    name = JsonField(v, "name")
+    staged, fields = with_json_fields(patches, "body", ["alert_email_enabled", "alert_threshold_kwh", "name"])
+    enabled, threshold, name = fields["alert_email_enabled"], fields["alert_threshold_kwh"], fields["name"]
     flag_text = F.lower(strip_space(enabled.text))
     flag = F.when(enabled.is_string & flag_text.isin("true", "false"), flag_text == F.lit("true")).otherwise(
         enabled.truthy()
@@ -60,7 +59,7 @@ def parse_setting_requests(users: DataFrame, patches: DataFrame) -> DataFrame:
     threshold_value = threshold.number_or_numeric_text()
     name_value = F.when(name.is_string, F.substring(name.text, 1, NAME_LIMIT))
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-    parsed = patches.join(known, "user_id", "left").select(
+    parsed = staged.join(known, "user_id", "left").select(
         "seq",
         "user_id",
         "sent_at",
