@@ -67,3 +67,16 @@ def test_running_totals_count_late_readings_and_survive_restarts(spark, folders)
     run(J.start_monthly_totals, spark, landing, batches, sink, ckpt)
     got = sorted(tuple(r) for r in J.latest(J.read_sink(spark, sink), ["user_id", "month"]).collect())
     assert got == [(1, "2019-12", 2.0, 1), (1, "2024-03", 3.25, 3)]
+
+
+def test_month_to_date_units_carries_only_countable_months():
+    import numpy as np
+
+    arrival = np.array(["2024-03"] * 5)
+    reading = np.array(["2024-03", "2024-03", "2024-02", "2024-03", "2024-04"])
+    units = np.array([60, 40, 500, -10, 15]) * 100000
+    totals, state = J.month_to_date_units(arrival, reading, units, {})
+    assert (totals / 100000).tolist() == [60.0, 100.0, 100.0, 90.0, 105.0]
+    assert state == {"2024-03": 90 * 100000, "2024-04": 15 * 100000}
+    later, state2 = J.month_to_date_units(np.array(["2024-04"]), np.array(["2024-04"]), np.array([5 * 100000]), state)
+    assert (later / 100000).tolist() == [20.0] and state2 == {"2024-04": 20 * 100000}

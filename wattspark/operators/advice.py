@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattspark.functions import fixed, strip_space
-from wattspark.functions import date_value
+from wattspark.functions import date_value, fixed, strip_space
 from wattspark.operators.usage import recent_usage, usage_profile
 
 # Ship this module's code with each task, so executors need no install.

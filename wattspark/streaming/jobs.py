@@ -10,7 +10,8 @@
   bounded by the number of keys, not of rows. Aggregated sinks are change
   logs; ``latest`` gives the current value per key.
 * Threshold alerts keep per-user month totals in ``applyInPandasWithState``
-  and process each user's readings in arrival order.
+  and evaluate each user's readings of a micro-batch in arrival order with
+  vectorised cumulative sums.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Callable, Iterator
-from decimal import Decimal
-
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattspark.functions import exact_sum, month_key, to_double
+from wattspark.functions.rounding import UNITS_PER_KWH
 from wattspark.operators.alerts import active_alert_users
 from wattspark.operators.ingest import rejects_summary, validate_submissions
 from wattspark.sources.tables import SCHEMAS
@@ -160,38 +161,59 @@ ALERT_SCHEMA = (
     "user_id BIGINT, month STRING, seq BIGINT, received_at TIMESTAMP_NTZ, "
     "month_to_date_kwh DOUBLE, alert_threshold_kwh DOUBLE"
 )
-# Per-user state: totals per reading month (exact, as decimal text) for months
-# at or after the latest arrival month, and the arrival months already alerted.
-ALERT_STATE = "months ARRAY<STRING>, totals ARRAY<STRING>, alerted ARRAY<STRING>"
+# Per-user state: totals per reading month (exact, in 10^-5 kWh units) for
+# months at or after the latest arrival month, and the arrival months already
+# alerted.
+ALERT_STATE = "months ARRAY<STRING>, totals ARRAY<BIGINT>, alerted ARRAY<STRING>"
+ALERT_COLUMNS = ["user_id", "month", "seq", "received_at", "month_to_date_kwh", "alert_threshold_kwh"]
+
+
+def month_to_date_units(arrival: np.ndarray, reading_month: np.ndarray, units: np.ndarray,
+                        carried: dict[str, int]) -> tuple[np.ndarray, dict[str, int]]:
+    """Month-to-date total after each reading of one user, in arrival order.
+
+    A reading counts for a later reading when its reading month is on or
+    after that reading's arrival month. Each month's running total is a
+    cumulative sum; the month-to-date of a row adds the months at or after
+    its arrival month. Returns the totals and the carried state (months at or
+    after the last arrival month)."""
+    months = sorted(set(carried) | set(reading_month.tolist()))
+    running = np.column_stack(
+        [carried.get(m, 0) + np.cumsum(np.where(reading_month == m, units, 0)) for m in months]
+    )
+    counts = np.array(months)[None, :] >= arrival[:, None]
+    totals = (running * counts).sum(axis=1)
+    last = arrival[-1]
+    state = {m: int(running[-1, j]) for j, m in enumerate(months) if m >= last}
+    return totals, state
 
 
 def _alert_step(once_per_month: bool):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             months, totals, alerted = state.get
-            book = {m: Decimal(t) for m, t in zip(months, totals)}
+            carried = {m: int(t) for m, t in zip(months, totals)}
             sent = set(alerted)
         else:
-            book, sent = {}, set()
+            carried, sent = {}, set()
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-        fired = []
-        for r in rows.itertuples(index=False):
-            arrival = r.received_at.strftime("%Y-%m")
-            reading_month = r.date.strftime("%Y-%m")
-            book[reading_month] = book.get(reading_month, Decimal(0)) + Decimal(repr(float(r.kwh)))
-            book = {m: t for m, t in book.items() if m >= arrival}
-            mtd = sum(book.values(), Decimal(0))
-            threshold = r.alert_threshold_kwh
-            if not r.active or threshold is None or pd.isna(threshold) or float(mtd) < threshold:
-                continue
-            if once_per_month:
-                if arrival in sent:
-                    continue
-                sent = {m for m in sent if m >= arrival} | {arrival}
-            fired.append((key[0], arrival, r.seq, r.received_at, float(mtd), float(threshold)))
-        state.update((sorted(book), [str(book[m]) for m in sorted(book)], sorted(sent)))
-        cols = ["user_id", "month", "seq", "received_at", "month_to_date_kwh", "alert_threshold_kwh"]
-        yield pd.DataFrame(fired, columns=cols)
+        arrival = rows["received_at"].dt.strftime("%Y-%m").to_numpy()
+        reading_month = pd.to_datetime(rows["date"]).dt.strftime("%Y-%m").to_numpy()
+        units = np.rint(rows["kwh"].to_numpy(dtype="float64") * UNITS_PER_KWH).astype(np.int64)
+        mtd_units, carried = month_to_date_units(arrival, reading_month, units, carried)
+        mtd = mtd_units / float(UNITS_PER_KWH)
+        threshold = rows["alert_threshold_kwh"].to_numpy(dtype="float64")
+        fires = rows["active"].to_numpy(dtype=bool) & ~np.isnan(threshold) & (mtd >= np.nan_to_num(threshold))
+        out = pd.DataFrame({
+            "user_id": key[0], "month": arrival, "seq": rows["seq"].to_numpy(),
+            "received_at": rows["received_at"].to_numpy(), "month_to_date_kwh": mtd,
+            "alert_threshold_kwh": threshold,
+        })[fires]
+        if once_per_month:
+            out = out[~out["month"].isin(sent)].drop_duplicates("month", keep="first")
+            sent = {m for m in sent | set(out["month"]) if m >= arrival[-1]}
+        state.update((sorted(carried), [carried[m] for m in sorted(carried)], sorted(sent)))
+        yield out[ALERT_COLUMNS]
 
     return step
 
