@@ -125,3 +125,22 @@ def test_double_clip_of_the_ensemble(spark):
 def test_non_negative_keeps_null(spark):
     df = spark.createDataFrame([(None,), (-1.0,), (2.0,)], "x double")
     assert [r.v for r in df.select(S.non_negative("x").alias("v")).collect()] == [None, 0.0, 2.0]
+
+
+def test_seasonal_model_follows_a_trend_break_under_noise(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(200):
+        level = 100 + 0.5 * i if i < 100 else 150 + 2.0 * (i - 100)
+        y = level * (1 + 0.2 * math.sin(2 * math.pi * i / 7)) * (1 + 0.03 * rng.gauss(0, 1))
+        rows.append((1, dt.date(2024, 1, 1) + dt.timedelta(days=i), y))
+    d = spark.createDataFrame(rows, "user_id bigint, ds date, y double")
+    coefs = S.fit_seasonal(d, ["user_id"])
+    last = d.groupBy("user_id").agg(F.max("ds").alias("last_date"))
+    for r in FC.seasonal_forecast(coefs, last, ["user_id"], 14).collect():
+        i = 199 + r.step
+        true = (150 + 2.0 * (i - 100)) * (1 + 0.2 * math.sin(2 * math.pi * i / 7))
+        assert abs(r.kwh / true - 1) < 0.05
+        assert r.kwh_lower < r.kwh < r.kwh_upper
