@@ -181,3 +181,11 @@ def test_json_submissions_read_as_text_then_validate(spark, tmp_path):
     got = by_key(I.validate_submissions(raw), "seq")
     assert (got[1]["valid"], got[1]["company"], got[1]["kwh"]) == (True, "Acme", 5.0)
     assert [got[k]["reason"] for k in (2, 3, 4)] == ["bad_number", "bad_date", "missing_field"]
+
+
+def test_dense_ids_follow_seq_across_ranges(spark, usage):
+    seqs = [1, 2, 2, 5, 70000, 70001, 140000, 3] * 3
+    df = spark.createDataFrame([(s,) for s in seqs], "seq bigint").repartition(4)
+    got = sorted((r.seq, r.id) for r in I.with_dense_ids(df, usage).collect())
+    assert [i for _, i in got] == list(range(11, 11 + len(seqs)))
+    assert [s for s, _ in got] == sorted(seqs)

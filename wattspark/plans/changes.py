@@ -97,6 +97,15 @@ def ingest_usage_batch(spark: SparkSession, tables: str) -> DataFrame:
     return appended
 
 
+INGEST_USAGE_BATCH_SQL = f"""
+WITH v AS (SELECT *, {_SQL_REASON} AS reason FROM usage_submissions)
+SELECT seq, (SELECT coalesce(max(id), 0) FROM energy_usage) + row_number() OVER (ORDER BY seq) AS id, user_id,
+       {_sql_trim("company")} AS company, {_sql_date("date")} AS date, {_sql_number("kwh")} AS kwh, notes,
+       received_at AS created_at
+FROM v WHERE reason IS NULL
+"""
+
+
 # --------------------------------------------------------------------------
 # Reading edits
 
