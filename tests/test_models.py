@@ -72,11 +72,31 @@ def test_saved_models_predict_the_same(spark, series, tmp_path):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_unreadable_models_are_skipped(spark, tmp_path):
-    (tmp_path / "seasonal").mkdir()
-    (tmp_path / "seasonal" / "junk.parquet").write_text("made-up bytes, not a Parquet file")
-    coefs, model = FC.load_models(spark, str(tmp_path))
-    assert model is None
+def test_unreadable_models_are_skipped(spark, series, tmp_path):
+    usage, _, coefs, _, model = series
+    assert FC.load_models(spark, str(tmp_path)) == (None, None)
+    folder = FC.save_models(coefs, None, str(tmp_path))
+    c2, m2 = FC.load_models(spark, str(tmp_path))
+    assert c2 is not None and m2 is None
+    import os
+
+    junk = os.path.join(str(tmp_path), "v9999999999999999999", "seasonal")
+    os.makedirs(junk)
+    with open(os.path.join(junk, "part-0.parquet"), "w") as f:
+        f.write("made-up bytes, not a Parquet file")
+    spark.createDataFrame([("v9999999999999999999",)], "version STRING").write.mode("append").parquet(
+        os.path.join(str(tmp_path), "_versions"))
+    c3, m3 = FC.load_models(spark, str(tmp_path))
+    assert c3 is None and m3 is None and folder != junk
+
+
+def test_newer_saves_replace_older_ones_for_readers(spark, series, tmp_path):
+    usage, _, coefs, _, model = series
+    FC.save_models(coefs, model, str(tmp_path))
+    newer = coefs.where("user_id = 1")
+    FC.save_models(newer, model, str(tmp_path))
+    c, m = FC.load_models(spark, str(tmp_path))
+    assert [r.user_id for r in c.collect()] == [1] and m is not None
 
 
 def test_best_tier_falls_through(spark, series):
@@ -114,9 +134,8 @@ def test_automatic_training_skips_when_a_model_is_saved(spark, series, tmp_path)
     usage, *_ = series
     folder = str(tmp_path / "models")
     first = train_models(spark, usage, ["user_id"], folder, automatic=True, trees=4, step=0.2)
-    stamp = (tmp_path / "models" / "seasonal").stat().st_mtime_ns
     again = train_models(spark, usage, ["user_id"], folder, automatic=True, trees=4, step=0.2)
-    assert (tmp_path / "models" / "seasonal").stat().st_mtime_ns == stamp
+    assert spark.read.parquet(folder + "/_versions").count() == 1
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     with pytest.raises(ValueError):
         train_models(spark, usage.where("user_id < 0"), ["user_id"], str(tmp_path / "none"), trees=2)

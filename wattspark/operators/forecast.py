@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -301,36 +302,59 @@ def evaluate(frame: DataFrame, model: PipelineModel, keys: list[str]) -> DataFra
 # Model storage
 
 
-def save_models(coefs: DataFrame, model: PipelineModel | None, path: str) -> None:
-    """Write the seasonal coefficients and the residual model under ``path``,
-    replacing earlier ones."""
-    coefs.write.mode("overwrite").parquet(os.path.join(path, "seasonal"))
+def save_models(coefs: DataFrame, model: PipelineModel | None, path: str) -> str:
+    """Save the seasonal coefficients and the residual model as a new version
+    under ``path`` and record it in ``path/_versions``; the newest version
+    replaces earlier ones for every reader. Nothing is deleted. Returns the
+    version's folder."""
+    version = f"v{time.time_ns()}"
+    folder = os.path.join(path, version)
+    coefs.write.parquet(os.path.join(folder, "seasonal"))
     if model is not None:
-        model.write().overwrite().save(os.path.join(path, "residual"))
+        model.write().save(os.path.join(folder, "residual"))
+    spark = coefs.sparkSession
+    spark.createDataFrame([(version,)], "version STRING").write.mode("append").parquet(
+        os.path.join(path, "_versions")
+    )
+    return folder
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest saved model version under ``path``, if any."""
+    try:
+        row = spark.read.parquet(os.path.join(path, "_versions")).agg(F.max("version").alias("v")).first()
+    except Exception:  # nothing saved there yet
+        return None
+    return os.path.join(path, row.v) if row and row.v else None
 
 
 def load_models(spark: SparkSession, path: str) -> tuple[DataFrame | None, PipelineModel | None]:
-    """Load what exists under ``path``; a model that cannot be read is logged
-    and skipped, so forecasts fall back to a lower tier."""
+    """Load the newest models under ``path``; a model that cannot be read is
+    logged and skipped, so forecasts fall back to a lower tier."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        log.warning("no saved models under %s", path)
+        return None, None
     coefs = model = None
     try:
-        coefs = spark.read.parquet(os.path.join(path, "seasonal"))
+        coefs = spark.read.parquet(os.path.join(folder, "seasonal"))
     except Exception as e:  # an unreadable model is skipped
-        log.warning("seasonal model at %s unreadable: %s", path, e)
-        coefs = None
+        log.warning("seasonal model at %s unreadable: %s", folder, e)
     try:
-        model = PipelineModel.load(os.path.join(path, "residual"))
+        model = PipelineModel.load(os.path.join(folder, "residual"))
     except Exception as e:  # an unreadable model is skipped
-        log.warning("residual model at %s unreadable: %s", path, e)
-        model = None
+        log.warning("residual model at %s unreadable: %s", folder, e)
     return coefs, model
 
 
 def models_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a readable seasonal model is saved under ``path``."""
+    """Whether a seasonal model is saved under ``path``."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        return False
     try:
-        spark.read.parquet(os.path.join(path, "seasonal"))
-    except Exception:  # nothing saved there yet
+        spark.read.parquet(os.path.join(folder, "seasonal"))
+    except Exception:  # the newest version has no readable seasonal model
         return False
     return True
 
