@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattspark.llm.arrays import binaries, flat_text, mix, slices, word_hashes
+from wattspark.llm.arrays import SLICE_BYTES, binaries, flat_text, mix, slices, word_hashes
 from wattspark.llm.components import connected_components
 from wattspark.llm.staging import written
 
@@ -90,7 +90,7 @@ def _sketch(texts: pa.Array, weighted: bool) -> pa.Array:
     """For each text a hash of its signature, one for each band, and a byte for each coordinate."""
     data, bounds = flat_text(texts)
     copies, bands, bytes_ = [], [], []
-    for a, b in slices(bounds, 1 << 20):
+    for a, b in slices(bounds, SLICE_BYTES // 4):
         elements, upto = shingles(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
         found = signatures(_weighted(elements, upto) if weighted else elements, upto)
         keys = np.zeros((b - a, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
