@@ -136,34 +136,38 @@ def _jaccard(weighted: bool, left: pa.Array, right: pa.Array) -> pa.Array:
 def _links(classes: DataFrame) -> DataFrame:
     """Pairs (a, b, alike) of ``classes`` (row, bands, sketch) whose estimate reaches the doubtful range.
 
-    In every bucket of equal bands a few leaders are compared with all members.
-    Members that match no leader stay open, and twice as many leaders are taken
-    from them in the next round, until none is left open. So a group of copies
-    costs a comparison each and not one for every pair."""
+    In every bucket of equal bands a leader is compared with all members. What
+    links so far is united, and only parts of a bucket that still hang apart get
+    leaders of their own, twice as many in each round, which are compared with
+    the members of other parts. So a group of copies costs about a comparison for
+    each copy and not one for every pair."""
+    shared = Window.partitionBy("band")
     members = classes.select("row", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written(members.join(shared, "band"), "duplicate-buckets")
+    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = written(members.join(several, "band").withColumn("part", F.col("row")), "duplicate-buckets")
     waiting, leaders, links = members, 1, None
     sketches = classes.select("row", "sketch")
     alike = F.arrow_udf(_alike, "double")
     while not waiting.isEmpty():
-        order = Window.partitionBy("band").orderBy(F.col("row") if leaders == 1 else F.xxhash64("row", "band"), "row")
         if leaders == 1:
-            chosen = waiting.groupBy("band").agg(F.min("row").alias("leader"))
+            chosen = waiting.groupBy("band").agg(F.min("row").alias("leader")).withColumn("own", F.col("leader"))
         else:
-            chosen = waiting.withColumn("k", F.row_number().over(order)).where(F.col("k") <= leaders).select("band", F.col("row").alias("leader"))
-        pairs = members.join(chosen, "band").where("row <> leader")
+            chosen = waiting.groupBy("band", F.col("part").alias("own")).agg(F.min("row").alias("leader"))
+            chosen = chosen.withColumn("k", F.row_number().over(shared.orderBy(F.xxhash64("leader", "band"), "leader"))).where(F.col("k") <= leaders).drop("k")
+        chosen = written(chosen, "duplicate-leaders")
         new = (
-            pairs.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+            members.join(chosen, "band").where("part <> own")
+            .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
             .join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
             .select("a", "b", alike("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY - _DOUBT)
         )
         new = written(new, "duplicate-links")
         links = new if links is None else links.unionByName(new)
-        sure = new.where(F.col("alike") >= SIMILARITY)
-        matched = sure.select(F.col("a").alias("row"), F.col("b").alias("leader")).unionByName(sure.select(F.col("b").alias("row"), F.col("a").alias("leader")))
-        done = chosen.join(matched, "leader").select("band", "row").unionByName(chosen.select("band", F.col("leader").alias("row")))
-        waiting = written(waiting.join(done, ["band", "row"], "left_anti"), "duplicate-open")
+        parts = connected_components(links.where(F.col("alike") >= SIMILARITY))
+        named = lambda rows, row: rows.join(parts, F.col(row) == F.col("node"), "left").withColumn("part", F.coalesce("component", row)).drop("node", "component")
+        done = named(chosen, "leader").select("band", "part").distinct()
+        waiting = written(named(waiting.drop("part"), "row").join(done, ["band", "part"], "left_anti"), "duplicate-open")
+        members = written(named(members.drop("part").join(waiting.select("band").distinct(), "band", "left_semi"), "row"), "duplicate-buckets")
         leaders *= 2
     return classes.sparkSession.createDataFrame([], "a long, b long, alike double") if links is None else links.distinct()
 
