@@ -13,7 +13,7 @@ def plan(df) -> str:
 
 
 def test_date_bounds_reach_the_parquet_scan(spark, sf001):
-    p = plan(reports.company_benchmarks(spark, sf001))
+    p = plan(reports.company_benchmarks(spark, sf001, "2022-01-01", "2025-12-31"))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in p
 
 

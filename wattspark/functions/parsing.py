@@ -22,19 +22,19 @@ WHITESPACE_CLASS = (
 _EDGE_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A finite decimal in plain or exponent form; no separators, words or suffixes.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # YYYY-MM-DD or YYYYMMDD, optionally followed by 'T' or a space and a time of
 # day with optional fraction and UTC offset.
 DATE_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
     r"([T ]([01][0-9]|2[0-3])(:?[0-5][0-9](:?[0-5][0-9]([.,][0-9]+)?)?)?"
-    r"(Z|[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)?)?$"
+    r"(Z|[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)?)?\z"
 )
 _DATE_PART = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
 
 # A month written YYYY-M or YYYY-MM.
-MONTH_PATTERN = r"^([0-9]{4})-([0-9]{1,2})$"
+MONTH_PATTERN = r"^([0-9]{4})-([0-9]{1,2})\z"
 
 
 def _col(x) -> Column:

@@ -7,11 +7,9 @@ for products such as ``6.55 * 0.475``, so the rounding below recovers the exact
 error of the scaling product with Dekker's split (Dekker 1971) and only breaks
 ties that are real.
 
-Sums are exact: readings carry at most five decimals, so each is an integer
-number of hundred-thousandths of a kWh. Summing those integers as longs is as
-fast as a double sum, does not depend on the order in which partitions are
-combined, and the total is converted once per group to the nearest double
-(through a decimal, so the conversion is correctly rounded).
+Sums are exact and don't depend on the order in which partitions are combined.
+Readings of whole hundred-thousandths of a kWh, nearly all, are added as longs,
+as fast as a double sum; any other reading is added as a decimal of twelve places.
 """
 
 from __future__ import annotations
@@ -22,20 +20,20 @@ from pyspark.sql import functions as F
 # Veltkamp splitter for doubles: 2**27 + 1.
 _SPLITTER = 134217729.0
 
-# Integer units per kWh: readings carry at most five decimals.
+# Integer units per kWh in which most readings are whole.
 UNITS_PER_KWH = 100000
 
+# Readings and totals as decimals, and the largest reading that they hold with room for totals.
+AMOUNT = "decimal(38,12)"
+LARGEST_AMOUNT = 1e24
+
 
 def _col(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def round_exact(x, n: int) -> Column:
-    """Round ``x`` to ``n`` decimals on its exact binary value, ties to even.
-
-    Valid while ``abs(x) * 10**n < 2**52``. Negative zero comes out as 0.0.
-    """
-    x = _col(x)
+def _round_small(x: Column, n: int) -> Column:
+    """Exact rounding while ``abs(x) * 10**n < 2**51``."""
     s = float(10**n)
     p = x * F.lit(s)
     c = x * F.lit(_SPLITTER)
@@ -43,8 +41,19 @@ def round_exact(x, n: int) -> Column:
     err = (hi * F.lit(s) - p) + (x - hi) * F.lit(s)
     r = F.rint(p)
     true_tie_broken = (F.abs(p - r) == F.lit(0.5)) & (err != F.lit(0.0))
-    rounded = F.when(true_tie_broken, (p + F.signum(err) * F.lit(0.5)) / F.lit(s)).otherwise(r / F.lit(s))
-    return rounded + F.lit(0.0)
+    return F.when(true_tie_broken, (p + F.signum(err) * F.lit(0.5)) / F.lit(s)).otherwise(r / F.lit(s))
+
+
+def round_exact(x, n: int) -> Column:
+    """Round ``x`` to ``n`` decimals on its exact binary value, ties to even.
+
+    Of a large value only the fraction is scaled, as the whole part would leave
+    no room for the digits that decide. Negative zero comes out as 0.0.
+    """
+    x = _col(x)
+    whole = F.rint(x)
+    large = F.abs(x) >= F.lit(2.0**51 / 10**n)
+    return F.when(large, whole + _round_small(x - whole, n)).otherwise(_round_small(x, n)) + F.lit(0.0)
 
 
 def fixed(x, n: int) -> Column:
@@ -53,19 +62,30 @@ def fixed(x, n: int) -> Column:
 
 
 def units(x) -> Column:
-    """A reading (at most five decimals) as an exact count of 10^-5 kWh."""
-    return F.rint(_col(x) * F.lit(float(UNITS_PER_KWH))).cast("long")
+    """A reading in 10^-5 kWh, rounded to a whole number."""
+    return F.rint(_col(x) * F.lit(float(UNITS_PER_KWH))).cast("decimal(38,0)")
+
+
+def amount(x) -> Column:
+    """A reading as a decimal. Beyond 10^24 kWh it counts as that much."""
+    x = _col(x)
+    return F.greatest(F.lit(-LARGEST_AMOUNT), F.least(F.lit(LARGEST_AMOUNT), x)).cast(AMOUNT)
 
 
 def exact_sum(x) -> Column:
-    """Exact, order-independent sum of a reading column, in 10^-5 kWh units."""
-    return F.sum(units(x))
+    """Exact, order-independent sum of a reading column as a decimal; NULL without readings."""
+    x = _col(x)
+    count = F.rint(x * F.lit(float(UNITS_PER_KWH)))
+    whole = (F.abs(x) < F.lit(1e6)) & (count / F.lit(float(UNITS_PER_KWH)) == x)
+    quick = F.sum(F.when(whole, count.cast("long"))).cast("decimal(20,0)") / F.lit(UNITS_PER_KWH)
+    rest = F.sum(F.when(~whole, amount(x)))
+    total = F.coalesce(quick, F.lit(0)).cast(AMOUNT) + F.coalesce(rest, F.lit(0).cast(AMOUNT))
+    return F.when(F.count(x) > 0, total.cast(AMOUNT))
 
 
 def to_double(total) -> Column:
-    """The nearest double of a total in 10^-5 kWh units (the decimal quotient
-    is exact and Spark's decimal-to-double cast rounds correctly)."""
-    return (_col(total).cast("decimal(20,0)") / F.lit(UNITS_PER_KWH)).cast("double")
+    """The nearest double of a decimal total."""
+    return _col(total).cast("double")
 
 
 def sql_round_exact(x: str, n: int) -> str:

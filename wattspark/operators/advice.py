@@ -56,7 +56,7 @@ def json_shape(texts: pd.Series) -> pd.DataFrame:
         if isinstance(t, str) and t.strip():
             try:
                 v = json.loads(t.strip(), parse_constant=_reject)
-            except ValueError:
+            except (ValueError, RecursionError):  # the latter from very deeply nested text
                 v = _INVALID
             if v is not _INVALID:
                 if isinstance(v, list):

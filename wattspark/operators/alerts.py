@@ -44,16 +44,16 @@ def alert_outbox(alerts: DataFrame, users: DataFrame) -> DataFrame:
     greeting = greeting.otherwise(F.lit("Hello,"))
     body = F.concat(
         greeting,
-        F.lit("\n\nYour electricity use this month has reached "),
+        F.lit("\n\nMonth to date: "),
         total_text,
-        F.lit(" kWh, at or above your alert threshold of "),
+        F.lit(" kWh\nAlert level: "),
         threshold_text,
-        F.lit(" kWh.\n\nYou can change the threshold or turn these alerts off in your settings.\n"),
+        F.lit(" kWh\n"),
     )
     return named.select(
         "user_id",
         F.col("email").alias("recipient"),
-        F.concat(F.lit("Energy alert: "), total_text, F.lit(" kWh used this month")).alias("subject"),
+        F.concat(F.lit("Month to date: "), total_text, F.lit(" kWh")).alias("subject"),
         body.alias("body"),
         total_text.alias("total_text"),
         threshold_text.alias("threshold_text"),

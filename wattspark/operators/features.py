@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspark.functions import CALENDAR_FEATURES, calendar_columns, exact_sum, to_double
-from wattspark.functions.rounding import units
+from wattspark.functions.rounding import amount, units
 from wattspark.operators.numbering import top_k_within
 from wattspark.functions import date_value
 from wattspark.operators.usage import daily_totals
@@ -30,11 +30,11 @@ _SCALE = 100000.0
 
 def _units(x) -> Column:
     """``x * 10^5`` as an exact integer, wide enough for squares and products."""
-    return units(x).cast("decimal(38,0)")
+    return units(x)
 
 
 def _mean(x: str, w: Window) -> Column:
-    return F.try_divide(to_double(F.sum(units(x)).over(w)), F.count(x).over(w))
+    return F.try_divide(to_double(F.sum(amount(x)).over(w)), F.count(x).over(w))
 
 
 def _variance(x: str, w, sample: bool) -> Column:

@@ -314,13 +314,13 @@ def reading_lag_report(usage: DataFrame, min_lag_days: int) -> DataFrame:
     )
 
 
-def approx_company_days(usage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Company figures with distinct active days estimated by HyperLogLog++
-    (relative standard deviation ``rsd``) instead of counted exactly."""
+def approx_company_days(usage: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Company figures with distinct active days estimated by a HyperLogLog sketch
+    of up to ``2**log2_size`` registers instead of counted exactly."""
     sums = usage.groupBy("user_id", "company").agg(
         F.count(F.lit(1)).alias("records"),
         to_double(exact_sum("kwh")).alias("_sum"),
-        F.approx_count_distinct("date", rsd).alias("days_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("date"), F.lit(log2_size))).alias("days_approx"),
     )
     return sums.select("user_id", "company", "records", round_exact("_sum", 4).alias("total_kwh"), "days_approx")
 

@@ -451,11 +451,10 @@ WITH a AS ({THRESHOLD_ALERTS_SQL}),
 t AS (SELECT a.*, u.name, {Q.fixed("month_to_date_kwh", 1)} AS total_text,
              {Q.fixed("a.alert_threshold_kwh", 1)} AS threshold_text
       FROM a LEFT JOIN app_users u ON u.id = a.user_id)
-SELECT user_id, email AS recipient, 'Energy alert: ' || total_text || ' kWh used this month' AS subject,
+SELECT user_id, email AS recipient, 'Month to date: ' || total_text || ' kWh' AS subject,
   CASE WHEN coalesce(length({Q.trim("name")}), 0) > 0 THEN 'Hello ' || name || ',' ELSE 'Hello,' END
-  || chr(10) || chr(10) || 'Your electricity use this month has reached ' || total_text
-  || ' kWh, at or above your alert threshold of ' || threshold_text || ' kWh.' || chr(10) || chr(10)
-  || 'You can change the threshold or turn these alerts off in your settings.' || chr(10) AS body,
+  || chr(10) || chr(10) || 'Month to date: ' || total_text
+  || ' kWh' || chr(10) || 'Alert level: ' || threshold_text || ' kWh' || chr(10) AS body,
   total_text, threshold_text
 FROM t
 """

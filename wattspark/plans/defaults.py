@@ -4,11 +4,6 @@ import datetime as dt
 
 # The day the daily jobs (alerts, tips, reports, forecasts) run for.
 AS_OF = dt.date(2025, 6, 7)
-# Inclusive date range of the supplier comparison and the history listing.
-BENCHMARK_START = dt.date(2022, 1, 1)
-BENCHMARK_END = dt.date(2025, 12, 31)
-HISTORY_START = dt.date(2024, 1, 1)
-HISTORY_END = dt.date(2024, 12, 31)
 # Trailing period of the recent-usage profile, in days before as_of.
 RECENT_DAYS = 30
 # A reading entered this many days or more after its date counts as back-dated.

@@ -30,16 +30,15 @@ FROM energy_usage
 """
 
 
-def usage_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings of one calendar year with emissions, in date order per user."""
-    return U.usage_history(Tables(spark, tables).energy_usage, None, P.HISTORY_START, P.HISTORY_END)
+def usage_history(spark: SparkSession, tables: str, company: str | None = None, start=None, end=None) -> DataFrame:
+    """Readings with emissions, in date order per user; all of them unless a supplier or dates are given."""
+    return U.usage_history(Tables(spark, tables).energy_usage, company, start, end)
 
 
 USAGE_HISTORY_SQL = f"""
 SELECT id, user_id, company, date, kwh, notes, created_at, {co2("kwh")} AS co2_kg,
        row_number() OVER (PARTITION BY user_id ORDER BY date, id) AS position
 FROM energy_usage
-WHERE date >= {d(P.HISTORY_START)} AND date <= {d(P.HISTORY_END)}
 """
 
 
@@ -126,16 +125,15 @@ FROM s
 """
 
 
-def company_benchmarks(spark: SparkSession, tables: str) -> DataFrame:
-    """Supplier comparison per user over a fixed date range."""
-    return U.company_benchmarks(Tables(spark, tables).energy_usage, P.BENCHMARK_START, P.BENCHMARK_END)
+def company_benchmarks(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Supplier comparison per user, over all readings unless dates are given."""
+    return U.company_benchmarks(Tables(spark, tables).energy_usage, start, end)
 
 
 COMPANY_BENCHMARKS_SQL = f"""
 WITH s AS (
   SELECT user_id, company, {exact_sum("kwh")} AS dec, count(*) AS records, count(DISTINCT date) AS days
   FROM energy_usage
-  WHERE date >= {d(P.BENCHMARK_START)} AND date <= {d(P.BENCHMARK_END)}
   GROUP BY user_id, company
 ), t AS (
   SELECT *, dec::VARCHAR::DOUBLE AS v, (sum(dec) OVER (PARTITION BY user_id))::VARCHAR::DOUBLE AS u,
