@@ -23,6 +23,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the len+1 offsets between them; a null counts as empty."""
+    pa.default_memory_pool().release_unused()  # of earlier batches; an executor's workers share its memory
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
