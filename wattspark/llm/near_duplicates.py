@@ -11,12 +11,14 @@ often they occur.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattspark.llm.arrays import SLICE_BYTES, binaries, flat_text, mix, slices, word_hashes
+from wattspark.llm.arrays import SLICE_BYTES, flat_text, mix, slices, word_hashes
 from wattspark.llm.components import connected_components
 from wattspark.llm.staging import written
 
@@ -87,7 +89,7 @@ def signatures(elements: np.ndarray, upto: np.ndarray, size: int = _SIZE) -> np.
 
 
 def _sketch(texts: pa.Array, weighted: bool) -> pa.Array:
-    """For each text a hash of its signature, one for each band, and a byte for each coordinate."""
+    """For each text a hash of its signature, one for each band, and a byte for each coordinate, eight to a long."""
     data, bounds = flat_text(texts)
     copies, bands, bytes_ = [], [], []
     for a, b in slices(bounds, SLICE_BYTES // 4):
@@ -105,17 +107,22 @@ def _sketch(texts: pa.Array, weighted: bool) -> pa.Array:
         bytes_.append((found >> np.uint64(32)).astype(np.uint8))
     rows = len(bounds) - 1
     bands = np.concatenate(bands).reshape(-1) if bands else np.zeros(0, np.int64)
-    sketch = np.concatenate(bytes_).reshape(-1) if bytes_ else np.zeros(0, np.uint8)
+    sketch = np.concatenate(bytes_).reshape(-1).view(np.int64) if bytes_ else np.zeros(0, np.int64)
     return pa.StructArray.from_arrays(
-        [pa.chunked_array(copies, pa.int64()).combine_chunks(), pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, pa.array(bands)), binaries(sketch, np.arange(rows + 1) * _SIZE)],
+        [pa.chunked_array(copies, pa.int64()).combine_chunks(), pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, pa.array(bands)), pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * (_SIZE // 8), pa.array(sketch))],
         ["copy", "bands", "sketch"],
     )
 
 
-def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
+def _alike(left: str, right: str) -> Column:
     """The estimated similarity of two sketches; chance makes one byte in 256 agree."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, _SIZE) for x in (left, right))
-    return pa.array(((a == b).mean(1) - 1 / 256) * 256 / 255)
+    def differing(x: Column) -> Column:
+        """The number of bytes of a long that aren't 0: any of their bits counts at the lowest one."""
+        any_bit = reduce(Column.bitwiseOR, [F.shiftright(x, k) for k in range(1, 8)], x)
+        return F.bit_count(any_bit.bitwiseAND(F.lit(0x0101010101010101)))
+
+    unlike = F.aggregate(F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b)), F.lit(0), lambda n, x: n + differing(x))
+    return ((1 - unlike / _SIZE) - 1 / 256) * 256 / 255
 
 
 def _jaccard(weighted: bool, left: pa.Array, right: pa.Array) -> pa.Array:
@@ -147,7 +154,6 @@ def _links(classes: DataFrame) -> DataFrame:
     members = written(members.join(several, "band").withColumn("part", F.col("row")), "duplicate-buckets")
     waiting, leaders, links = members, 1, None
     sketches = classes.select("row", "sketch")
-    alike = F.arrow_udf(_alike, "double")
     while not waiting.isEmpty():
         if leaders == 1:
             chosen = waiting.groupBy("band").agg(F.min("row").alias("leader")).withColumn("own", F.col("leader"))
@@ -159,7 +165,7 @@ def _links(classes: DataFrame) -> DataFrame:
             members.join(chosen, "band").where("part <> own")
             .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
             .join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-            .select("a", "b", alike("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY - _DOUBT)
+            .select("a", "b", _alike("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY - _DOUBT)
         )
         new = written(new, "duplicate-links")
         links = new if links is None else links.unionByName(new)
@@ -183,7 +189,7 @@ def with_duplicate_groups(docs: DataFrame, weighted: bool = False) -> DataFrame:
     The documents are written once with their signatures."""
     staged = written(
         docs.drop("group_id", "kept").withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_own", F.arrow_udf(lambda texts: _sketch(texts, weighted), "struct<copy:bigint,bands:array<bigint>,sketch:binary>")("text")),
+        .withColumn("_own", F.arrow_udf(lambda texts: _sketch(texts, weighted), "struct<copy:bigint,bands:array<bigint>,sketch:array<bigint>>")("text")),
         "duplicate-signatures",
     )
     first = staged.where("_own.copy is not null").groupBy(F.col("_own.copy").alias("copy")).agg(F.min("_row").alias("row"))
