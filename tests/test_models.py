@@ -4,13 +4,16 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import D, usage_df
 from wattspark.operators import features as X
 from wattspark.operators import forecast as FC
+from wattspark.operators import residual as R
 from wattspark.operators import seasonal as S
+from wattspark.plans import forecasting
 
 TREES = 8
 
@@ -28,7 +31,7 @@ def series(spark):
     daily = X.daily_series(usage, ["user_id"])
     coefs = S.fit_seasonal(daily, ["user_id"]).cache()
     frame = FC.series_frame(daily, coefs, ["user_id"]).cache()
-    model = FC.fit_residual(frame, TREES, 0.1)
+    model = FC.fit_residual(frame, ["user_id"], TREES).cache()
     return usage, daily, coefs, frame, model
 
 
@@ -115,10 +118,29 @@ def test_best_tier_falls_through(spark, series):
 
 def test_feature_importance_ranks_known_names(series):
     *_, model = series
-    top = FC.feature_importance(model, 5)
-    assert len(top) == 5 and len({n for n, _ in top}) == 5
-    assert all(top[i][1] >= top[i + 1][1] for i in range(4))
-    assert all(n in X.FEATURES for n, _ in top)
+    top = FC.feature_importance(model, 5).collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5] and len({r.feature for r in top}) == 5
+    assert all(top[i].importance >= top[i + 1].importance >= 0 for i in range(4))
+    assert all(r.feature in X.FEATURES for r in top)
+
+
+def test_trees_find_a_step_and_leave_short_series_at_their_mean():
+    x = np.column_stack([np.arange(60.0), np.ones(60)])
+    y = np.where(x[:, 0] < 40, -3.0, 5.0)
+    model = R.fit_trees(x, y)
+    assert len(model["leaf_values"]) == R.TREES * 16 * 8
+    assert np.abs(R.predict_trees(model, x) - y).mean() < 0.05
+    assert model["gains"][1] == 0 < model["gains"][0]
+    short = R.fit_trees(x[:3], np.array([1.0, 2.0, 6.0]))
+    assert R.predict_trees(short, x[:2]).tolist() == [3.0, 3.0]
+
+
+def test_one_series_does_not_change_another(spark, series):
+    _, _, _, frame, model = series
+    changed = frame.withColumn("residual", F.when(F.col("user_id") == 1, F.col("ds").cast("string").substr(9, 2).cast("double")).otherwise(F.col("residual")))
+    other = {r.user_id: r for r in FC.fit_residual(changed, ["user_id"], TREES).collect()}
+    before = {r.user_id: r for r in model.collect()}
+    assert other[2] == before[2] and other[1] != before[1]
 
 
 def test_linear_holdout_scores(spark):
@@ -129,21 +151,38 @@ def test_linear_holdout_scores(spark):
 
 
 def test_automatic_training_skips_when_a_model_is_saved(spark, series, tmp_path):
-    from wattspark.plans.forecasting import train_models
-
     usage, *_ = series
     folder = str(tmp_path / "models")
-    first = train_models(spark, usage, ["user_id"], folder, automatic=True, trees=4, step=0.2)
-    again = train_models(spark, usage, ["user_id"], folder, automatic=True, trees=4, step=0.2)
+    first = forecasting.train_models(spark, usage, ["user_id"], folder, automatic=True)
+    again = forecasting.train_models(spark, usage, ["user_id"], folder, automatic=True)
     assert spark.read.parquet(folder + "/_versions").count() == 1
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     with pytest.raises(ValueError):
-        train_models(spark, usage.where("user_id < 0"), ["user_id"], str(tmp_path / "none"), trees=2)
+        forecasting.train_models(spark, usage.where("user_id < 0"), ["user_id"], str(tmp_path / "none"))
 
 
-def test_linear_holdout_scores_match_numpy(spark, sf001):
-    import numpy as np
+def test_forecasts_load_the_models_that_training_saved(spark, series, tmp_path, monkeypatch):
+    usage, *_ = series
+    usage.write.parquet(str(tmp_path / "energy_usage.parquet"))
+    users = spark.createDataFrame([(1,), (2,), (3,), (4,)], "id long")
+    forecasting.train_per_user_models(spark, str(tmp_path))
+    folder = forecasting.models_folder(spark, str(tmp_path), ["user_id"])
+
+    def refuse(*_):
+        raise AssertionError("fitted again")
 
+    monkeypatch.setattr(forecasting, "_fit_and_save", refuse)
+    forecast = lambda: {(r.user_id, r.step): r for r in forecasting.tiered_forecast(spark, usage, ["user_id"], folder, 3, users).collect()}
+    found = forecast()
+    assert {u: found[u, 1].model_type for u in range(1, 5)} == {1: "ensemble", 2: "ensemble", 3: "baseline", 4: "baseline"}
+    coefs, models = FC.load_models(spark, folder)
+    FC.save_models(coefs, models.where("user_id = 1").withColumn("base", F.col("base") + 100), folder)
+    shifted = forecast()
+    assert shifted[1, 1].kwh == pytest.approx(found[1, 1].kwh + 100, abs=1e-3)
+    assert shifted[2, 1].model_type == "seasonal"
+
+
+def test_linear_holdout_scores_match_numpy(spark, sf001):
     from wattspark.sources.tables import Tables
 
     daily = X.daily_series(Tables(spark, sf001).energy_usage, ["user_id"])

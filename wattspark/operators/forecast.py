@@ -10,10 +10,7 @@ best first:
 * ``linear``: a least-squares line of daily totals on days since the first,
 * ``baseline``: the last reading extended by the last change between readings.
 
-The residual trees are one MLlib model over every series at once: residuals
-and level features are divided by each series' scale, so one model serves
-series of any size and training is a single distributed job rather than one
-job per series.
+Both models are fitted to each series by itself (``seasonal``, ``residual``).
 """
 
 from __future__ import annotations
@@ -22,14 +19,14 @@ import logging
 import os
 import time
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattspark.functions import CALENDAR_FEATURES, round_exact
+from wattspark.functions import round_exact
 from wattspark.operators import features as X
+from wattspark.operators import residual as R
 from wattspark.operators import seasonal as S
 from wattspark.operators.numbering import top_k_within
 from wattspark.functions import date_value
@@ -38,21 +35,6 @@ log = logging.getLogger(__name__)
 
 FORECAST_COLUMNS = ["step", "date", "kwh", "kwh_lower", "kwh_upper", "model_type"]
 TIERS = ["ensemble", "seasonal", "linear", "baseline"]
-SCALED_LAGS = [f"{c}_scaled" for c in X.LAG_FEATURES]
-
-# Residual trees: 400 rounds of depth 4 with row and feature sampling of 0.8,
-# at least 3 rows per leaf and seed 42. MLlib fits each tree to twice the
-# residual under squared error, so a step of 0.015 matches a learning rate of
-# 0.03 in the usual formulation.
-RESIDUAL_TREES = 400
-RESIDUAL_STEP = 0.015
-RESIDUAL_PARAMS = dict(
-    maxDepth=4,
-    subsamplingRate=0.8,
-    featureSubsetStrategy="0.8",
-    minInstancesPerNode=3,
-    seed=42,
-)
 
 
 def _r4_clip(x: Column) -> Column:
@@ -178,48 +160,31 @@ def series_frame(daily: DataFrame, coefs: DataFrame, keys: list[str]) -> DataFra
         "test_seasonal", F.col("row_no") > F.col("n") - F.col("h_seasonal")
     )
     joined = flagged.join(coefs, keys) if keys else flagged.crossJoin(F.broadcast(coefs))
-    fitted = joined.select(*flagged.columns, "y_scale", S.seasonal_value("ds")[0])
+    fitted = joined.select(*flagged.columns, S.seasonal_value("ds")[0])
     return fitted.withColumn("yhat", S.non_negative("yhat")).withColumn("residual", F.col("y") - F.col("yhat"))
 
 
-def _scaled(df: DataFrame) -> DataFrame:
-    out = df
-    for c in X.LAG_FEATURES:
-        out = out.withColumn(f"{c}_scaled", F.col(c) / F.col("y_scale"))
-    return out
+def fit_residual(frame: DataFrame, keys: list[str], trees: int = R.TREES) -> DataFrame:
+    """Boosted trees per series that predict its seasonal residual from the 13
+    features, fitted to the rows outside its residual test set."""
+    return R.fit_series_trees(frame.where(~F.col("test_residual")), keys, X.FEATURES, "ds", "residual", trees)
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=CALENDAR_FEATURES + SCALED_LAGS, outputCol="features")
+def correction(models: DataFrame, df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` (with the 13 features) with the correction by the residual model of each row's series."""
+    return R.with_tree_values(df, models, keys, X.FEATURES, "correction")
 
 
-def fit_residual(frame: DataFrame, trees: int = RESIDUAL_TREES, step: float = RESIDUAL_STEP) -> PipelineModel:
-    """Boosted trees predicting the scaled seasonal residual from the 13
-    features, trained on the rows outside each series' residual test set.
-    ``trees * step`` is the total shrinkage; fewer, larger steps trade some
-    smoothness for fewer Spark jobs (MLlib runs several jobs per tree)."""
-    train = _scaled(frame.where(~F.col("test_residual"))).withColumn(
-        "label", F.col("residual") / F.col("y_scale")
-    )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, stepSize=step, **RESIDUAL_PARAMS)
-    return Pipeline(stages=[_assembler(), gbt]).fit(train)
-
-
-def correction(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` (13 features and ``y_scale``) with the residual model's
-    correction in its own units."""
-    scored = model.transform(_scaled(df))
-    return scored.withColumn("correction", F.col("prediction") * F.col("y_scale")).drop(
-        "features", "prediction", *SCALED_LAGS
-    )
-
-
-def feature_importance(model: PipelineModel, k: int = 5) -> list[tuple[str, float]]:
-    """The ``k`` most important features of a residual model, ties by name."""
-    names = CALENDAR_FEATURES + X.LAG_FEATURES
-    imp = model.stages[-1].featureImportances.toArray()
-    ranked = sorted(zip(names, [float(v) for v in imp]), key=lambda p: (-p[1], p[0]))
-    return ranked[:k]
+def feature_importance(models: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` features that reduce the error most in all splits of ``models``, as shares
+    of the whole reduction, ties by name: rank, feature, importance."""
+    names = F.array(*[F.lit(f) for f in X.FEATURES])
+    gains = models.select(F.explode(F.arrays_zip(names.alias("feature"), F.col("gains").alias("gain"))).alias("g"))
+    per = gains.groupBy("g.feature").agg(F.sum("g.gain").alias("gain"))
+    whole = gains.agg(F.sum("g.gain").alias("whole"))
+    share = F.coalesce(F.try_divide("gain", "whole"), F.lit(0.0)).alias("importance")
+    order = Window.orderBy(F.desc("gain"), "feature")  # over one row per feature
+    return per.crossJoin(whole).select(F.row_number().over(order).alias("rank"), "feature", share).where(F.col("rank") <= k)
 
 
 def seasonal_forecast(coefs: DataFrame, usage_or_last: DataFrame, keys: list[str], days: int | None) -> DataFrame:
@@ -239,14 +204,14 @@ def seasonal_forecast(coefs: DataFrame, usage_or_last: DataFrame, keys: list[str
     )
 
 
-def ensemble_forecast(usage: DataFrame, coefs: DataFrame, model: PipelineModel, keys: list[str],
+def ensemble_forecast(usage: DataFrame, coefs: DataFrame, models: DataFrame, keys: list[str],
                       days: int | None) -> DataFrame:
     """Seasonal point and bounds clipped at 0, plus the residual correction
     computed from the future feature rows, clipped again and rounded."""
     future = X.future_features(usage, keys, days)
     joined = future.join(coefs, keys) if keys else future.crossJoin(F.broadcast(coefs))
-    vals = joined.select(*future.columns, "y_scale", *S.seasonal_value("date"))
-    corrected = correction(model, vals)
+    vals = joined.select(*future.columns, *S.seasonal_value("date"))
+    corrected = correction(models, vals, keys)
 
     def adjusted(c: str) -> Column:
         return round_exact(S.non_negative(S.non_negative(c) + F.col("correction")), 4)
@@ -259,21 +224,21 @@ def ensemble_forecast(usage: DataFrame, coefs: DataFrame, model: PipelineModel,
     )
 
 
-def holdout_predictions(frame: DataFrame, model: PipelineModel, keys: list[str]) -> DataFrame:
+def holdout_predictions(frame: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
     """Seasonal, correction and ensemble values on each series' residual-rule
     test rows (features use actual lags, so these are one-step values)."""
-    test = correction(model, frame.where(F.col("test_residual")))
+    test = correction(models, frame.where(F.col("test_residual")), keys)
     return test.select(
         *keys, "ds", "y", "yhat", "correction",
         S.non_negative(F.col("yhat") + F.col("correction")).alias("ensemble"),
     )
 
 
-def evaluate(frame: DataFrame, model: PipelineModel, keys: list[str]) -> DataFrame:
+def evaluate(frame: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
     """Per series: holdout sizes, in-sample seasonal error, residual-model
     error on the residual test rows and, from 28 rows, ensemble error and its
     improvement over the seasonal model on the same rows."""
-    scored = correction(model, frame).withColumn("ensemble", S.non_negative(F.col("yhat") + F.col("correction")))
+    scored = correction(models, frame, keys).withColumn("ensemble", S.non_negative(F.col("yhat") + F.col("correction")))
     ts, tr = F.col("test_seasonal"), F.col("test_residual")
     agg = scored.groupBy(*keys).agg(
         F.first("n").alias("n"),
@@ -302,16 +267,16 @@ def evaluate(frame: DataFrame, model: PipelineModel, keys: list[str]) -> DataFra
 # Model storage
 
 
-def save_models(coefs: DataFrame, model: PipelineModel | None, path: str) -> str:
-    """Save the seasonal coefficients and the residual model as a new version
+def save_models(coefs: DataFrame, models: DataFrame | None, path: str) -> str:
+    """Save the seasonal coefficients and the residual models as a new version
     under ``path`` and record it in ``path/_versions``; the newest version
     replaces earlier ones for every reader. Nothing is deleted. Returns the
     version's folder."""
     version = f"v{time.time_ns()}"
     folder = os.path.join(path, version)
     coefs.write.parquet(os.path.join(folder, "seasonal"))
-    if model is not None:
-        model.write().save(os.path.join(folder, "residual"))
+    if models is not None:
+        models.write.parquet(os.path.join(folder, "residual"))
     spark = coefs.sparkSession
     spark.createDataFrame([(version,)], "version STRING").write.mode("append").parquet(
         os.path.join(path, "_versions")
@@ -320,43 +285,41 @@ def save_models(coefs: DataFrame, model: PipelineModel | None, path: str) -> str
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest saved model version under ``path``, if any."""
+    """Folder of the newest saved model version under ``path``; None where nothing was
+    ever saved. Any other fault in reading is raised, as it says nothing about that."""
+    try:
+        versions = spark.read.parquet(os.path.join(path, "_versions"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return os.path.join(path, versions.agg(F.max("version")).first()[0])
+
+
+def _readable(spark: SparkSession, folder: str, kind: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(os.path.join(path, "_versions")).agg(F.max("version").alias("v")).first()
-    except Exception:  # nothing saved there yet
+        models = spark.read.parquet(os.path.join(folder, kind))
+        models.isEmpty()
+        return models
+    except (PySparkException, Py4JJavaError) as e:
+        log.warning("%s models under %s unreadable: %s", kind, folder, e)
         return None
-    return os.path.join(path, row.v) if row and row.v else None
 
 
-def load_models(spark: SparkSession, path: str) -> tuple[DataFrame | None, PipelineModel | None]:
-    """Load the newest models under ``path``; a model that cannot be read is
-    logged and skipped, so forecasts fall back to a lower tier."""
+def load_models(spark: SparkSession, path: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The newest seasonal and residual models under ``path``; those that cannot be
+    read are logged and skipped, so forecasts fall back to a lower tier."""
     folder = latest_version(spark, path)
     if folder is None:
         log.warning("no saved models under %s", path)
         return None, None
-    coefs = model = None
-    try:
-        coefs = spark.read.parquet(os.path.join(folder, "seasonal"))
-    except Exception as e:  # an unreadable model is skipped
-        log.warning("seasonal model at %s unreadable: %s", folder, e)
-    try:
-        model = PipelineModel.load(os.path.join(folder, "residual"))
-    except Exception as e:  # an unreadable model is skipped
-        log.warning("residual model at %s unreadable: %s", folder, e)
-    return coefs, model
+    return _readable(spark, folder, "seasonal"), _readable(spark, folder, "residual")
 
 
 def models_saved(spark: SparkSession, path: str) -> bool:
     """Whether a seasonal model is saved under ``path``."""
     folder = latest_version(spark, path)
-    if folder is None:
-        return False
-    try:
-        spark.read.parquet(os.path.join(folder, "seasonal"))
-    except Exception:  # the newest version has no readable seasonal model
-        return False
-    return True
+    return folder is not None and _readable(spark, folder, "seasonal") is not None
 
 
 def best_tier(candidates: list[DataFrame], keys: list[str]) -> DataFrame:

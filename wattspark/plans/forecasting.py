@@ -1,14 +1,16 @@
 """Feature, model and forecast jobs over the daily series of the readings.
 
-Model-training jobs save their models under a fresh folder in the session's
-shared folder and work from the saved copies, the way a scheduled training
-run and a later forecasting run would. Daily series and fitted coefficients
+Model-training jobs save their models in the shared folder, under a name made from
+the tables' path and the series' keys, and forecasting jobs load them from there. Daily series and fitted coefficients
 are checkpointed there as well, which cuts the lineage before the iterative
 model fitting.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,13 @@ from wattspark.operators import forecast as FC
 from wattspark.operators import seasonal as S
 from wattspark.plans import defaults as P
 from wattspark.plans.sql import d, exact_sum, r
-from wattspark.session import run_folder, shared_folder
+from wattspark.session import lasting_folder, shared_folder
 from wattspark.sources.tables import Tables
 
 USER = ["user_id"]
 SUPPLIER = ["user_id", "company"]
 POOLED: list[str] = []
 
-# Residual trees of the per-series jobs: the same total shrinkage as the shared
-# forecaster's 400 steps of 0.015, in 60 steps of 0.1.
-SERIES_TREES = 60
-SERIES_STEP = 0.1
-
 _DAILY_SQL = f"""daily AS (
   SELECT user_id, date AS ds, {exact_sum("kwh")}::VARCHAR::DOUBLE AS y FROM energy_usage GROUP BY user_id, date
 )"""
@@ -254,16 +251,14 @@ FROM p
 # Seasonal and residual models
 
 
-def _models(spark: SparkSession, tables: str, keys: list[str], trees: int = SERIES_TREES,
-            step: float = SERIES_STEP):
-    """Daily series, seasonal coefficients, the per-row frame and the residual
-    model of the series of ``keys``, with series and coefficients checkpointed."""
+def _models(spark: SparkSession, tables: str, keys: list[str]):
+    """The per-row frame of the series of ``keys`` and their residual models, each
+    checkpointed, so that no later step fits anything again."""
     shared_folder(spark)
     daily = _daily(spark, tables, keys).checkpoint()
     coefs = S.fit_seasonal(daily, keys).checkpoint()
-    frame = FC.series_frame(daily, coefs, keys)
-    model = FC.fit_residual(frame, trees, step)
-    return daily, coefs, frame, model
+    frame = FC.series_frame(daily, coefs, keys).checkpoint()
+    return coefs, frame, FC.fit_residual(frame, keys).checkpoint()
 
 
 def seasonal_model_fit(spark: SparkSession, tables: str) -> DataFrame:
@@ -285,8 +280,8 @@ def seasonal_residuals(spark: SparkSession, tables: str) -> DataFrame:
 def residual_model_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Fit the residual trees on every user's series; return the training rows
     with the residual and the model's fitted correction."""
-    _, _, frame, model = _models(spark, tables, USER)
-    fitted = FC.correction(model, frame.where(~F.col("test_residual")))
+    _, frame, models = _models(spark, tables, USER)
+    fitted = FC.correction(models, frame.where(~F.col("test_residual")), USER)
     return fitted.select("user_id", "ds", "y", "yhat", "residual", "correction")
 
 
@@ -294,34 +289,30 @@ def ensemble_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Seasonal forecast corrected by the residual trees for every user with
     a model."""
     usage = Tables(spark, tables).energy_usage
-    _, coefs, _, model = _models(spark, tables, USER)
-    return FC.ensemble_forecast(usage.join(coefs.select("user_id"), "user_id", "left_semi"), coefs, model, USER,
+    coefs, _, models = _models(spark, tables, USER)
+    return FC.ensemble_forecast(usage.join(coefs.select("user_id"), "user_id", "left_semi"), coefs, models, USER,
                                 P.FORECAST_DAYS)
 
 
 def holdout_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Seasonal, correction and ensemble values on every user's test rows."""
-    _, _, frame, model = _models(spark, tables, USER)
-    return FC.holdout_predictions(frame, model, USER)
+    _, frame, models = _models(spark, tables, USER)
+    return FC.holdout_predictions(frame, models, USER)
 
 
 def model_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Holdout error of the models of every user's series."""
-    _, _, frame, model = _models(spark, tables, USER)
-    return FC.evaluate(frame, model, USER)
+    _, frame, models = _models(spark, tables, USER)
+    return FC.evaluate(frame, models, USER)
 
 
 def residual_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The five most important features of the residual trees fitted to the
     pooled daily series."""
-    _, _, _, model = _models(spark, tables, POOLED)
-    top = FC.feature_importance(model, 5)
-    rows = [(i + 1, name, value) for i, (name, value) in enumerate(top)]
-    return spark.createDataFrame(rows, "rank INT, feature STRING, importance DOUBLE")
+    return FC.feature_importance(_models(spark, tables, POOLED)[2])
 
 
-def train_models(spark: SparkSession, usage: DataFrame, keys: list[str], folder: str, automatic: bool = False,
-                 trees: int = SERIES_TREES, step: float = SERIES_STEP) -> DataFrame:
+def train_models(spark: SparkSession, usage: DataFrame, keys: list[str], folder: str, automatic: bool = False) -> DataFrame:
     """Fit the seasonal and residual models of the series of ``keys``, save
     them under ``folder`` (replacing earlier ones) and evaluate the saved
     copies. In ``automatic`` mode nothing is fitted when a seasonal model is
@@ -329,21 +320,24 @@ def train_models(spark: SparkSession, usage: DataFrame, keys: list[str], folder:
     empty input. Returns the evaluation with ``short`` (fewer than 14 rows)."""
     shared_folder(spark)
     daily = X.daily_series(usage, keys).checkpoint()
-    if daily.limit(1).count() == 0:
+    if daily.isEmpty():
         raise ValueError("no readings to train on")
     if not (automatic and FC.models_saved(spark, folder)):
-        coefs = S.fit_seasonal(daily, keys).checkpoint()
-        model = FC.fit_residual(FC.series_frame(daily, coefs, keys), trees, step)
-        FC.save_models(coefs, model, folder)
-    coefs, model = FC.load_models(spark, folder)
-    metrics = FC.evaluate(FC.series_frame(daily, coefs, keys), model, keys)
+        _fit_and_save(daily, keys, folder)
+    coefs, models = FC.load_models(spark, folder)
+    metrics = FC.evaluate(FC.series_frame(daily, coefs, keys), models, keys)
     return metrics.withColumn("short", F.col("n") < 14)
 
 
-def _train(spark: SparkSession, tables: str, keys: list[str], job: str, trees: int = SERIES_TREES,
-           step: float = SERIES_STEP) -> DataFrame:
-    usage = Tables(spark, tables).energy_usage
-    return train_models(spark, usage, keys, run_folder(spark, job), automatic=True, trees=trees, step=step)
+def _fit_and_save(daily: DataFrame, keys: list[str], folder: str) -> None:
+    coefs = S.fit_seasonal(daily, keys).checkpoint()
+    FC.save_models(coefs, FC.fit_residual(FC.series_frame(daily, coefs, keys), keys), folder)
+
+
+def models_folder(spark: SparkSession, tables: str, keys: list[str]) -> str:
+    """Where the models of the series of ``keys`` in ``tables`` are kept for later runs."""
+    table = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(lasting_folder(spark), "models", table, "-".join(keys) or "everyone")
 
 
 _METRIC_COLUMNS = [
@@ -353,42 +347,53 @@ _METRIC_COLUMNS = [
 
 
 def train_forecast_models(spark: SparkSession, tables: str) -> DataFrame:
-    """Train, save and evaluate the shared forecaster on everyone's summed
-    daily usage."""
-    m = _train(spark, tables, POOLED, "train_forecast_models", FC.RESIDUAL_TREES, FC.RESIDUAL_STEP)
+    """Evaluate the shared forecaster of everyone's summed daily usage, which is
+    trained and saved where none is saved yet."""
+    usage = Tables(spark, tables).energy_usage
+    m = train_models(spark, usage, POOLED, models_folder(spark, tables, POOLED), automatic=True)
     return m.select(F.lit(None).cast("bigint").alias("user_id"), *_METRIC_COLUMNS)
 
 
 def train_per_user_models(spark: SparkSession, tables: str) -> DataFrame:
-    """Train, save and evaluate a forecaster per user's daily series."""
-    return _train(spark, tables, USER, "train_per_user_models").select("user_id", *_METRIC_COLUMNS)
+    """Train, save and evaluate a forecaster per user's daily series, replacing those
+    that ``forecast_usage`` has used so far."""
+    usage = Tables(spark, tables).energy_usage
+    return train_models(spark, usage, USER, models_folder(spark, tables, USER)).select("user_id", *_METRIC_COLUMNS)
 
 
-def _tiered(spark: SparkSession, tables: str, keys: list[str], job: str) -> DataFrame:
-    usage = Tables(spark, tables).energy_usage
-    folder = run_folder(spark, job)
-    daily, coefs, _, model = _models(spark, tables, keys)
-    FC.save_models(coefs, model, folder)
-    coefs, model = FC.load_models(spark, folder)
+def tiered_forecast(spark: SparkSession, usage: DataFrame, keys: list[str], folder: str, days: int | None,
+                    users: DataFrame | None = None, as_of=P.AS_OF) -> DataFrame:
+    """Next ``days`` of each series of ``usage`` from the best tier of the models saved under
+    ``folder``; where none were ever saved, they are trained first. With ``users``, those
+    without readings get empty rows after ``as_of``."""
+    shared_folder(spark)
+    daily = X.daily_series(usage, keys)
+    if FC.latest_version(spark, folder) is None:
+        daily = daily.checkpoint()
+        _fit_and_save(daily, keys, folder)
+    coefs, models = FC.load_models(spark, folder)
     tiers = []
-    if coefs is not None and model is not None:
+    if coefs is not None:
         modelled = usage.join(coefs.select(*keys), keys, "left_semi")
-        tiers.append(FC.ensemble_forecast(modelled, coefs, model, keys, P.FORECAST_DAYS))
-    elif coefs is not None:
-        tiers.append(FC.seasonal_forecast(coefs, X.last_dates(usage, keys), keys, P.FORECAST_DAYS))
-    tiers.append(FC.linear_forecast(FC.linear_trend_fit(daily, keys), keys, P.FORECAST_DAYS))
-    if keys == USER:
-        tiers.append(FC.baseline_for_users(Tables(spark, tables).app_users, usage, P.FORECAST_DAYS, P.AS_OF))
+        tiers.append(FC.seasonal_forecast(coefs, X.last_dates(modelled, keys), keys, days))
+        if models is not None:
+            tiers.append(FC.ensemble_forecast(modelled, coefs, models, keys, days))
+    tiers.append(FC.linear_forecast(FC.linear_trend_fit(daily, keys), keys, days))
+    if users is None:
+        tiers.append(FC.baseline_forecast(usage, keys, days))
     else:
-        tiers.append(FC.baseline_forecast(usage, keys, P.FORECAST_DAYS))
+        tiers.append(FC.baseline_for_users(users, usage, days, as_of))
     return FC.best_tier(tiers, keys)
 
 
-def forecast_usage(spark: SparkSession, tables: str) -> DataFrame:
-    """Next days of every user from the best model tier available."""
-    return _tiered(spark, tables, USER, "forecast_usage")
+def forecast_usage(spark: SparkSession, tables: str, days: int | None = P.FORECAST_DAYS, as_of=P.AS_OF) -> DataFrame:
+    """Next days of every user from the best tier of the models that
+    ``train_per_user_models`` has saved."""
+    t = Tables(spark, tables)
+    return tiered_forecast(spark, t.energy_usage, USER, models_folder(spark, tables, USER), days, t.app_users, as_of)
 
 
-def forecast_by_company(spark: SparkSession, tables: str) -> DataFrame:
-    """Next days of every user and supplier from the best tier available."""
-    return _tiered(spark, tables, SUPPLIER, "forecast_by_company")
+def forecast_by_company(spark: SparkSession, tables: str, days: int | None = P.FORECAST_DAYS) -> DataFrame:
+    """Next days of every user and supplier from the best tier of their saved models."""
+    usage = Tables(spark, tables).energy_usage
+    return tiered_forecast(spark, usage, SUPPLIER, models_folder(spark, tables, SUPPLIER), days)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing
 # to about 256 MB per task and skew-join splitting at run time), scan splits of
@@ -53,6 +53,21 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that later sessions see as well: Spark gives each
+    session a folder of its own inside the one that was named."""
+    return os.path.dirname(shared_folder(spark).rstrip("/"))
+
+
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` dealt by ``keys`` for work that costs much time on few bytes, such as
+    fitting a model per series: adaptive execution leaves a given number of
+    partitions as it is, but would gather such small ones in a single task."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return os.path.join(shared_folder(spark), f"{job}-{uuid.uuid4().hex[:12]}")
