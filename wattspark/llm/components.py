@@ -16,15 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b) can reach: node, component.
 
     Rounds of large and small stars hang every node onto the smallest one it knows
-    of, until nothing changes. Each round is two joins on a node and its minimum,
+    of, until only stars are left. Each round is two joins on a node and its minimum,
     so a node with very many neighbours is never gathered in one place."""
     edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "components")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return _with_roots(edges)
-        before = state
+    while not _all_stars(edges):
         # Large star: the greater neighbours of a node move to the least node that it knows.
         both = edges.unionByName(_pairs(edges, "b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -33,6 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = written(small.unionByName(_pairs(least, "a", "m")).where("a <> b").distinct(), "components")
+    return _with_roots(edges)
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one lesser neighbour, which has none itself, or is such a neighbour."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
 
 
 def _with_roots(edges: DataFrame) -> DataFrame:

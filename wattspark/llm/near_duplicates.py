@@ -145,8 +145,8 @@ def _links(classes: DataFrame) -> DataFrame:
 
     In every bucket of equal bands a leader is compared with all members. What
     links so far is united, and only parts of a bucket that still hang apart get
-    leaders of their own, twice as many in each round, which are compared with
-    the members of other parts. So a group of copies costs about a comparison for
+    leaders of their own, eight times as many in each round, which are compared
+    with the members of other parts. So a group of copies costs about a comparison for
     each copy and not one for every pair."""
     shared = Window.partitionBy("band")
     members = classes.select("row", F.explode("bands").alias("band"))
@@ -156,11 +156,12 @@ def _links(classes: DataFrame) -> DataFrame:
     sketches = classes.select("row", "sketch")
     while not waiting.isEmpty():
         if leaders == 1:
-            chosen = waiting.groupBy("band").agg(F.min("row").alias("leader")).withColumn("own", F.col("leader"))
+            chosen = waiting.groupBy("band").agg(F.min("row").alias("leader")).select("band", "leader", F.col("leader").alias("own"), F.lit(1).alias("k"))
         else:
             chosen = waiting.groupBy("band", F.col("part").alias("own")).agg(F.min("row").alias("leader"))
-            chosen = chosen.withColumn("k", F.row_number().over(shared.orderBy(F.xxhash64("leader", "band"), "leader"))).where(F.col("k") <= leaders).drop("k")
-        chosen = written(chosen, "duplicate-leaders")
+            chosen = chosen.withColumn("k", F.row_number().over(shared.orderBy(F.xxhash64("leader", "band"), "leader")))
+        ranked = written(chosen, "duplicate-leaders")
+        chosen = ranked.where(F.col("k") <= leaders).drop("k")
         new = (
             members.join(chosen, "band").where("part <> own")
             .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
@@ -169,12 +170,14 @@ def _links(classes: DataFrame) -> DataFrame:
         )
         new = written(new, "duplicate-links")
         links = new if links is None else links.unionByName(new)
+        if leaders > 1 and ranked.where(F.col("k") > leaders).isEmpty():
+            break  # every part has had its leader
         parts = connected_components(links.where(F.col("alike") >= SIMILARITY))
         named = lambda rows, row: rows.join(parts, F.col(row) == F.col("node"), "left").withColumn("part", F.coalesce("component", row)).drop("node", "component")
         done = named(chosen, "leader").select("band", "part").distinct()
         waiting = written(named(waiting.drop("part"), "row").join(done, ["band", "part"], "left_anti"), "duplicate-open")
         members = written(named(members.drop("part").join(waiting.select("band").distinct(), "band", "left_semi"), "row"), "duplicate-buckets")
-        leaders *= 2
+        leaders *= 8
     return classes.sparkSession.createDataFrame([], "a long, b long, alike double") if links is None else links.distinct()
 
 
@@ -195,8 +198,13 @@ def with_duplicate_groups(docs: DataFrame, weighted: bool = False) -> DataFrame:
     first = staged.where("_own.copy is not null").groupBy(F.col("_own.copy").alias("copy")).agg(F.min("_row").alias("row"))
     first = written(first, "duplicate-copies")
     classes = written(staged.select(F.col("_row").alias("row"), "_own.bands", "_own.sketch").join(first, "row", "left_semi"), "duplicate-classes")
-    links = _links(classes)
-    doubtful = written(links.where(F.abs(F.col("alike") - SIMILARITY) <= _DOUBT).select("a", "b"), "duplicate-doubts")
+    links = written(_links(classes), "duplicate-links")
+    sure = written(connected_components(links.where(F.col("alike") > SIMILARITY + _DOUBT)), "duplicate-parts")
+    doubtful = written(
+        links.where(F.col("alike") <= SIMILARITY + _DOUBT)
+        .join(sure.toDF("a", "part_a"), "a", "left").join(sure.toDF("b", "part_b"), "b", "left")
+        .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"), "duplicate-doubts",
+    )
     wanted = doubtful.select(F.col("a").alias("_row")).unionByName(doubtful.select(F.col("b").alias("_row"))).distinct()
     texts = written(staged.select("_row", "text").join(wanted, "_row", "left_semi"), "duplicate-texts")
     exact = F.arrow_udf(lambda a, b: _jaccard(weighted, a, b), "double")
@@ -204,7 +212,7 @@ def with_duplicate_groups(docs: DataFrame, weighted: bool = False) -> DataFrame:
         doubtful.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         .select("a", "b", exact("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY).select("a", "b")
     )
-    groups = connected_components(links.where(F.col("alike") > SIMILARITY + _DOUBT).select("a", "b").unionByName(confirmed))
+    groups = connected_components(sure.toDF("a", "b").unionByName(confirmed))
     named = first.join(groups, F.col("row") == F.col("node"), "left").select("copy", F.coalesce("component", "row").alias("_group"))
     keys = written(
         staged.select("_row", "doc_id", F.col("_own.copy").alias("copy")).join(named, "copy", "left")
