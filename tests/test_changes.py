@@ -9,6 +9,7 @@ from wattspark.operators import edits as E
 from wattspark.operators import goals as G
 from wattspark.operators import ingest as I
 from wattspark.operators import users as US
+from wattspark.sources.requests import read_usage_json
 
 T0 = "2024-03-20 10:00:00"
 
@@ -167,20 +168,27 @@ def test_provisioning_is_case_and_space_blind(spark):
 
 
 def test_json_submissions_read_as_text_then_validate(spark, tmp_path):
-    from wattspark.sources.requests import read_usage_json
-
     # Made-up request bodies for the test.
     lines = [
-        '{"seq": 1, "user_id": 7, "company": " Acme ", "kwh": 5, "date": "2024-03-01", "received_at": "2024-03-01 10:00:00"}',
-        '{"seq": 2, "user_id": 7, "company": "Acme", "kwh": "1,5", "date": "2024-03-01", "notes": "x"}',
-        '{"seq": 3, "user_id": 7, "company": "Acme", "kwh": 2.5, "date": "20240230"}',
-        '{"seq": 4, "user_id": 7, "kwh": 1, "date": "2024-03-01"}',
+        '{"seq": 1, "user_id": 7, "received_at": "2024-03-01 10:00:00", "body": {"company": " Acme ", "kwh": 5, "date": "2024-03-01"}}',
+        '{"seq": 2, "user_id": 7, "body": {"company": "Acme", "kwh": "1,5", "date": "2024-03-01", "notes": "x"}}',
+        '{"seq": 3, "user_id": 7, "body": {"company": "Acme", "kwh": 2.5, "date": "20240230"}}',
+        '{"seq": 4, "user_id": 7}',
+        '{"seq": 5, "user_id": 7, "body": {',
+        "[1]",
     ]
     (tmp_path / "in.json").write_text("\n".join(lines))
-    raw = read_usage_json(spark, str(tmp_path / "in.json"))
+    raw, unreadable = read_usage_json(spark, str(tmp_path / "in.json"))
     got = by_key(I.validate_submissions(raw), "seq")
     assert (got[1]["valid"], got[1]["company"], got[1]["kwh"]) == (True, "Acme", 5.0)
     assert [got[k]["reason"] for k in (2, 3, 4)] == ["bad_number", "bad_date", "missing_field"]
+    assert [r.value for r in unreadable.collect()] == lines[4:]
+
+
+@pytest.mark.parametrize("written,reason", [("5.0", "id_required"), ("5e0", "id_required"), ("1" + "0" * 20, "not_found"), ("0", "id_required")])
+def test_edits_take_whole_ids_only(spark, usage, written, reason):
+    p = patches(spark, [(1, 1, '{"id": %s, "kwh": 1}' % written)])
+    assert [r.reason for r in E.usage_edit_rejects(usage, p).collect()] == [reason]
 
 
 def test_dense_ids_follow_seq_across_ranges(spark, usage):

@@ -106,6 +106,7 @@ JOBS = {
                     "linear_trend_fit", "linear_forecast", "baseline_forecast", "future_features"],
     "advice": ["tips_routing", "resolve_tips", "daily_tips", "refresh_tips_cache", "tips_requests"],
     "exports": ["export_usage_csv", "usage_report"],
+    "quality": ["clean_usage", "suspect_readings"],
 }
 
 

@@ -146,7 +146,9 @@ class JsonField:
 
     @property
     def is_integer(self) -> Column:
-        return self.type.isin(*_INTEGER_TYPES) | self.type.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        """Written without a point: such a number is a decimal only beyond the range of a long."""
+        beyond = F.try_variant_get(self.raw, "$", "decimal(38,0)").try_cast("bigint").isNull()
+        return self.type.isin(*_INTEGER_TYPES) | (self.type.rlike(r"^DECIMAL\([0-9]+,0\)$") & beyond)
 
     @property
     def text(self) -> Column:

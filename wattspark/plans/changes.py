@@ -19,6 +19,7 @@ from wattspark.plans import defaults as P
 from wattspark.plans import sql as Q
 from wattspark.plans.sql import co2, d, exact_sum, r
 from wattspark.session import run_folder
+from wattspark.sources.requests import read_usage_json
 from wattspark.sources.snapshots import append_rows, write_snapshot
 from wattspark.sources.tables import Tables
 
@@ -83,9 +84,21 @@ def ingest_usage_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Validate submissions, quarantine the rejected ones, append the valid
     ones as new readings, then write the threshold alerts of the run day."""
     t = Tables(spark, tables)
-    out = run_folder(spark, "ingest_usage_batch")
+    return _ingest(t, t.usage_submissions, run_folder(spark, "ingest_usage_batch"))
+
+
+def ingest_usage_json(spark: SparkSession, path: str, tables: str) -> DataFrame:
+    """The same for submissions sent as JSON lines under ``path``. Lines that are no JSON
+    object are written to a quarantine of their own as they came."""
+    out = run_folder(spark, "ingest_usage_json")
+    submissions, unreadable = read_usage_json(spark, path)
+    unreadable.write.text(f"{out}/unreadable_lines")
+    return _ingest(Tables(spark, tables), submissions, out)
+
+
+def _ingest(t: Tables, submissions: DataFrame, out: str) -> DataFrame:
     usage = t.energy_usage
-    validated = I.validate_submissions(t.usage_submissions)
+    validated = I.validate_submissions(submissions)
     write_snapshot(I.quarantine(validated), out, "quarantine")
     new_rows = I.readings_from_submissions(validated, usage)
     # Appending adds files: the stored table's files plus the new ones form
