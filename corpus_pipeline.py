@@ -15,9 +15,9 @@ from wattspark.llm.toxicity import fit_toxicity, with_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
+    """Drop documents predicted toxic by a model of the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return with_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return with_toxicity(docs, model).where("predicted = 0").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
