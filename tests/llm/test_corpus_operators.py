@@ -146,6 +146,12 @@ def test_near_copies_form_groups(spark):
     assert [k for k in range(len(texts)) if rows[k].kept] == sorted(set(groups))
 
 
+def test_pairs_are_found_in_a_family_just_below_the_threshold(spark):
+    # Made-up texts that share 200 of 256 runs with each other (0.78), and 205 of 251 with their partner (0.82).
+    texts = [" ".join([prose(204, 1), *(f"pair{k // 2}x{i}" for i in range(5)), *(f"own{k}x{i}" for i in range(23))]) for k in range(600)]
+    assert {r.doc_id: r.group_id for r in with_duplicate_groups(documents(spark, texts)).collect()} == {k: k - k % 2 for k in range(600)}
+
+
 def test_vector_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(60, 16))

@@ -11,11 +11,9 @@ often they occur.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspark.llm.arrays import SLICE_BYTES, flat_text, mix, slices, word_hashes
@@ -114,71 +112,88 @@ def _sketch(texts: pa.Array, weighted: bool) -> pa.Array:
     )
 
 
-def _alike(left: str, right: str) -> Column:
-    """The estimated similarity of two sketches; chance makes one byte in 256 agree."""
-    def differing(x: Column) -> Column:
-        """The number of bytes of a long that aren't 0: any of their bits counts at the lowest one."""
-        any_bit = reduce(Column.bitwiseOR, [F.shiftright(x, k) for k in range(1, 8)], x)
-        return F.bit_count(any_bit.bitwiseAND(F.lit(0x0101010101010101)))
-
-    unlike = F.aggregate(F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b)), F.lit(0), lambda n, x: n + differing(x))
-    return ((1 - unlike / _SIZE) - 1 / 256) * 256 / 255
+def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The estimated similarity of pairs of sketches; chance makes one byte in 256 agree."""
+    left, right = (x.flatten().to_numpy(zero_copy_only=False).view(np.uint8).reshape(len(x), _SIZE) for x in (left, right))
+    return pa.array(((left == right).mean(1) - 1 / 256) * 256 / 255)
 
 
 def _jaccard(weighted: bool, left: pa.Array, right: pa.Array) -> pa.Array:
-    """The exact similarity of pairs of texts."""
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        elements, upto = shingles(*flat_text(texts))
-        elements = _weighted(elements, upto) if weighted else elements
-        return [np.unique(elements[a:b]) for a, b in zip(upto[:-1], upto[1:])]
-
-    out = []
-    for k in range(0, len(left), 100):
-        for a, b in zip(sets(left[k : k + 100]), sets(right[k : k + 100])):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(both / max(1, len(a) + len(b) - both))
+    """The exact similarity of pairs of texts; a text that occurs in many pairs is read once."""
+    def sets(texts: pa.Array) -> tuple[list[np.ndarray], list[int]]:
+        coded, found = texts.dictionary_encode(), []
+        for k in range(0, len(coded.dictionary), 100):
+            elements, upto = shingles(*flat_text(coded.dictionary[k : k + 100]))
+            elements = _weighted(elements, upto) if weighted else elements
+            found += [np.unique(elements[a:b]) for a, b in zip(upto[:-1], upto[1:])]
+        return found, coded.indices.to_pylist()
+
+    (lefts, of_left), (rights, of_right), out = sets(left), sets(right), []
+    for a, b in ((lefts[i], rights[j]) for i, j in zip(of_left, of_right)):
+        both = np.sort(np.concatenate([a, b]))
+        both = np.count_nonzero(both[1:] == both[:-1])
+        out.append(both / max(1, len(a) + len(b) - both))
     return pa.array(out, pa.float64())
 
 
-def _links(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b, alike) of ``classes`` (row, bands, sketch) whose estimate reaches the doubtful range.
+def _spread(pairs: DataFrame) -> DataFrame:
+    """Deal ``pairs`` (a, b) to all tasks: they are few bytes, but much work."""
+    return pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, weighted: bool) -> DataFrame:
+    """Those of ``pairs`` (a, b) of ``texts`` (row, text) whose exact similarity reaches the threshold."""
+    wanted = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
+    texts = written(texts.join(wanted, "row", "left_semi"), "duplicate-texts")
+    exact = F.arrow_udf(lambda a, b: _jaccard(weighted, a, b), "double")
+    compared = _spread(pairs).join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", exact("left", "right").alias("alike"))
+    return compared.where(F.col("alike") >= SIMILARITY).select("a", "b")
+
+
+def _parts(classes: DataFrame, texts: DataFrame, weighted: bool) -> DataFrame:
+    """The groups (node, component) of ``classes`` (row, bands, sketch) with ``texts`` (row, text).
 
-    In every bucket of equal bands a leader is compared with all members. What
-    links so far is united, and only parts of a bucket that still hang apart get
-    leaders of their own, eight times as many in each round, which are compared
-    with the members of other parts. So a group of copies costs about a comparison for
-    each copy and not one for every pair."""
-    shared = Window.partitionBy("band")
+    In every bucket of equal bands a leader is compared with all members. True
+    links unite parts, doubtful ones only after their texts were compared. While
+    members of a bucket lie in different parts, more of them lead, eight times as
+    many in each round, those of the largest part last. A leader has met everyone
+    and leaves the bucket. So each two members are compared or already united, and a
+    group of copies costs about a comparison for each copy and not one for every pair."""
     members = classes.select("row", F.explode("bands").alias("band"))
     several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written(members.join(several, "band").withColumn("part", F.col("row")), "duplicate-buckets")
-    waiting, leaders, links = members, 1, None
+    members = written(members.join(several, "band").select("band", "row", F.col("row").alias("part")), "duplicate-buckets")
     sketches = classes.select("row", "sketch")
-    while not waiting.isEmpty():
+    parts = classes.sparkSession.createDataFrame([], "node long, component long")
+    refuted, leaders = None, 1
+    while not members.isEmpty():
         if leaders == 1:
-            chosen = waiting.groupBy("band").agg(F.min("row").alias("leader")).select("band", "leader", F.col("leader").alias("own"), F.lit(1).alias("k"))
+            chosen = members.groupBy("band").agg(F.min("row").alias("leader")).withColumn("own", F.col("leader"))
         else:
-            chosen = waiting.groupBy("band", F.col("part").alias("own")).agg(F.min("row").alias("leader"))
-            chosen = chosen.withColumn("k", F.row_number().over(shared.orderBy(F.xxhash64("leader", "band"), "leader")))
-        ranked = written(chosen, "duplicate-leaders")
-        chosen = ranked.where(F.col("k") <= leaders).drop("k")
-        new = (
-            members.join(chosen, "band").where("part <> own")
-            .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
-            .join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-            .select("a", "b", _alike("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY - _DOUBT)
+            largest = members.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "part")).alias("most"))
+            turn = F.row_number().over(Window.partitionBy("band", "part").orderBy("row"))
+            place = F.row_number().over(Window.partitionBy("band").orderBy("turn", F.xxhash64("row"), "row"))
+            rest = members.join(largest.select("band", F.col("most.part").alias("part")), ["band", "part"], "left_anti")
+            chosen = rest.withColumn("turn", turn).withColumn("k", place).where(F.col("k") <= leaders).select("band", F.col("row").alias("leader"), F.col("part").alias("own"))
+        chosen = written(chosen, "duplicate-leaders")
+        pairs = members.join(chosen, "band").where("part <> own").select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+        if refuted is not None:
+            pairs = pairs.join(refuted, ["a", "b"], "left_anti")
+        near = written(
+            _spread(pairs).join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+            .select("a", "b", F.arrow_udf(_alike, "double")("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY - _DOUBT), "duplicate-pairs",
         )
-        new = written(new, "duplicate-links")
-        links = new if links is None else links.unionByName(new)
-        if leaders > 1 and ranked.where(F.col("k") > leaders).isEmpty():
-            break  # every part has had its leader
-        parts = connected_components(links.where(F.col("alike") >= SIMILARITY))
-        named = lambda rows, row: rows.join(parts, F.col(row) == F.col("node"), "left").withColumn("part", F.coalesce("component", row)).drop("node", "component")
-        done = named(chosen, "leader").select("band", "part").distinct()
-        waiting = written(named(waiting.drop("part"), "row").join(done, ["band", "part"], "left_anti"), "duplicate-open")
-        members = written(named(members.drop("part").join(waiting.select("band").distinct(), "band", "left_semi"), "row"), "duplicate-buckets")
+        doubtful = near.where(F.col("alike") <= SIMILARITY + _DOUBT).select("a", "b")
+        true = written(_confirmed(doubtful, texts, weighted), "duplicate-links")
+        false = doubtful.join(true, ["a", "b"], "left_anti")
+        refuted = false if refuted is None else refuted.unionByName(false)
+        sure = near.where(F.col("alike") > SIMILARITY + _DOUBT).select("a", "b")
+        parts = connected_components(parts.toDF("a", "b").unionByName(sure).unionByName(true))
+        left = members.drop("part").join(chosen.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
+        left = written(left.join(parts, F.col("row") == F.col("node"), "left").select("band", "row", F.coalesce("component", "row").alias("part")), "duplicate-open")
+        apart = left.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+        members = written(left.join(apart, "band", "left_semi"), "duplicate-buckets")
         leaders *= 8
-    return classes.sparkSession.createDataFrame([], "a long, b long, alike double") if links is None else links.distinct()
+    return parts
 
 
 def with_duplicate_groups(docs: DataFrame, weighted: bool = False) -> DataFrame:
@@ -198,21 +213,7 @@ def with_duplicate_groups(docs: DataFrame, weighted: bool = False) -> DataFrame:
     first = staged.where("_own.copy is not null").groupBy(F.col("_own.copy").alias("copy")).agg(F.min("_row").alias("row"))
     first = written(first, "duplicate-copies")
     classes = written(staged.select(F.col("_row").alias("row"), "_own.bands", "_own.sketch").join(first, "row", "left_semi"), "duplicate-classes")
-    links = written(_links(classes), "duplicate-links")
-    sure = written(connected_components(links.where(F.col("alike") > SIMILARITY + _DOUBT)), "duplicate-parts")
-    doubtful = written(
-        links.where(F.col("alike") <= SIMILARITY + _DOUBT)
-        .join(sure.toDF("a", "part_a"), "a", "left").join(sure.toDF("b", "part_b"), "b", "left")
-        .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"), "duplicate-doubts",
-    )
-    wanted = doubtful.select(F.col("a").alias("_row")).unionByName(doubtful.select(F.col("b").alias("_row"))).distinct()
-    texts = written(staged.select("_row", "text").join(wanted, "_row", "left_semi"), "duplicate-texts")
-    exact = F.arrow_udf(lambda a, b: _jaccard(weighted, a, b), "double")
-    confirmed = (
-        doubtful.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-        .select("a", "b", exact("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY).select("a", "b")
-    )
-    groups = connected_components(sure.toDF("a", "b").unionByName(confirmed))
+    groups = _parts(classes, staged.select(F.col("_row").alias("row"), "text"), weighted)
     named = first.join(groups, F.col("row") == F.col("node"), "left").select("copy", F.coalesce("component", "row").alias("_group"))
     keys = written(
         staged.select("_row", "doc_id", F.col("_own.copy").alias("copy")).join(named, "copy", "left")
