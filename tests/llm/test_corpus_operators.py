@@ -152,6 +152,13 @@ def test_pairs_are_found_in_a_family_just_below_the_threshold(spark):
     assert {r.doc_id: r.group_id for r in with_duplicate_groups(documents(spark, texts)).collect()} == {k: k - k % 2 for k in range(600)}
 
 
+def test_texts_decide_where_estimates_mislead(spark):
+    # Made-up pairs: 8 of 10 runs shared but estimated at 0.72, and 15 of 19 shared but estimated at 0.87.
+    shared, other = [f"a3440x{i}" for i in range(13)], [f"b1928x{i}" for i in range(21)]
+    texts = [" ".join(w) for w in (shared, [*shared[:12], "end"], other, [*other[:19], "the", "end"])]
+    assert {r.doc_id: r.group_id for r in with_duplicate_groups(documents(spark, texts)).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_vector_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(60, 16))

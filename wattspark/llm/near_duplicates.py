@@ -24,8 +24,8 @@ WORDS, SIMILARITY = 5, 0.8
 #: A pair of similarity 0.8 shares no band of 7 coordinates in 48 with a probability of 0.00001.
 BANDS, ROWS = 48, 7
 _SIZE = BANDS * ROWS
-#: Estimates this far from the threshold, three standard deviations, are settled by comparing the texts.
-_DOUBT = 0.07
+#: Estimates this far from the threshold, six standard deviations, are settled by comparing the texts.
+_DOUBT = 0.13
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
