@@ -18,7 +18,7 @@ from wattspark.llm.sharding import shuffle_to_shards
 from wattspark.llm.token_files import read_token_files, write_token_files
 from wattspark.llm.token_trees import apply_edits, with_token_tree
 from wattspark.llm.toxicity import fit_toxicity, held_out, with_toxicity
-from wattspark.llm.vector_duplicates import link_vectors
+from wattspark.llm.vector_duplicates import Graph, link_vectors
 from wattspark.session import run_folder
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -172,6 +172,14 @@ def test_vector_links_match_brute_force(spark):
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k in range(200, 205))
 
 
+def test_audit_searches_with_the_beam_it_returns(monkeypatch):
+    draw = np.random.default_rng(4)
+    x = np.concatenate([np.ones((60, 16)) + 0.01 * draw.normal(size=(60, 16)), draw.normal(size=(400, 16))])
+    graph, used, search = Graph.build((x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)), [], Graph.search
+    monkeypatch.setattr(Graph, "search", lambda self, q, beam: used.append(beam) or search(self, q, beam))
+    assert graph.audited_beam(0.95) == used[-1]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults mark the toxic half.
     insults = ["zounds", "knavery", "scoundrel"]

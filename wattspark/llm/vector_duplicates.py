@@ -156,10 +156,10 @@ class Graph:
         wanted = near >= np.minimum(tenth, threshold)[:, None]
         beam = BEAM
         while 4 * beam < len(self.x):
-            found, _ = self.search(q, max(beam, int(wanted.sum(1).max())) if wanted.sum(1).max() < 4 * BEAM else beam)
-            hit = np.zeros(near.shape, bool)
-            np.put_along_axis(hit, np.maximum(found, 0), True, 1)
-            if (hit & wanted).sum() >= RECALL * np.minimum(wanted.sum(1), beam).sum():
+            found, _ = self.search(q, beam)
+            hits = (np.take_along_axis(wanted, np.maximum(found, 0), 1) & (found >= 0)).sum(1)
+            most = np.minimum(wanted.sum(1), beam)
+            if min((hits / most).mean(), hits.sum() / most.sum()) >= RECALL:  # neither large groups nor small ones hide misses of the others
                 break
             beam *= 2
         return beam
