@@ -86,13 +86,13 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes with A-Z as a-z, starts and ends of the words of all texts in order, and the
     len+1 offsets of the texts' words.
 
-    A word is a run of ASCII letters and digits and of any other character
-    beyond ASCII."""
-    inside = _WORD[data]
+    A word is a run of bytes that ``letters`` marks, by default ASCII letters and
+    digits and any character beyond ASCII."""
+    inside = letters[data]
     start, end = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]

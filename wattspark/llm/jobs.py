@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattspark.llm.collocations import collocations
 from wattspark.llm.decontamination import find_benchmark
 from wattspark.llm.near_duplicates import with_duplicate_groups
 from wattspark.llm.packing import pack
@@ -82,3 +83,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of at least 0.95."""
     return link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language in the documents."""
+    return collocations(_table(spark, tables_dir, "documents").select("lang", "text"))
