@@ -3,12 +3,14 @@
 Texts are cut by prefix-free parsing: wherever a hash of four words hits a fixed
 value, one chunk ends and the next begins, the four words belonging to both. Equal
 passages so give equal chunks wherever they stand, and each different chunk is kept
-once with its frequency. Phrases are counted inside these, a word longer in each
-pass, and one that begins in the shared words counts for the later chunk only.
-
-A phrase is as frequent as its least frequent part at most. So a pass counts only
-phrases whose two shorter parts passed before, as far as a bitmap of fixed size
-tells; what it lets through by chance is counted exactly and then dropped.
+once with its frequency. Phrases are counted inside these, and one that begins in
+the shared words counts for the later chunk only.
+
+A phrase is as frequent as its least frequent part at most. So passes over the
+chunks first add up hashes of phrases, a word longer each time, of those alone whose
+two shorter parts may be frequent. A bitmap of fixed size holds which hashes are. The
+last pass counts the phrases themselves that the bitmaps let through, so the
+result is exact whatever hashes coincide.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from wattspark.llm.staging import written
 
 #: Words that two chunks share, one less than those of the longest phrase, and the mean number of words from one chunk to the next.
 OVERLAP, STRIDE = 4, 48
-#: Bits of the map of frequent phrases that each task holds, 8 MB.
+#: Bits of the map of frequent hashes of each phrase length, 8 MB, which every task holds.
 _BITS = 1 << 26
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,55 +83,91 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _keys(langs: pa.Array, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Places in the bitmap for the parts of ``data`` that lie in texts ``rows`` of these languages."""
-    coded = langs.dictionary_encode()
-    names, bounds = flat_text(coded.dictionary)
-    own = span_hashes(names, bounds[:-1], bounds[1:]) if len(names) else np.zeros(len(bounds) - 1, np.uint64)
-    return mix(span_hashes(data, starts, ends) + _SPREAD * own[coded.indices.to_numpy()][rows]) % np.uint64(_BITS)
+class _Chunks:
+    """Chunks (lang, chunk, last, n) of a batch, in which phrases of any size are found by their first words."""
 
+    def __init__(self, batch: pa.RecordBatch, a: int, b: int, data: np.ndarray, bounds: np.ndarray):
+        self.langs, last, self.weight = batch["lang"].slice(a, b - a), batch["last"].to_numpy(zero_copy_only=False)[a:b], batch["n"].to_numpy()[a:b]
+        self.lower, self.starts, self.ends, upto, self.piece = _words(data, bounds)
+        self.row = np.repeat(np.arange(b - a), np.diff(upto))
+        self.own = upto[1:] - np.where(last, 0, OVERLAP)  # words that later chunks don't repeat
+        coded = self.langs.dictionary_encode()
+        names, edges = flat_text(coded.dictionary)
+        self.salt = _SPREAD * span_hashes(names, edges[:-1], edges[1:])[coded.indices.to_numpy()]
 
-def _place(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-    data, bounds = flat_text(phrases)
-    return pa.array(_keys(langs, data, bounds[:-1], bounds[1:], np.arange(len(phrases))).astype(np.int64))
+    def first_words(self, size: int) -> np.ndarray:
+        """Where phrases of ``size`` words begin."""
+        first = np.arange(len(self.starts) - size + 1)
+        return first[(first < self.own[self.row[first]]) & (self.row[first] == self.row[first + size - 1]) & (self.piece[first] == self.piece[first + size - 1])]
 
+    def keys(self, first: np.ndarray, size: int) -> np.ndarray:
+        """Places in a bitmap."""
+        return mix(span_hashes(self.lower, self.starts[first], self.ends[first + size - 1]) + self.salt[self.row[first]]) & np.uint64(_BITS - 1)
+
+
+def _each(batch: pa.RecordBatch) -> Iterator[_Chunks]:
+    data, bounds = flat_text(batch["chunk"])
+    for a, b in slices(bounds):
+        yield _Chunks(batch, a, b, data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """One bit for each of ``phrases`` (lang, phrase), in bytes."""
-    place = phrases.select(F.arrow_udf(_place, "long")("lang", "phrase").alias("at"))
-    words = place.groupBy(F.shiftright("at", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 32 as int))")).alias("bits")).toPandas()  # _BITS / 32 rows at most
-    found = np.zeros(_BITS // 32, np.uint32)
-    found[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return found
 
+def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bits[keys >> np.uint64(5)] >> (keys & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
 
-def _phrases(size: int, known: Broadcast | None) -> Callable:
-    """How often phrases of ``size`` words occur in chunks (lang, chunk, last, n), if ``known`` has both shorter parts."""
+
+def _summed(tables: list[pa.Table], by: list[str]) -> list[pa.RecordBatch]:
+    if not tables:
+        return []
+    found = pa.concat_tables(tables).combine_chunks().group_by(by, use_threads=False).aggregate([("n", "sum")])
+    return pa.table([*(found[k] for k in by), found["n_sum"]], [*by, "n"]).to_batches()
+
+
+def _hashes(size: int, shorter: Broadcast | None) -> Callable:
+    """How often each hash of phrases of ``size`` words occurs, if ``shorter`` has both parts that are a word shorter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, (data, bounds) = [], flat_text(batch["chunk"])
-            keep, weight = batch["last"].to_numpy(zero_copy_only=False), batch["n"].to_numpy()
-            for a, b in slices(bounds):
-                lower, starts, ends, upto, piece = _words(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
-                row = np.repeat(np.arange(b - a), np.diff(upto))
-                first = np.arange(len(starts))
-                first = first[first < upto[row + 1] - np.where(keep[a:b], size - 1, max(OVERLAP, size - 1))[row]]
-                first = first[piece[first] == piece[first + size - 1]]
+            found = []
+            for chunks in _each(batch):
+                first = chunks.first_words(size)
                 if size > 1:
-                    bits = known.value
-                    for k in (0, 1):
-                        at = _keys(batch["lang"].slice(a, b - a), lower, starts[first + k], ends[first + k + size - 2], row[first])
-                        first = first[(bits[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1]
-                if len(first):
-                    found.append(pa.table({"lang": batch["lang"].take(pa.array(row[first] + a)), "phrase": _strings(lower, starts[first], ends[first + size - 1]), "n": weight[row[first] + a]}))
-            if found:
-                counted = pa.concat_tables(found).combine_chunks().group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-                yield from pa.table([counted["lang"], counted["phrase"].cast(pa.string()), counted["n_sum"]], ["lang", "phrase", "n"]).to_batches()
+                    parts = np.zeros(len(chunks.starts), bool)
+                    parts[first] = parts[first + 1] = True
+                    whole = np.flatnonzero(parts)
+                    parts[whole] = _has(shorter.value, chunks.keys(whole, size - 1))
+                    first = first[parts[first] & parts[first + 1]]
+                found.append(pa.table({"key": chunks.keys(first, size).astype(np.int64), "n": chunks.weight[chunks.row[first]]}))
+            yield from _summed(found, ["key"])
 
     return count
 
 
+def _phrases(frequent: list[Broadcast]) -> Callable:
+    """How often each phrase occurs whose hash is frequent among those of its size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for chunks in _each(batch):
+                for size, bits in enumerate(frequent, 1):
+                    first = chunks.first_words(size)
+                    first = first[_has(bits.value, chunks.keys(first, size))]
+                    row = chunks.row[first]
+                    phrases = _strings(chunks.lower, chunks.starts[first], chunks.ends[first + size - 1]).cast(pa.string())
+                    found.append(pa.table({"lang": chunks.langs.take(pa.array(row)), "phrase": phrases, "size": np.full(len(first), size, np.int32), "n": chunks.weight[row]}))
+            yield from _summed(found, ["lang", "phrase", "size"])
+
+    return count
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """One bit for each of ``keys`` (key)."""
+    words = keys.groupBy(F.shiftright("key", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key % 32 as int))")).alias("bits")).toPandas()  # _BITS / 32 rows at most
+    found = np.zeros(_BITS // 32, np.uint32)
+    found[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return found
+
+
 def frequent_phrases(texts: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times or more in a language of
     ``texts`` (lang, text), as lang, phrase, size, f; and each language's number of words, as lang, n."""
@@ -139,17 +177,13 @@ def frequent_phrases(texts: DataFrame, longest: int = 5, least: int = 100) -> tu
     cut = rows.mapInArrow(_chunks, "lang string, chunk string, last boolean, words long")
     chunks = written(cut.groupBy("lang", "chunk", "last", "words").agg(F.count("*").alias("n")), "phrase-chunks")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("n") * F.col("words")).alias("n"))
-    found, known = [], None
+    chunks, frequent = chunks.drop("words"), []
     for size in range(1, longest + 1):
-        counted = chunks.select("lang", "chunk", "last", "n").mapInArrow(_phrases(size, known), "lang string, phrase string, n long")
-        own = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-        found.append(written(own.select("lang", "phrase", F.lit(size).alias("size"), "f"), "frequent-phrases"))
-        if size < longest:
-            known = texts.sparkSession.sparkContext.broadcast(_bitmap(found[-1]))
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every, totals
+        counted = chunks.mapInArrow(_hashes(size, frequent[-1] if frequent else None), "key long, n long")
+        kept = counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        frequent.append(texts.sparkSession.sparkContext.broadcast(_bitmap(kept)))
+    counted = chunks.mapInArrow(_phrases(frequent), "lang string, phrase string, size int, n long")
+    return written(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "frequent-phrases"), totals
 
 
 def _joined(words, start, count) -> F.Column:

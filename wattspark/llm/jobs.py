@@ -10,8 +10,9 @@ from wattspark.llm.decontamination import find_benchmark
 from wattspark.llm.near_duplicates import with_duplicate_groups
 from wattspark.llm.packing import pack
 from wattspark.llm.personal_data import KINDS, find_personal_data
-from wattspark.llm.quality import fit_quality, with_quality
+from wattspark.llm.quality import fit_quality, with_quality, with_statistics
 from wattspark.llm.sharding import shuffle_to_shards
+from wattspark.llm.staging import written
 from wattspark.llm.token_files import read_token_files, write_token_files
 from wattspark.llm.toxicity import fit_toxicity, held_out, with_toxicity
 from wattspark.llm.vector_duplicates import link_vectors
@@ -93,6 +94,7 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, learnt from four fifths of the labelled documents."""
-    docs, labels = _table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "labels")
+    docs = written(with_statistics(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text"), "document-statistics")
+    labels = _table(spark, tables_dir, "labels")
     tested = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     return with_quality(docs, fit_quality(docs, labels.where(~tested))).select("doc_id", tested.alias("held_out"), "score", "predicted")

@@ -117,9 +117,9 @@ class QualityModel:
     def raw(self, x: np.ndarray) -> np.ndarray:
         return self.features(x) @ self.weights
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """How likely each text is good, from 0 to 1."""
-        return pa.array(np.clip(np.interp(self.raw(_statistics_of(texts)), *self.curve), 0.0, 1.0))
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """How likely texts with these statistics are good, from 0 to 1."""
+        return np.clip(np.interp(self.raw(x), *self.curve), 0.0, 1.0)
 
 
 def _normal_equations(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +144,20 @@ def _normal_equations(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray,
     return total[:, :-1], total[:, -1]
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Add the statistics of the whole text to ``docs`` (text); a null text has those of an empty one."""
+    return docs.withColumn("statistics", F.arrow_udf(lambda texts: _lists(_statistics_of(texts)), "array<double>")("text"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, features: int = 300, width: float = 5.0, ridge: float = 1e-3, seed: int = 0) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality 0/1) of ``docs`` (doc_id, text), all of them and their whole texts.
+    """Learn from all ``labels`` (doc_id, quality 0/1) of ``docs`` (doc_id, statistics).
 
     ``width`` is the kernel's standard deviation, in those of the statistics. A quarter of the
     labelled documents, by a hash of their id, is kept for the calibration. Null labels
     and ids are ignored, and a document labelled twice counts with the mean. Without
     labelled documents every score is 0.5."""
     own = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("y"))
-    x = F.arrow_udf(lambda texts: _lists(_statistics_of(texts)), "array<double>")("text")
-    rows = written(docs.select("doc_id", "text").join(own, "doc_id").select((F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("calibrate"), "y", x.alias("x")), "quality-statistics")
+    rows = written(docs.join(own, "doc_id").select((F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("calibrate"), "y", F.col("statistics").alias("x")), "quality-examples")
     scale = rows.agg(*[f(F.col("x")[k]) for f in (F.avg, F.stddev_pop) for k in range(N_STATISTICS)]).first()
     mean, spread = (np.array([v or 0.0 for v in part]) for part in (scale[:N_STATISTICS], scale[N_STATISTICS:]))
     draw = np.random.default_rng(seed)
@@ -171,8 +175,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, features: int = 300, width:
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """Add score (0 to 1) and predicted (1 from ``threshold`` on) from the whole text of ``docs``.
+    """Add score (0 to 1) and predicted (1 from ``threshold`` on) to ``docs`` (statistics).
 
-    A null text scores as an empty one. Columns of these names are replaced; repeated
-    rows score alike, and no rows give no rows."""
-    return docs.drop("score", "predicted").withColumn("score", F.arrow_udf(model.score, "double")("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    Columns of these names are replaced; repeated rows score alike, and no rows give
+    no rows."""
+    score = F.arrow_udf(lambda x: pa.array(model.score(_matrix(x))), "double")("statistics")
+    return docs.drop("score", "predicted").withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
