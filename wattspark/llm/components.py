@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,18 @@ def _all_stars(edges: DataFrame) -> bool:
 def _with_roots(edges: DataFrame) -> DataFrame:
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def united(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A star around the least node for each component of the pairs, in place of all pairs."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, least = ends[: len(a)], ends[len(a) :], np.arange(len(nodes))
+    while True:
+        low = np.minimum(least[a], least[b])
+        new = least.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == least).all():
+            return nodes[least != np.arange(len(nodes))], nodes[least[least != np.arange(len(nodes))]]
+        least = new

@@ -11,13 +11,15 @@ often they occur.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattspark.llm.arrays import SLICE_BYTES, flat_text, mix, slices, word_hashes
-from wattspark.llm.components import connected_components
+from wattspark.llm.arrays import SLICE_BYTES, flat_text, mix, ranges, slices, word_hashes
+from wattspark.llm.components import connected_components, united
 from wattspark.llm.staging import written
 
 WORDS, SIMILARITY = 5, 0.8
@@ -26,6 +28,8 @@ BANDS, ROWS = 48, 7
 _SIZE = BANDS * ROWS
 #: Estimates this far from the threshold, six standard deviations, are settled by comparing the texts.
 _DOUBT = 0.13
+#: Texts and their bytes in a block; a task compares those of two.
+BLOCK_MEMBERS, BLOCK_BYTES = 2048, 8 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -118,82 +122,120 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(((left == right).mean(1) - 1 / 256) * 256 / 255)
 
 
-def _jaccard(weighted: bool, left: pa.Array, right: pa.Array) -> pa.Array:
-    """The exact similarity of pairs of texts; a text that occurs in many pairs is read once."""
-    def sets(texts: pa.Array) -> tuple[list[np.ndarray], list[int]]:
-        coded, found = texts.dictionary_encode(), []
-        for k in range(0, len(coded.dictionary), 100):
-            elements, upto = shingles(*flat_text(coded.dictionary[k : k + 100]))
-            elements = _weighted(elements, upto) if weighted else elements
-            found += [np.unique(elements[a:b]) for a, b in zip(upto[:-1], upto[1:])]
-        return found, coded.indices.to_pylist()
+def _pairs(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places within stretches of these sizes, some 50,000 at a time."""
+    last = np.repeat(np.cumsum(sizes), sizes)
+    first = np.arange(len(last))
+    counts = last - first - 1
+    for k in np.split(first, np.flatnonzero(np.diff(np.cumsum(counts) // 50_000)) + 1):
+        yield np.repeat(k, counts[k]), ranges(k + 1, counts[k])
+
+
+def _possible(group: pa.Table) -> pa.Table:
+    """Members (key, part, row, sketch) of one key and different parts that may reach the threshold, as stars."""
+    group = group.sort_by("key").combine_chunks()
+    part, row = group["part"].to_numpy(), group["row"].to_numpy()
+    sketch = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(row), _SIZE)
+    found = []
+    for a, b in _pairs(np.unique(group["key"].to_numpy(), return_counts=True)[1]):
+        apart = part[a] != part[b]
+        a, b = a[apart], b[apart]
+        near = (sketch[a] == sketch[b]).sum(1) >= (SIMILARITY - _DOUBT) * _SIZE
+        found.append(united(row[a[near]], row[b[near]]))
+    a, b = united(*(np.concatenate([f[k] for f in found]) for k in (0, 1)))
+    return pa.table({"a": a, "b": b})
 
-    (lefts, of_left), (rights, of_right), out = sets(left), sets(right), []
-    for a, b in ((lefts[i], rights[j]) for i, j in zip(of_left, of_right)):
-        both = np.sort(np.concatenate([a, b]))
-        both = np.count_nonzero(both[1:] == both[:-1])
-        out.append(both / max(1, len(a) + len(b) - both))
-    return pa.array(out, pa.float64())
 
+def overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many elements each two sets share. The sets follow one another in ``elements``."""
+    _, codes, counts = np.unique(elements, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    shared = counts > 1
+    place = np.cumsum(shared) - 1
+    row, place = row[shared[codes]], place[codes[shared[codes]]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    total, width = np.zeros((len(sizes), len(sizes)), np.float32), 2048
+    for first in range(0, int(place[-1]) + 1 if len(place) else 0, width):
+        a, b = np.searchsorted(place, [first, first + width])
+        has = np.zeros((len(sizes), width), np.float32)
+        has[row[a:b], place[a:b] - first] = 1
+        total += has @ has.T
+    return total
 
-def _spread(pairs: DataFrame) -> DataFrame:
-    """Deal ``pairs`` (a, b) to all tasks: they are few bytes, but much work."""
-    return pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+
+def _true(weighted: bool, group: pa.Table) -> pa.Table:
+    """Members (key, row, text) of one key whose exact similarity reaches the threshold, as stars."""
+    group = group.sort_by("key").combine_chunks()
+    row, (data, bounds) = group["row"].to_numpy(), flat_text(group["text"])
+    sets = []
+    for a, b in slices(bounds):
+        elements, upto = shingles(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
+        elements = _weighted(elements, upto) if weighted else elements
+        sets += [np.unique(elements[x:y]) for x, y in zip(upto[:-1], upto[1:])]
+    sizes, found, start = np.array([len(s) for s in sets]), [], 0
+    for n in np.unique(group["key"].to_numpy(), return_counts=True)[1].tolist():
+        own = sizes[start : start + n]
+        both = overlaps(np.concatenate(sets[start : start + n]), own)
+        a, b = np.nonzero(np.triu(both >= SIMILARITY * (own[:, None] + own - both.astype(np.float64)), 1))
+        found.append(united(row[start + a], row[start + b]))
+        start += n
+    return pa.table({k: np.concatenate([f[i] for f in found]) for i, k in enumerate("ab")})
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, weighted: bool) -> DataFrame:
-    """Those of ``pairs`` (a, b) of ``texts`` (row, text) whose exact similarity reaches the threshold."""
-    wanted = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
-    texts = written(texts.join(wanted, "row", "left_semi"), "duplicate-texts")
-    exact = F.arrow_udf(lambda a, b: _jaccard(weighted, a, b), "double")
-    compared = _spread(pairs).join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", exact("left", "right").alias("alike"))
-    return compared.where(F.col("alike") >= SIMILARITY).select("a", "b")
+def _grouped(members: DataFrame) -> DataFrame:
+    """Add a group to ``members`` (key, part, row, share), so that each two of one key and different
+    parts meet in a group, which is about two blocks large. ``share`` is a member's share of a block.
+
+    Small keys lie in a group together. The members of a large one are dealt to blocks, of
+    which each two form a group, but for blocks of one and the same part."""
+    parts = members.groupBy("key", "part").agg(F.sum("share").alias("own"))
+    keys = parts.groupBy("key").agg(F.sum("own").alias("whole"), F.sum(F.when(F.col("own") <= 1, F.col("own"))).alias("rest"))
+    placed = parts.join(keys, "key").select("key", "part", "own", "whole", F.when(F.col("own") > 1, F.col("part")).otherwise(-1).alias("of"), F.ceil(F.when(F.col("own") > 1, F.col("own")).otherwise(F.col("rest"))).alias("blocks"))
+    placed = written(placed, "duplicate-parts")
+    pools = max(48, int(placed.agg(F.sum(F.when(F.col("whole") <= 1, F.col("own")))).first()[0] or 0))
+    dealt = members.join(placed, ["key", "part"]).withColumn("block", F.pmod(F.xxhash64(F.when(F.col("of") < 0, F.col("part")).otherwise(F.col("row"))), F.col("blocks")))
+    small = dealt.where("whole <= 1").withColumn("group", F.pmod(F.xxhash64("key"), F.lit(pools)))
+
+    large = placed.where("whole > 1").select("key", "of", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).distinct()
+    several = large.groupBy("key").agg((F.count("*") > 1).alias("several"))
+    one, other = (large.select("key", F.struct("of", "block").alias(k)) for k in ("one", "other"))
+    meet = one.join(other, "key").join(several, "key").where("(one < other or not several) and (one.of < 0 or one.of <> other.of)")
+    meet = meet.withColumn("group", -1 - F.abs(F.xxhash64("key", "one", "other") / 2).cast("long"))
+    meet = meet.select("key", "group", F.explode(F.array_distinct(F.array("one", "other"))).alias("side")).select("key", "group", "side.of", "side.block")
+    return small.select(*members.columns, "group").unionByName(dealt.where("whole > 1").join(meet, ["key", "of", "block"]).select(*members.columns, "group"))
 
 
 def _parts(classes: DataFrame, texts: DataFrame, weighted: bool) -> DataFrame:
     """The groups (node, component) of ``classes`` (row, bands, sketch) with ``texts`` (row, text).
 
-    In every bucket of equal bands a leader is compared with all members. True
-    links unite parts, doubtful ones only after their texts were compared. While
-    members of a bucket lie in different parts, more of them lead, eight times as
-    many in each round, those of the largest part last. A leader has met everyone
-    and leaves the bucket. So each two members are compared or already united, and a
-    group of copies costs about a comparison for each copy and not one for every pair."""
-    members = classes.select("row", F.explode("bands").alias("band"))
-    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written(members.join(several, "band").select("band", "row", F.col("row").alias("part")), "duplicate-buckets")
+    In each bucket of equal bands all members are compared with the first one, by their
+    sketches. Where that doesn't unite them beyond doubt, each two are compared, in tasks
+    that give only which of them hang together; what may do so is then compared by the
+    texts in the same way. No step makes a row for each pair."""
+    members = classes.select("row", F.explode("bands").alias("key"))
+    first = members.groupBy("key").agg(F.count("*").alias("n"), F.min("row").alias("first")).where("n > 1").select("key", "first")
+    members = written(members.join(first, "key"), "duplicate-buckets")
     sketches = classes.select("row", "sketch")
-    parts = classes.sparkSession.createDataFrame([], "node long, component long")
-    refuted, leaders = None, 1
-    while not members.isEmpty():
-        if leaders == 1:
-            chosen = members.groupBy("band").agg(F.min("row").alias("leader")).withColumn("own", F.col("leader"))
-        else:
-            largest = members.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "part")).alias("most"))
-            turn = F.row_number().over(Window.partitionBy("band", "part").orderBy("row"))
-            place = F.row_number().over(Window.partitionBy("band").orderBy("turn", F.xxhash64("row"), "row"))
-            rest = members.join(largest.select("band", F.col("most.part").alias("part")), ["band", "part"], "left_anti")
-            chosen = rest.withColumn("turn", turn).withColumn("k", place).where(F.col("k") <= leaders).select("band", F.col("row").alias("leader"), F.col("part").alias("own"))
-        chosen = written(chosen, "duplicate-leaders")
-        pairs = members.join(chosen, "band").where("part <> own").select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
-        if refuted is not None:
-            pairs = pairs.join(refuted, ["a", "b"], "left_anti")
-        near = written(
-            _spread(pairs).join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-            .select("a", "b", F.arrow_udf(_alike, "double")("left", "right").alias("alike")).where(F.col("alike") >= SIMILARITY - _DOUBT), "duplicate-pairs",
-        )
-        doubtful = near.where(F.col("alike") <= SIMILARITY + _DOUBT).select("a", "b")
-        true = written(_confirmed(doubtful, texts, weighted), "duplicate-links")
-        false = doubtful.join(true, ["a", "b"], "left_anti")
-        refuted = false if refuted is None else refuted.unionByName(false)
-        sure = near.where(F.col("alike") > SIMILARITY + _DOUBT).select("a", "b")
-        parts = connected_components(parts.toDF("a", "b").unionByName(sure).unionByName(true))
-        left = members.drop("part").join(chosen.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
-        left = written(left.join(parts, F.col("row") == F.col("node"), "left").select("band", "row", F.coalesce("component", "row").alias("part")), "duplicate-open")
-        apart = left.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-        members = written(left.join(apart, "band", "left_semi"), "duplicate-buckets")
-        leaders *= 8
-    return parts
+    pairs = members.where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
+    compared = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+    sure = written(compared.where(F.arrow_udf(_alike, "double")("left", "right") > SIMILARITY + _DOUBT).select("a", "b"), "duplicate-pairs")
+
+    parts = connected_components(sure)
+    members = written(members.join(parts, F.col("row") == F.col("node"), "left").select("key", "row", F.coalesce("component", "row").alias("part")), "duplicate-buckets")
+    apart = members.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    members = members.join(apart, "key", "left_semi").withColumn("share", F.lit(1 / BLOCK_MEMBERS))
+    grouped = _grouped(members).join(sketches, "row").select("group", "key", "part", "row", "sketch")
+    possible = written(grouped.groupBy("group").applyInArrow(_possible, "a long, b long"), "duplicate-pairs")
+
+    clusters = connected_components(possible).select(F.col("node").alias("row"), F.col("component").alias("key"))
+    long = texts.join(clusters.select("row"), "row", "left_semi")
+    long = written(long, "duplicate-texts")
+    share = F.lit(1 / BLOCK_MEMBERS) + F.octet_length("text") / BLOCK_BYTES
+    members = clusters.join(long.select("row", share.alias("share")), "row").join(parts, F.col("row") == F.col("node"), "left").select("key", "row", F.coalesce("component", "row").alias("part"), "share")
+    grouped = _grouped(written(members, "duplicate-clusters")).join(long, "row").select("group", "key", "row", "text")
+    true = grouped.groupBy("group").applyInArrow(lambda group: _true(weighted, group), "a long, b long")
+    return connected_components(sure.unionByName(written(true, "duplicate-links")))
 
 
 def with_duplicate_groups(docs: DataFrame, weighted: bool = False) -> DataFrame:

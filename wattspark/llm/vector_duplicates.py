@@ -3,8 +3,8 @@
 The vectors are dealt to shards, each with a hierarchical graph of its own, kept
 as a file in the shared folder. Every vector is searched for in every shard. An
 audit against brute force widens a shard's beam until its recall is high enough,
-and a search whose whole beam lies within the threshold is repeated with a wider
-one. Cosines are then computed in double precision, and linked vectors united.
+and a query whose whole beam lies within the threshold is compared with the whole
+shard. Cosines are then computed in double precision, and linked vectors united.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattspark.llm.components import connected_components
+from wattspark.llm.components import connected_components, united
 from wattspark.llm.staging import written
-from wattspark.session import run_folder
+from wattspark.session import run_folder, spread
 
 #: Most vectors of a shard, which a task holds in memory, and fewest shards, for parallel building.
 SHARD_VECTORS, LEAST_SHARDS = 100_000, 6
-#: Neighbours kept per vector, and the first width of the beam.
-NEIGHBOURS, BEAM = 16, 32
-#: Vectors per shard whose true neighbours the audit finds, and the recall that it asks for.
-AUDITED, RECALL = 200, 0.98
+#: Neighbours kept per vector, the width of the beam that looks for them, and the first one that the audit tries.
+NEIGHBOURS, BEAM, FIRST_BEAM = 16, 32, 8
+#: Vectors per shard that the audit asks for, and the recall that it wants.
+AUDITED, RECALL = 500, 0.99
+#: Numbers in the vectors that are searched for together, 32 MB, so that shards are loaded seldom.
+QUERY_VALUES = 1 << 22
 _BATCH = 2000
 _HAIR = 1e-5  # single precision in the search, double in the check
 
@@ -115,6 +117,8 @@ class Graph:
         while len(rows):
             known = (new[:, :, None] == found[rows][:, None, :]).any(2) | (new < 0)
             near = np.where(known, -np.inf, np.einsum("bcd,bd->bc", self.x[new], q[rows]))
+            known |= near <= alike[rows].min(1, keepdims=True)  # equally near ones would take each other's place for ever
+            near[known] = -np.inf
             ids = np.concatenate([found[rows], new], 1)
             both = np.concatenate([alike[rows], near], 1)
             fresh = np.concatenate([open_[rows], ~known], 1)
@@ -129,36 +133,37 @@ class Graph:
         found[~np.isfinite(alike)] = -1
         return found, alike
 
-    def within(self, q: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and vector with a cosine from ``threshold`` on; beams widen until they reach beyond it."""
-        pairs, rows = [], np.arange(len(q))
-        while len(rows):
-            wide = []
-            for k in range(0, len(rows), step := max(16, _BATCH * BEAM // beam)):
-                part = rows[k : k + step]
-                if 4 * beam >= len(self.x):
-                    a, b = np.nonzero(q[part] @ self.x.T >= threshold)
-                    pairs.append((part[a], b))
-                    continue
-                found, alike = self.search(q[part], beam)
-                full = (found >= 0).all(1) & (alike.min(1) >= threshold)
-                wide.append(part[full])
-                a, b = np.nonzero((alike >= threshold) & (found >= 0) & ~full[:, None])
-                pairs.append((part[a], found[a, b]))
-            rows, beam = np.concatenate([*wide, rows[:0]]), 2 * beam
-        return tuple(np.concatenate([p[k] for p in pairs]) if pairs else np.zeros(0, np.int64) for k in (0, 1))
+    def within(self, q: np.ndarray, threshold: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of query and vector with a cosine from ``threshold`` on, some at a time. Where all that a beam
+        holds lies within it, there may be more, and the query is compared with every vector."""
+        wide = [np.arange(len(q) if 4 * beam >= len(self.x) else 0)]
+        for k in range(0, len(q) if 4 * beam < len(self.x) else 0, _BATCH):
+            found, alike = self.search(q[k : k + _BATCH], beam)
+            full = (found >= 0).all(1) & (alike.min(1) >= threshold)
+            wide.append(k + np.flatnonzero(full))
+            a, b = np.nonzero((alike >= threshold) & (found >= 0) & ~full[:, None])
+            yield k + a, found[a, b]
+        wide = np.concatenate(wide)
+        for k in range(0, len(wide), step := max(1, (1 << 22) // max(1, len(self.x)))):
+            part = wide[k : k + step]
+            a, b = np.nonzero(q[part] @ self.x.T >= threshold)
+            for n in range(0, len(a), 1 << 18):
+                yield part[a[n : n + (1 << 18)]], b[n : n + (1 << 18)]
 
     def audited_beam(self, threshold: float) -> int:
-        """The narrowest beam with which a sample finds its true neighbours, within the threshold and nearest ten."""
-        q = self.x[np.random.default_rng(1).permutation(len(self.x))[:AUDITED]]
-        near = q @ self.x.T
-        tenth = -np.partition(-near, min(9, near.shape[1] - 1), 1)[:, min(9, near.shape[1] - 1)]
-        wanted = near >= np.minimum(tenth, threshold)[:, None]
-        beam = BEAM
-        while 4 * beam < len(self.x):
+        """The narrowest beam with which copies of a sample, altered about half as far as the threshold
+        allows, find the vectors that they are linked with."""
+        draw = np.random.default_rng(1)
+        q = self.x[draw.permutation(len(self.x))[:AUDITED]]
+        noise = draw.normal(size=q.shape)
+        noise *= np.sqrt((2 / (1 + threshold)) ** 2 - 1) / np.linalg.norm(noise, axis=1, keepdims=True)
+        q = _units(q + noise).astype(np.float32)
+        wanted = q @ self.x.T >= threshold
+        asked, beam = wanted.any(1), FIRST_BEAM
+        while 4 * beam < len(self.x) and asked.any():
             found, _ = self.search(q, beam)
-            hits = (np.take_along_axis(wanted, np.maximum(found, 0), 1) & (found >= 0)).sum(1)
-            most = np.minimum(wanted.sum(1), beam)
+            hits = (np.take_along_axis(wanted, np.maximum(found, 0), 1) & (found >= 0)).sum(1)[asked]
+            most = np.minimum(wanted.sum(1), beam)[asked]
             if min((hits / most).mean(), hits.sum() / most.sum()) >= RECALL:  # neither large groups nor small ones hide misses of the others
                 break
             beam *= 2
@@ -189,19 +194,17 @@ def _store(folder: str, threshold: float, shard: pa.Table) -> pa.Table:
     return pa.table({"file": [name], "dims": pa.array([x.shape[1]], pa.int32())})
 
 
-def _united(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A star around the least node for each component of the pairs, in place of all pairs."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b, least = ends[: len(a)], ends[len(a) :], np.arange(len(nodes))
-    while True:
-        low = np.minimum(least[a], least[b])
-        new = least.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == least).all():
-            return nodes[least != np.arange(len(nodes))], nodes[least[least != np.arange(len(nodes))]]
-        least = new
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` (embedding) in tables of about ``QUERY_VALUES`` numbers."""
+    held, values = [], 0
+    for batch in batches:
+        held.append(batch)
+        values += len(batch["embedding"].flatten())
+        if values >= QUERY_VALUES:
+            yield pa.Table.from_batches(held)
+            held, values = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -229,7 +232,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
-        for table in (pa.Table.from_batches([b]) for b in batches):
+        for table in _gathered(batches):
             for dims in np.unique(table["dims"].to_numpy()):
                 own = table.filter(pa.compute.equal(table["dims"], dims))
                 q, rep, copies = _units(_matrix(own["embedding"])), own["rep"].to_numpy(), own["copies"].to_numpy()
@@ -238,16 +241,16 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                     with files.open_input_file(f"{root}/{name}") as f:
                         shard = np.load(io.BytesIO(f.read()))
                     graph = Graph(shard["x"].astype(np.float32), [(shard[f"members{k}"], shard[f"links{k}"]) for k in range(int(shard["depth"]))])
-                    a, b = graph.within(q.astype(np.float32), threshold - _HAIR, int(shard["beam"]))
-                    other = shard["rep"]
-                    true = (rep[a] != other[b]) & (np.einsum("ij,ij->i", q[a], shard["x"][b]) >= threshold)
-                    a, b = a[true], b[true]
-                    links = links + np.bincount(a, shard["copies"][b], len(q)).astype(np.int64)
-                    ends.append(_united(rep[a], other[b]))
+                    x, other, others = shard["x"], shard["rep"], shard["copies"]
+                    for a, b in graph.within(q.astype(np.float32), threshold - _HAIR, int(shard["beam"])):
+                        true = (rep[a] != other[b]) & (np.einsum("ij,ij->i", q[a], x[b]) >= threshold)
+                        a, b = a[true], b[true]
+                        links = links + np.bincount(a, others[b], len(q)).astype(np.int64)
+                        ends.append(united(rep[a], other[b]))
                 a, b = (np.concatenate([e[k] for e in ends]) for k in (0, 1))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([rep, a])), pa.array(np.concatenate([rep, b])), pa.array(np.concatenate([links, np.full(len(a), -1)]))], ["a", "b", "links"])
 
-    found = written(keyed.drop("shard").repartition("rep").mapInArrow(find, "a long, b long, links long"), "vector-links")
+    found = written(spread(keyed.drop("shard"), ["rep"]).mapInArrow(find, "a long, b long, links long"), "vector-links")
     groups = connected_components(found.where("links = -1").select("a", "b"))
     counted = found.where("links >= 0").select(F.col("a").alias("rep"), "links").join(groups, F.col("rep") == F.col("node"), "left")
     named = classes.join(counted, "rep").select("embedding", "links", F.coalesce("component", "rep").alias("component_id"))
