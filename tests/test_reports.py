@@ -110,6 +110,10 @@ JOBS = {
 }
 
 
+#: Deviations and slopes are compared to eleven digits: both engines add up rounded doubles.
+MOMENTS = {"rolling_std_7", "slope", "intercept"}
+
+
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
@@ -123,6 +127,6 @@ def test_job_matches_its_sql(spark, sf001, duck, module, job):
     mod = importlib.import_module(f"wattspark.plans.{module}")
     df = getattr(mod, job)(spark, sf001)
     sql = getattr(mod, f"{job.upper()}_SQL")
-    expected = sorted((tuple(norm(x) for x in r) for r in duck.sql(sql).select(*[f'"{c}"' for c in df.columns])
-                       .fetchall()), key=repr)
-    assert rows(df) == expected
+    digits = lambda c, x: float(f"{x:.10e}") if c in MOMENTS and x is not None else norm(x)
+    tidy = lambda found: sorted((tuple(map(digits, df.columns, r)) for r in found), key=repr)
+    assert tidy(df.collect()) == tidy(duck.sql(sql).select(*[f'"{c}"' for c in df.columns]).fetchall())

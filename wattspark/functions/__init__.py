@@ -16,7 +16,7 @@ from wattspark.functions.parsing import (
     parse_number,
     strip_space,
 )
-from wattspark.functions.rounding import exact_sum, fixed, round_exact, to_double
+from wattspark.functions.rounding import exact_sum, fixed, round_exact, sum_totals, to_double
 
 __all__ = [
     "CALENDAR_FEATURES",
@@ -38,5 +38,6 @@ __all__ = [
     "parse_number",
     "round_exact",
     "strip_space",
+    "sum_totals",
     "to_double",
 ]

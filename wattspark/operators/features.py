@@ -4,18 +4,16 @@ Offsets and frames count rows, not days: a daily series is never made dense,
 so a gap between two observed dates changes nothing. No training feature ever
 reads the current or a later row.
 
-Means and deviations are computed from exact sums (readings carry at most five
-decimals, so ``y * 10^5`` is an integer), which makes every figure independent
-of the order in which Spark combines rows.
+Means come from exact sums, deviations and slopes from moments around the mean,
+so that no reading, however large or small, overflows them or gets lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattspark.functions import CALENDAR_FEATURES, calendar_columns, exact_sum, to_double
-from wattspark.functions.rounding import amount, units
 from wattspark.operators.numbering import top_k_within
 from wattspark.functions import date_value
 from wattspark.operators.usage import daily_totals
@@ -24,27 +22,21 @@ LAG_FEATURES = ["lag_1", "lag_7", "lag_14", "rolling_mean_7", "rolling_mean_14",
 FEATURES = CALENDAR_FEATURES + LAG_FEATURES
 MAX_HORIZON = 90
 
-# Scale that turns a reading (at most five decimals) into an integer.
-_SCALE = 100000.0
 
+def _deviation(values: Column, spare: int) -> Column:
+    """Standard deviation of an array of n readings, over n - ``spare``: the distances from the running
+    mean are added up as the sides of right angles, so that no square overflows or vanishes."""
+    start = F.struct(*[F.lit(0.0).alias(k) for k in ("n", "mean", "side")])
 
-def _units(x) -> Column:
-    """``x * 10^5`` as an exact integer, wide enough for squares and products."""
-    return units(x)
+    def add(m: Column, x: Column) -> Column:
+        off, n = x - m["mean"], m["n"] + 1
+        return F.struct(n.alias("n"), (m["mean"] + off / n).alias("mean"), F.hypot(m["side"], off * F.sqrt(m["n"] / n)).alias("side"))
 
+    return F.aggregate(values, start, add, lambda m: F.when(m["n"] >= 2, m["side"] / F.sqrt(m["n"] - spare)).otherwise(0.0))
 
-def _mean(x: str, w: Window) -> Column:
-    return F.try_divide(to_double(F.sum(amount(x)).over(w)), F.count(x).over(w))
 
-
-def _variance(x: str, w, sample: bool) -> Column:
-    """Variance over a frame from exact integer sums of ``x * 10^5``."""
-    n = F.count(x).over(w) if w is not None else F.count(x)
-    s1 = F.sum(_units(x)).over(w) if w is not None else F.sum(_units(x))
-    s2 = F.sum(_units(x) * _units(x)).over(w) if w is not None else F.sum(_units(x) * _units(x))
-    num = n.cast("decimal(38,0)") * s2 - s1 * s1
-    den = n * (n - 1) if sample else n * n
-    return F.try_divide(num.cast("double"), den.cast("double")) / F.lit(_SCALE * _SCALE)
+def _mean(x: str, w: WindowSpec) -> Column:
+    return F.try_divide(to_double(exact_sum(x, w)), F.count(x).over(w))
 
 
 def training_features(daily: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,8 +47,6 @@ def training_features(daily: DataFrame, keys: list[str]) -> DataFrame:
     prev7 = w.rowsBetween(-7, -1)
     prev14 = w.rowsBetween(-14, -1)
     zero = F.lit(0.0)
-    n7 = F.count("y").over(prev7)
-    std7 = F.sqrt(F.greatest(_variance("y", prev7, sample=True), zero))
     return daily.select(
         *keys,
         "ds",
@@ -67,7 +57,7 @@ def training_features(daily: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.lag("y", 14).over(w), zero).alias("lag_14"),
         F.coalesce(_mean("y", prev7), zero).alias("rolling_mean_7"),
         F.coalesce(_mean("y", prev14), zero).alias("rolling_mean_14"),
-        F.when(n7 >= 2, std7).otherwise(zero).alias("rolling_std_7"),
+        _deviation(F.collect_list("y").over(prev7), 1).alias("rolling_std_7"),
     )
 
 
@@ -79,16 +69,14 @@ def lag_snapshot(usage: DataFrame, keys: list[str]) -> DataFrame:
     r = F.col("rank")
     first7 = r <= 7
     n7 = F.count(F.when(first7, 1))
-    s1 = F.sum(F.when(first7, _units("kwh")))
-    s2 = F.sum(F.when(first7, _units("kwh") * _units("kwh")))
-    var7 = (n7.cast("decimal(38,0)") * s2 - s1 * s1).cast("double") / (n7 * n7).cast("double") / F.lit(_SCALE * _SCALE)
+    in_order = F.sort_array(F.collect_list(F.when(first7, F.struct("rank", "kwh"))))
     return latest.groupBy(*keys).agg(
         F.max_by("kwh", F.when(r == 1, r)).alias("lag_1"),
         F.max_by("kwh", F.when(r <= 7, r)).alias("lag_7"),
         F.max_by("kwh", r).alias("lag_14"),
         (to_double(exact_sum(F.when(first7, F.col("kwh")))) / n7).alias("rolling_mean_7"),
         (to_double(exact_sum("kwh")) / F.count(F.lit(1))).alias("rolling_mean_14"),
-        F.when(n7 >= 2, F.sqrt(F.greatest(var7, F.lit(0.0)))).otherwise(F.lit(0.0)).alias("rolling_std_7"),
+        _deviation(in_order["kwh"], 0).alias("rolling_std_7"),
     )
 
 
@@ -161,25 +149,12 @@ def with_day_index(daily: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def least_squares(df: DataFrame, keys: list[str], x: str = "x", y: str = "y") -> DataFrame:
-    """Ordinary least-squares line of ``y`` on integer ``x`` per group, from
-    exact sums: ``n``, ``slope`` and ``intercept`` (NULL slope when all ``x``
-    are equal)."""
-    xi = F.col(x).cast("decimal(38,0)")
-    yi = _units(y)
+    """Ordinary least-squares line of ``y`` on integer ``x`` per group: ``n``,
+    ``slope`` and ``intercept`` (NULL slope when all ``x`` are equal)."""
     g = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(xi).alias("_sx"),
-        F.sum(yi).alias("_sy"),
-        F.sum(xi * xi).alias("_sxx"),
-        F.sum(xi * yi).alias("_sxy"),
-        exact_sum(y).alias("_sy_exact"),
+        F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("slope"), F.avg(x).alias("_x"), exact_sum(y).alias("_y")
     )
-    n = F.col("n").cast("decimal(38,0)")
-    den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    num = n * F.col("_sxy") - F.col("_sx") * F.col("_sy")
-    slope = F.when(den != 0, num.cast("double") / den.cast("double") / F.lit(_SCALE))
-    intercept = (to_double("_sy_exact") - slope * F.col("_sx").cast("double")) / F.col("n")
-    return g.select(*keys, "n", slope.alias("slope"), intercept.alias("intercept"))
+    return g.select(*keys, "n", "slope", (to_double("_y") / F.col("n") - F.col("slope") * F.col("_x")).alias("intercept"))
 
 
 def daily_series(usage: DataFrame, keys: list[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from wattspark.functions import (
     fixed,
     month_key,
     round_exact,
+    sum_totals,
     to_double,
 )
 from wattspark.operators.numbering import number_within
@@ -92,19 +93,19 @@ def company_benchmarks(usage: DataFrame, start=None, end=None) -> DataFrame:
         exact_sum("kwh").alias("_day_sum"), F.count(F.lit(1)).alias("_day_rows")
     )
     per_company = per_day.groupBy("user_id", "company").agg(
-        F.sum("_day_sum").alias("_dec"),
+        sum_totals("_day_sum").alias("_dec"),
         F.sum("_day_rows").alias("records"),
         F.count(F.lit(1)).alias("days"),
     )
     user = Window.partitionBy("user_id")
-    ranked = Window.partitionBy("user_id").orderBy(F.col("_dec").desc(), F.col("company"))
+    ranked = Window.partitionBy("user_id").orderBy(to_double("_dec").desc(), F.col("_dec.exact").desc(), F.col("company"))
     staged = per_company.select(
         "user_id",
         "company",
         "records",
         "days",
         to_double("_dec").alias("_sum"),
-        to_double(F.sum("_dec").over(user)).alias("_user_sum"),
+        to_double(sum_totals("_dec", user)).alias("_user_sum"),
         F.row_number().over(ranked).alias("rank"),
     )
     share = F.when(F.col("_user_sum") > 0, F.col("_sum") / F.col("_user_sum") * F.lit(100.0)).otherwise(
@@ -185,7 +186,7 @@ def usage_profile(usage: DataFrame, as_of, days: int = 30) -> DataFrame:
         F.max(_peak_struct()).alias("_peak_key"),
     )
     per_user = per_day.groupBy("user_id").agg(
-        F.sum("_dec").alias("_dec"),
+        sum_totals("_dec").alias("_dec"),
         F.count(F.lit(1)).alias("_days"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_companies")))).alias("companies"),
         F.max_by("_peak", "_peak_key").alias("p"),

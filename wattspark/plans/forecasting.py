@@ -44,14 +44,13 @@ def training_features(spark: SparkSession, tables: str) -> DataFrame:
     return X.training_features(_daily(spark, tables, USER), USER)
 
 
-_UNITS = "round(y * 100000.0e0)::DECIMAL(38,0)"
 TRAINING_FEATURES_SQL = f"""
 WITH {_DAILY_SQL},
 w AS (
   SELECT *,
     count(y) OVER p7 AS n7,
     sum(y::DECIMAL(38,10)) OVER p7 AS s7, sum(y::DECIMAL(38,10)) OVER p14 AS s14, count(y) OVER p14 AS n14,
-    sum({_UNITS}) OVER p7 AS u1, sum({_UNITS} * {_UNITS}) OVER p7 AS u2,
+    stddev_samp(y) OVER p7 AS std7,
     lag(y, 1) OVER o AS l1, lag(y, 7) OVER o AS l7, lag(y, 14) OVER o AS l14
   FROM daily
   WINDOW o AS (PARTITION BY user_id ORDER BY ds),
@@ -65,9 +64,7 @@ SELECT user_id, ds, y, (isodow(ds) - 1)::INTEGER AS day_of_week, dayofyear(ds)::
   coalesce(l1, 0.0e0) AS lag_1, coalesce(l7, 0.0e0) AS lag_7, coalesce(l14, 0.0e0) AS lag_14,
   CASE WHEN n7 > 0 THEN s7::VARCHAR::DOUBLE / n7 ELSE 0.0e0 END AS rolling_mean_7,
   CASE WHEN n14 > 0 THEN s14::VARCHAR::DOUBLE / n14 ELSE 0.0e0 END AS rolling_mean_14,
-  CASE WHEN n7 >= 2 THEN sqrt(greatest((n7::DECIMAL(38,0) * u2 - u1 * u1)::VARCHAR::DOUBLE / (n7 * (n7 - 1))::VARCHAR::DOUBLE
-                                       / 10000000000.0e0, 0.0e0))
-       ELSE 0.0e0 END AS rolling_std_7
+  coalesce(std7, 0.0e0) AS rolling_std_7
 FROM w
 """
 
@@ -81,7 +78,7 @@ LAG_SNAPSHOT_SQL = """
 WITH k AS (
   SELECT user_id, kwh, row_number() OVER (PARTITION BY user_id ORDER BY date DESC, id DESC) AS rank
   FROM energy_usage
-), t AS (SELECT *, round(kwh * 100000.0e0)::DECIMAL(38,0) AS u FROM k WHERE rank <= 14)
+), t AS (SELECT * FROM k WHERE rank <= 14)
 SELECT user_id,
   arg_max(kwh, rank) FILTER (WHERE rank = 1) AS lag_1,
   arg_max(kwh, rank) FILTER (WHERE rank <= 7) AS lag_7,
@@ -89,11 +86,7 @@ SELECT user_id,
   (sum(kwh::DECIMAL(38,10)) FILTER (WHERE rank <= 7))::VARCHAR::DOUBLE / count(*) FILTER (WHERE rank <= 7)
     AS rolling_mean_7,
   sum(kwh::DECIMAL(38,10))::VARCHAR::DOUBLE / count(*) AS rolling_mean_14,
-  CASE WHEN count(*) FILTER (WHERE rank <= 7) >= 2 THEN sqrt(greatest(
-    ((count(*) FILTER (WHERE rank <= 7))::DECIMAL(38,0) * sum(u * u) FILTER (WHERE rank <= 7)
-      - (sum(u) FILTER (WHERE rank <= 7)) * (sum(u) FILTER (WHERE rank <= 7)))::VARCHAR::DOUBLE
-    / ((count(*) FILTER (WHERE rank <= 7)) * (count(*) FILTER (WHERE rank <= 7)))::VARCHAR::DOUBLE
-    / 10000000000.0e0, 0.0e0)) ELSE 0.0e0 END AS rolling_std_7
+  stddev_pop(kwh) FILTER (WHERE rank <= 7) AS rolling_std_7
 FROM t GROUP BY user_id
 """
 
@@ -161,19 +154,12 @@ def usage_trend_labels(spark: SparkSession, tables: str) -> DataFrame:
     return fit.select("user_id", F.col("n").alias("days"), "slope", label.alias("label"))
 
 
-_LSQ_SQL = f"""
-x AS (SELECT *, date_diff('day', min(ds) OVER (PARTITION BY user_id), ds) AS x FROM {{src}}),
-s AS (
-  SELECT user_id, count(*) AS n, sum(x::DECIMAL(38,0)) AS sx, sum({_UNITS}) AS sy,
-         sum(x::DECIMAL(38,0) * x::DECIMAL(38,0)) AS sxx, sum(x::DECIMAL(38,0) * {_UNITS}) AS sxy,
+_LSQ_SQL = """
+x AS (SELECT *, date_diff('day', min(ds) OVER (PARTITION BY user_id), ds) AS x FROM {src}),
+f AS (
+  SELECT user_id, count(*) AS n, sum(x)::DOUBLE AS sx, CASE WHEN count(*) > 1 THEN regr_slope(y, x) END AS slope,
          sum(y::DECIMAL(38,10))::VARCHAR::DOUBLE AS sy_exact, min(ds) AS first_date, max(ds) AS last_date
   FROM x GROUP BY user_id
-),
-f AS (
-  SELECT *, CASE WHEN n::DECIMAL(38,0) * sxx - sx * sx <> 0 THEN
-              (n::DECIMAL(38,0) * sxy - sx * sy)::VARCHAR::DOUBLE / (n::DECIMAL(38,0) * sxx - sx * sx)::VARCHAR::DOUBLE / 100000.0e0
-            END AS slope
-  FROM s
 )"""
 
 
@@ -193,7 +179,7 @@ def linear_trend_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 LINEAR_TREND_FIT_SQL = f"""
 WITH {_DAILY_SQL}, {_LSQ_SQL.format(src="daily")}
-SELECT user_id, n, first_date, last_date, slope, (sy_exact - slope * sx::VARCHAR::DOUBLE) / n AS intercept
+SELECT user_id, n, first_date, last_date, slope, (sy_exact - slope * sx) / n AS intercept
 FROM f WHERE n >= 2
 """
 
@@ -210,7 +196,7 @@ def _sql_r4_clip(x: str) -> str:
 
 LINEAR_FORECAST_SQL = f"""
 WITH {_DAILY_SQL}, {_LSQ_SQL.format(src="daily")},
-g AS (SELECT *, (sy_exact - slope * sx::VARCHAR::DOUBLE) / n AS intercept FROM f WHERE n >= 2),
+g AS (SELECT *, (sy_exact - slope * sx) / n AS intercept FROM f WHERE n >= 2),
 p AS (SELECT user_id, s.step::INTEGER AS step, last_date + s.step::INTEGER AS date,
              intercept + slope * (date_diff('day', first_date, last_date) + s.step) AS v
       FROM g CROSS JOIN range(1, {X.clamp_horizon(P.FORECAST_DAYS) + 1}) s(step))
