@@ -182,6 +182,30 @@ def test_forecasts_load_the_models_that_training_saved(spark, series, tmp_path,
     assert shifted[2, 1].model_type == "seasonal"
 
 
+def test_forecasts_follow_a_table_that_changes(spark, series, tmp_path):
+    """Only series with new, changed or removed readings are fitted again, and forecasts are those of models trained anew."""
+    usage, *_ = series
+    columns = usage.columns
+    daily = lambda readings: X.daily_series(readings, ["user_id"])
+    old, fresh = str(tmp_path / "old"), str(tmp_path / "fresh")
+    forecasting.train_models(spark, usage, ["user_id"], old)
+    copied = usage.where("user_id = 1").withColumn("id", F.col("id") + 100_000)
+    later = usage.where("user_id <> 2").unionByName(copied.withColumn("user_id", F.lit(7).cast("long"))).unionByName(usage.where("user_id = 2").withColumn("date", F.date_add("date", 1)))
+    nothing = usage.where("user_id = 1").limit(1).withColumn("kwh", F.lit(0.0)).withColumn("id", F.lit(999_999).cast("long"))
+    later = later.unionByName(nothing).select(columns)  # no kWh on an old date: the series stays as it is
+
+    forecast = lambda readings, folder: sorted(map(tuple, forecasting.tiered_forecast(spark, readings, ["user_id"], folder, 3).collect()), key=repr)
+    found = forecast(later, old)
+    versions = FC.saved_versions(spark, old)
+    assert len(versions) == 2 and {r.user_id for r in spark.read.parquet(versions[1] + "/series").collect()} == {2, 7}
+    assert {r.user_id for r in spark.read.parquet(versions[1] + "/seasonal").collect()} == {2, 7}
+    assert found == forecast(later, fresh) and {r[0] for r in found} >= {1, 2, 7}
+    assert forecast(later, old) == found and FC.saved_versions(spark, old) == versions
+
+    short = later.where("user_id <> 7").unionByName(later.where("user_id = 7").orderBy("date", "id").limit(1))
+    assert {r[0]: r for r in forecast(short, old)}[7] == {r[0]: r for r in forecast(short, str(tmp_path / "short"))}[7]
+
+
 def test_linear_holdout_scores_match_numpy(spark, sf001):
     from wattspark.sources.tables import Tables
 

@@ -16,6 +16,7 @@ result is exact whatever hashes coincide.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from wattspark.llm.staging import written
 OVERLAP, STRIDE = 4, 48
 #: Bits of the map of frequent hashes of each phrase length, 8 MB, which every task holds.
 _BITS = 1 << 26
+#: Counts that a task gathers before it adds them up.
+_HELD = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 _LETTERS = np.ones(256, bool)
@@ -115,19 +118,26 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[keys >> np.uint64(5)] >> (keys & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
 
 
-def _summed(tables: list[pa.Table], by: list[str]) -> list[pa.RecordBatch]:
-    if not tables:
-        return []
-    found = pa.concat_tables(tables).combine_chunks().group_by(by, use_threads=False).aggregate([("n", "sum")])
-    return pa.table([*(found[k] for k in by), found["n_sum"]], [*by, "n"]).to_batches()
+def _summed(tables: Iterator[pa.Table], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """The sums of n in a task's tables, which are added up whenever there are ``_HELD`` rows."""
+    held, rows = [], 0
+    for table in chain(tables, [None]):
+        if table is not None:
+            held.append(table)
+            rows += len(table)
+        if held and (table is None or rows >= _HELD):
+            found = pa.concat_tables(held).combine_chunks().group_by(by, use_threads=False).aggregate([("n", "sum")])
+            held, rows = [pa.table([*(found[k] for k in by), found["n_sum"]], [*by, "n"])], len(found)
+            if table is None or rows >= _HELD // 2:
+                yield from held[0].to_batches(max_chunksize=1 << 16)
+                held, rows = [], 0
 
 
 def _hashes(size: int, shorter: Broadcast | None) -> Callable:
     """How often each hash of phrases of ``size`` words occurs, if ``shorter`` has both parts that are a word shorter."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            found = []
             for chunks in _each(batch):
                 first = chunks.first_words(size)
                 if size > 1:
@@ -136,28 +146,25 @@ def _hashes(size: int, shorter: Broadcast | None) -> Callable:
                     whole = np.flatnonzero(parts)
                     parts[whole] = _has(shorter.value, chunks.keys(whole, size - 1))
                     first = first[parts[first] & parts[first + 1]]
-                found.append(pa.table({"key": chunks.keys(first, size).astype(np.int64), "n": chunks.weight[chunks.row[first]]}))
-            yield from _summed(found, ["key"])
+                yield pa.table({"key": chunks.keys(first, size).astype(np.int64), "n": chunks.weight[chunks.row[first]]})
 
-    return count
+    return lambda batches: _summed(found(batches), ["key"])
 
 
 def _phrases(frequent: list[Broadcast]) -> Callable:
     """How often each phrase occurs whose hash is frequent among those of its size."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            found = []
             for chunks in _each(batch):
                 for size, bits in enumerate(frequent, 1):
                     first = chunks.first_words(size)
                     first = first[_has(bits.value, chunks.keys(first, size))]
                     row = chunks.row[first]
                     phrases = _strings(chunks.lower, chunks.starts[first], chunks.ends[first + size - 1]).cast(pa.string())
-                    found.append(pa.table({"lang": chunks.langs.take(pa.array(row)), "phrase": phrases, "size": np.full(len(first), size, np.int32), "n": chunks.weight[row]}))
-            yield from _summed(found, ["lang", "phrase", "size"])
+                    yield pa.table({"lang": chunks.langs.take(pa.array(row)), "phrase": phrases, "size": np.full(len(first), size, np.int32), "n": chunks.weight[row]})
 
-    return count
+    return lambda batches: _summed(found(batches), ["lang", "phrase", "size"])
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:

@@ -267,16 +267,29 @@ def evaluate(frame: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
 # Model storage
 
 
-def save_models(coefs: DataFrame, models: DataFrame | None, path: str) -> str:
+def series_marks(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """A ``mark`` for each daily series that changes with any date or total in it."""
+    return daily.groupBy(*keys).agg(F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64("ds", "y"))).alias("mark"))
+
+
+def changed_series(now: DataFrame, saved: DataFrame, keys: list[str]) -> DataFrame:
+    """Those of the marks ``now`` that ``saved`` lacks or holds with another mark."""
+    return now.join(saved, [*keys, "mark"], "left_anti")
+
+
+def save_models(coefs: DataFrame, models: DataFrame | None, path: str, marks: DataFrame | None = None, update: bool = False) -> str:
     """Save the seasonal coefficients and the residual models as a new version
-    under ``path`` and record it in ``path/_versions``; the newest version
-    replaces earlier ones for every reader. Nothing is deleted. Returns the
+    under ``path`` and record it in ``path/_versions``. The newest version replaces
+    earlier ones for every reader, but an ``update`` only the series that ``marks``
+    lists, whose models may then be missing. Nothing is deleted. Returns the
     version's folder."""
-    version = f"v{time.time_ns()}"
+    version = f"v{time.time_ns()}{_UPDATE if update else ''}"
     folder = os.path.join(path, version)
     coefs.write.parquet(os.path.join(folder, "seasonal"))
     if models is not None:
         models.write.parquet(os.path.join(folder, "residual"))
+    if marks is not None:
+        marks.write.parquet(os.path.join(folder, "series"))
     spark = coefs.sparkSession
     spark.createDataFrame([(version,)], "version STRING").write.mode("append").parquet(
         os.path.join(path, "_versions")
@@ -284,16 +297,20 @@ def save_models(coefs: DataFrame, models: DataFrame | None, path: str) -> str:
     return folder
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest saved model version under ``path``; None where nothing was
-    ever saved. Any other fault in reading is raised, as it says nothing about that."""
+_UPDATE = "-update"
+
+
+def saved_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the newest whole version under ``path`` and of the updates since, none where
+    nothing was ever saved. Any other fault in reading is raised, as it says nothing about that."""
     try:
-        versions = spark.read.parquet(os.path.join(path, "_versions"))
+        found = spark.read.parquet(os.path.join(path, "_versions"))
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return os.path.join(path, versions.agg(F.max("version")).first()[0])
+        return []
+    whole = found.where(~F.col("version").endswith(_UPDATE)).agg(F.max("version")).first()[0]
+    return [os.path.join(path, r.version) for r in found.where(F.col("version") >= whole).orderBy("version").collect()]  # a row per save
 
 
 def _readable(spark: SparkSession, folder: str, kind: str) -> DataFrame | None:
@@ -306,20 +323,37 @@ def _readable(spark: SparkSession, folder: str, kind: str) -> DataFrame | None:
         return None
 
 
+def _newest(spark: SparkSession, folders: list[str], kind: str) -> DataFrame | None:
+    """The rows of the first version, with those of series that a later one lists replaced."""
+    rows = _readable(spark, folders[0], kind)
+    for folder in folders[1:]:
+        series, newer = _readable(spark, folder, "series"), _readable(spark, folder, kind)
+        if rows is not None and series is not None:
+            rows = rows.join(series.drop("mark"), series.drop("mark").columns, "left_anti")
+        rows = newer if rows is None else rows if newer is None else rows.unionByName(newer)
+    return rows
+
+
 def load_models(spark: SparkSession, path: str) -> tuple[DataFrame | None, DataFrame | None]:
     """The newest seasonal and residual models under ``path``; those that cannot be
     read are logged and skipped, so forecasts fall back to a lower tier."""
-    folder = latest_version(spark, path)
-    if folder is None:
+    folders = saved_versions(spark, path)
+    if not folders:
         log.warning("no saved models under %s", path)
         return None, None
-    return _readable(spark, folder, "seasonal"), _readable(spark, folder, "residual")
+    return _newest(spark, folders, "seasonal"), _newest(spark, folders, "residual")
+
+
+def load_marks(spark: SparkSession, path: str) -> DataFrame | None:
+    """The marks of the series that the saved models under ``path`` were fitted to, if they were saved."""
+    folders = saved_versions(spark, path)
+    return _newest(spark, folders, "series") if folders else None
 
 
 def models_saved(spark: SparkSession, path: str) -> bool:
     """Whether a seasonal model is saved under ``path``."""
-    folder = latest_version(spark, path)
-    return folder is not None and _readable(spark, folder, "seasonal") is not None
+    folders = saved_versions(spark, path)
+    return bool(folders) and _newest(spark, folders, "seasonal") is not None
 
 
 def best_tier(candidates: list[DataFrame], keys: list[str]) -> DataFrame:

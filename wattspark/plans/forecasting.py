@@ -301,23 +301,41 @@ def residual_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
 def train_models(spark: SparkSession, usage: DataFrame, keys: list[str], folder: str, automatic: bool = False) -> DataFrame:
     """Fit the seasonal and residual models of the series of ``keys``, save
     them under ``folder`` (replacing earlier ones) and evaluate the saved
-    copies. In ``automatic`` mode nothing is fitted when a seasonal model is
-    already saved there; the saved models are evaluated instead. Raises on
+    copies. In ``automatic`` mode, where a seasonal model is already saved there,
+    only series that have changed since are fitted. Raises on
     empty input. Returns the evaluation with ``short`` (fewer than 14 rows)."""
     shared_folder(spark)
     daily = X.daily_series(usage, keys).checkpoint()
     if daily.isEmpty():
         raise ValueError("no readings to train on")
-    if not (automatic and FC.models_saved(spark, folder)):
+    if automatic and FC.models_saved(spark, folder):
+        refresh_models(daily, keys, folder)
+    else:
         _fit_and_save(daily, keys, folder)
     coefs, models = FC.load_models(spark, folder)
     metrics = FC.evaluate(FC.series_frame(daily, coefs, keys), models, keys)
     return metrics.withColumn("short", F.col("n") < 14)
 
 
-def _fit_and_save(daily: DataFrame, keys: list[str], folder: str) -> None:
+def _fit_and_save(daily: DataFrame, keys: list[str], folder: str, changed: DataFrame | None = None) -> None:
+    """Fit and save models of all series of ``daily``, or of the ``changed`` ones alone."""
+    if changed is not None:
+        daily = daily.join(changed.select(*keys), keys, "left_semi").checkpoint()
     coefs = S.fit_seasonal(daily, keys).checkpoint()
-    FC.save_models(coefs, FC.fit_residual(FC.series_frame(daily, coefs, keys), keys), folder)
+    marks = FC.series_marks(daily, keys) if changed is None else changed
+    FC.save_models(coefs, FC.fit_residual(FC.series_frame(daily, coefs, keys), keys), folder, marks, update=changed is not None)
+
+
+def refresh_models(daily: DataFrame, keys: list[str], folder: str) -> None:
+    """Fit the models saved under ``folder`` anew for the series of ``daily`` that are new or have
+    changed since, and leave the others as they are. Models that were saved without the marks
+    of their series are taken to fit."""
+    saved = FC.load_marks(daily.sparkSession, folder)
+    if saved is None:
+        return
+    changed = FC.changed_series(FC.series_marks(daily, keys), saved, keys).checkpoint()
+    if not changed.isEmpty():
+        _fit_and_save(daily, keys, folder, changed if keys else None)
 
 
 def models_folder(spark: SparkSession, tables: str, keys: list[str]) -> str:
@@ -350,12 +368,14 @@ def train_per_user_models(spark: SparkSession, tables: str) -> DataFrame:
 def tiered_forecast(spark: SparkSession, usage: DataFrame, keys: list[str], folder: str, days: int | None,
                     users: DataFrame | None = None, as_of=P.AS_OF) -> DataFrame:
     """Next ``days`` of each series of ``usage`` from the best tier of the models saved under
-    ``folder``; where none were ever saved, they are trained first. With ``users``, those
-    without readings get empty rows after ``as_of``."""
+    ``folder``. Where none were ever saved, they are trained first, and those of series that
+    have changed since are trained anew. With ``users``, those without readings get empty
+    rows after ``as_of``."""
     shared_folder(spark)
-    daily = X.daily_series(usage, keys)
-    if FC.latest_version(spark, folder) is None:
-        daily = daily.checkpoint()
+    daily = X.daily_series(usage, keys).checkpoint()
+    if FC.saved_versions(spark, folder):
+        refresh_models(daily, keys, folder)
+    else:
         _fit_and_save(daily, keys, folder)
     coefs, models = FC.load_models(spark, folder)
     tiers = []
