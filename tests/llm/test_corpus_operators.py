@@ -5,10 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wattspark.llm import chat
+from wattspark.llm.arrays import flat_text
 from wattspark.llm.decontamination import find_benchmark
 from wattspark.llm.encoding import encoder, tokenizer_file
 from wattspark.llm.near_duplicates import with_duplicate_groups
@@ -27,6 +30,9 @@ ODD = [None, "", " ", "a   b it's 'tis \n\n x\n y", "...!'s 9a_b  ", "x×y ÷z 
 SCHEMA = "doc_id long, text string, shard string, spans string"
 
 
+LIBRARY = Tokenizer.from_file(tokenizer_file())
+
+
 def prose(words: int, seed: int) -> str:
     draw = random.Random(seed)
     return " ".join(f"w{draw.randrange(5000)}" for _ in range(words))
@@ -37,7 +43,16 @@ def documents(spark, texts):
 
 
 def ids(text):
-    return encoder(tokenizer_file()).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return LIBRARY.encode(text or "", add_special_tokens=False).ids
+
+
+def test_special_tokens_in_texts_are_encoded_as_the_library_does():
+    """Made-up texts that spell out the end token, whole, in part and across two texts."""
+    end, draw = "<|endoftext|>", random.Random(8)
+    texts = [f"a{end}b", end, end * 3, f"it's {end} 9{end}9 <{end}>", "<|endof", "text|> x", f"<|endoftext{end}", f"é{end}\n\n {end}"]
+    texts += ["".join(draw.choice([end, end[:6], end[6:], "<", "|>", " ", "a", "7", "!", "\n", "漢"]) for _ in range(12)) for _ in range(200)]
+    found, upto = encoder(tokenizer_file()).encode(*flat_text(pa.array(texts)))
+    assert [found[a:b].tolist() for a, b in zip(upto[:-1], upto[1:])] == [ids(t) for t in texts]
 
 
 def test_token_files_round_trip(spark):

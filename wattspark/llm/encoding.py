@@ -43,21 +43,24 @@ def part_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     lead &= ~((data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7)))
     kinds[:-1][lead] = _LETTER
     kinds[1:][lead] = _LETTER
-    split = np.zeros(len(data), bool)
+    split, edges = np.zeros(len(data), bool), bounds[:-1][bounds[:-1] < len(data)]
     split[1:] = _SPLITS[kinds[:-1], kinds[1:]]
-    split[bounds[:-1][bounds[:-1] < len(data)]] = True
+    alone = np.isin(kinds[:-2], (_LETTER, _DIGIT, _MARK, _QUOTE))  # of several line ends the last goes with what follows
+    alone[edges[(edges > 0) & (edges <= len(alone))] - 1] = True
+    split[2:] &= (kinds[1:-1] != _BREAK) | alone
+    split[edges] = True
     return np.flatnonzero(split)
 
 
 class Encoder:
-    """Encodes flat texts; special tokens written out in a text are ordinary text."""
+    """Encodes flat texts as the library does; a special token written out in a text is that token."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -77,6 +80,19 @@ class Encoder:
         order = np.argsort(keys, kind="stable")
         self.keys, self.at, self.parts = keys[order], at[order], self.parts + len(texts)
 
+    def _starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where parts begin, but for places inside a special token."""
+        starts, raw = part_starts(data, bounds), data.tobytes()
+        for token in self.special:
+            at = raw.find(token)
+            while at >= 0:
+                first, end = np.searchsorted(starts, [at, at + len(token)], "right") - [0, 1]
+                end += starts[end] < at + len(token)
+                if np.searchsorted(bounds, at, "right") == np.searchsorted(bounds, at + len(token), "left"):  # in one text
+                    starts = np.delete(starts, slice(first, end))
+                at = raw.find(token, at + 1)
+        return starts
+
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """Number of each part among those learnt, or -1."""
         if not len(self.keys):
@@ -87,7 +103,7 @@ class Encoder:
     def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        starts = part_starts(data, bounds)
+        starts = self._starts(data, bounds)
         ends = np.append(starts[1:], len(data))
         codes, keys = pd.factorize(span_hashes(data, starts, ends))
         if self.parts + len(keys) > MEMORY_PARTS:
