@@ -26,6 +26,9 @@ STEM = 5
 #: Standard deviations by which a class must use a code more often than the other class does, and the
 #: fewest and the least share of its documents that hold it, for the code to enter its dictionary.
 DEVIATIONS, DOCUMENTS, SHARE = 6.0, 3, 0.005
+#: Times as often as the other class it must use it: in many documents, any small difference is beyond chance,
+#: such as that of the classes' languages.
+TIMES = 3.0
 
 
 def _codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +47,7 @@ def _content(own: tuple[np.ndarray, np.ndarray], n: int, other: tuple[np.ndarray
     there = np.append(other[0], 0)[at] == codes
     usual = (np.where(there, np.append(other[1], 0)[at], 0) + 1) / (others + 2)
     beyond = documents / max(n, 1) - usual
-    kept = (beyond >= DEVIATIONS * np.sqrt(usual * (1 - usual) / max(n, 1))) & (documents >= max(DOCUMENTS, SHARE * n))
+    kept = (documents >= TIMES * usual * n) & (beyond >= DEVIATIONS * np.sqrt(usual * (1 - usual) / max(n, 1))) & (documents >= max(DOCUMENTS, SHARE * n))
     return codes[kept][np.argsort(documents[kept], kind="stable")].tobytes()
 
 
@@ -119,18 +122,17 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, most_bytes: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic 0/1) of ``docs`` (doc_id, text).
 
-    The fit uses at most ``most`` documents of either class, drawn by a hash of
-    their id among those that aren't held out, and up to ``most_bytes`` characters
-    of each. Two thirds of them make the dictionaries, the others the calibration.
+    The fit uses the whole texts of at most ``most`` documents of either class, drawn
+    by a hash of their id among those that aren't held out. Two thirds of them make the dictionaries, the others the calibration.
     Null labels and ids are ignored, a document labelled twice counts as toxic if
     either label says so, and without examples every score is the same."""
     own = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out("doc_id"))
     order = F.xxhash64("doc_id", F.lit(1))
     drawn = own.where("toxic = 1").orderBy(order).limit(most).unionByName(own.where("toxic = 0").orderBy(order).limit(most))
-    rows = docs.select("doc_id", F.substring("text", 1, most_bytes).alias("text")).join(F.broadcast(drawn), "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     rows = rows.select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(3)) == 0).alias("calibrate")).toPandas().sort_values("text")
     parts = [rows.text[(rows.toxic == k) & ~rows.calibrate].tolist() for k in (0, 1)]
     ordinary, toxic = map(_document_counts, parts)
