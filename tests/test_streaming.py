@@ -2,6 +2,8 @@
 checkpoints between batches."""
 
 import datetime as dt
+import random
+from fractions import Fraction
 
 import pytest
 
@@ -69,14 +71,27 @@ def test_running_totals_count_late_readings_and_survive_restarts(spark, folders)
     assert got == [(1, "2019-12", 2.0, 1), (1, "2024-03", 3.25, 3)]
 
 
-def test_month_to_date_units_carries_only_countable_months():
-    import numpy as np
-
-    arrival = np.array(["2024-03"] * 5)
-    reading = np.array(["2024-03", "2024-03", "2024-02", "2024-03", "2024-04"])
-    units = np.array([60, 40, 500, -10, 15]) * 100000
-    totals, state = J.month_to_date_units(arrival, reading, units, {})
-    assert (totals / 100000).tolist() == [60.0, 100.0, 100.0, 90.0, 105.0]
-    assert state == {"2024-03": 90 * 100000, "2024-04": 15 * 100000}
-    later, state2 = J.month_to_date_units(np.array(["2024-04"]), np.array(["2024-04"]), np.array([5 * 100000]), state)
-    assert (later / 100000).tolist() == [20.0] and state2 == {"2024-04": 20 * 100000}
+def test_alert_totals_are_exact_for_readings_of_any_size_across_restarts(spark, folders):
+    landing, sink, ckpt = folders
+    rng = random.Random(5)
+    sizes = ["1e15", "1e-7", "0.1", "-1e15", "2.00001", "3e20", "-3e20", "0.3"]
+    rows = [
+        (seq, 1, "Acme", rng.choice(sizes), f"2024-0{rng.randint(1, 6)}-15", None, T(2024, 1 + seq // 15, 1 + seq % 15))
+        for seq in range(60)
+    ]
+    users = users_df(spark, [(1, "a@x", "A", -1e300, True)])
+    run(lambda s, o, c: J.start_alerts(s, users, o, c), spark, landing, [rows[:25], rows[25:40], rows[40:]], sink, ckpt)
+    got = {r.seq: r.month_to_date_kwh for r in J.alert_rows(J.read_sink(spark, sink), False).collect()}
+    assert got == {
+        row[0]: float(sum(Fraction(r[3]) for r in rows[: i + 1] if r[4][:7] >= row[6].strftime("%Y-%m")))
+        for i, row in enumerate(rows)
+    }
+
+
+def test_month_to_date_counts_only_months_from_the_arrival_on():
+    totals = {}
+    reading = ["2024-03", "2024-03", "2024-02", "2024-03", "2024-04"]
+    assert list(J.month_to_date(["2024-03"] * 5, reading, [60, 40, 500, -10, 15], totals)) == [60, 100, 100, 90, 105]
+    assert totals == {"2024-02": 500, "2024-03": 90, "2024-04": 15}
+    # The last one arrived in March and was delivered late.
+    assert list(J.month_to_date(["2024-04", "2024-03"], ["2024-04", "2024-03"], [5, 1], totals)) == [20, 111]

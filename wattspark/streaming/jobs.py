@@ -9,16 +9,17 @@
   reading of any age must still update its month or day, and the state is
   bounded by the number of keys, not of rows. Aggregated sinks are change
   logs; ``latest`` gives the current value per key.
-* Threshold alerts keep per-user month totals in ``applyInPandasWithState``
-  and evaluate each user's readings of a micro-batch in arrival order with
-  vectorised cumulative sums.
+* Threshold alerts keep exact per-user month totals in ``applyInPandasWithState``
+  and go through each user's readings of a micro-batch in arrival order.
 """
 
 from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from decimal import Context, Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattspark.functions import exact_sum, month_key, to_double
-from wattspark.functions.rounding import UNITS_PER_KWH
 from wattspark.operators.alerts import active_alert_users
 from wattspark.operators.ingest import rejects_summary, validate_submissions
 from wattspark.sources.tables import SCHEMAS
@@ -161,47 +161,43 @@ ALERT_SCHEMA = (
     "user_id BIGINT, month STRING, seq BIGINT, received_at TIMESTAMP_NTZ, "
     "month_to_date_kwh DOUBLE, alert_threshold_kwh DOUBLE"
 )
-# Per-user state: totals per reading month (exact, in 10^-5 kWh units) for
-# months at or after the latest arrival month, and the arrival months already
-# alerted.
-ALERT_STATE = "months ARRAY<STRING>, totals ARRAY<BIGINT>, alerted ARRAY<STRING>"
+# Per-user state: the total of each reading month as decimal text, and the arrival
+# months already alerted.
+ALERT_STATE = "months ARRAY<STRING>, totals ARRAY<STRING>, alerted ARRAY<STRING>"
 ALERT_COLUMNS = ["user_id", "month", "seq", "received_at", "month_to_date_kwh", "alert_threshold_kwh"]
-
-
-def month_to_date_units(arrival: np.ndarray, reading_month: np.ndarray, units: np.ndarray,
-                        carried: dict[str, int]) -> tuple[np.ndarray, dict[str, int]]:
-    """Month-to-date total after each reading of one user, in arrival order.
-
-    A reading counts for a later reading when its reading month is on or
-    after that reading's arrival month. Each month's running total is a
-    cumulative sum; the month-to-date of a row adds the months at or after
-    its arrival month. Returns the totals and the carried state (months at or
-    after the last arrival month)."""
-    months = sorted(set(carried) | set(reading_month.tolist()))
-    running = np.column_stack(
-        [carried.get(m, 0) + np.cumsum(np.where(reading_month == m, units, 0)) for m in months]
-    )
-    counts = np.array(months)[None, :] >= arrival[:, None]
-    totals = (running * counts).sum(axis=1)
-    last = arrival[-1]
-    state = {m: int(running[-1, j]) for j, m in enumerate(months) if m >= last}
-    return totals, state
+# So many digits hold sums of any doubles, from 1.8e308 down to 5e-324, without rounding.
+_EXACT = Context(prec=1000)
+
+
+def month_to_date(arrival: Iterable[str], reading_month: Iterable[str], kwh: Iterable[float],
+                  totals: dict[str, Decimal]) -> Iterator[float]:
+    """Month-to-date total after each reading of one user, in arrival order: the exact
+    sum of the readings so far whose month is that of the arrival or a later one.
+
+    ``totals`` holds the sum of each month's readings and is brought up to date."""
+    since, counted = None, Decimal(0)
+    for arrived, month, reading in zip(arrival, reading_month, kwh):
+        amount = Decimal(repr(float(reading)))
+        totals[month] = _EXACT.add(totals.get(month, Decimal(0)), amount)
+        if arrived != since:
+            since, counted = arrived, Decimal(0)
+            for other, total in totals.items():
+                if other >= since:
+                    counted = _EXACT.add(counted, total)
+        elif month >= since:
+            counted = _EXACT.add(counted, amount)
+        yield float(counted)
 
 
 def _alert_step(once_per_month: bool):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            months, totals, alerted = state.get
-            carried = {m: int(t) for m, t in zip(months, totals)}
-            sent = set(alerted)
-        else:
-            carried, sent = {}, set()
+        months, totals, alerted = state.get if state.exists else ([], [], [])
+        carried = {m: Decimal(t) for m, t in zip(months, totals)}
+        sent = set(alerted)
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
         arrival = rows["received_at"].dt.strftime("%Y-%m").to_numpy()
-        reading_month = pd.to_datetime(rows["date"]).dt.strftime("%Y-%m").to_numpy()
-        units = np.rint(rows["kwh"].to_numpy(dtype="float64") * UNITS_PER_KWH).astype(np.int64)
-        mtd_units, carried = month_to_date_units(arrival, reading_month, units, carried)
-        mtd = mtd_units / float(UNITS_PER_KWH)
+        reading_month = [d.isoformat()[:7] for d in rows["date"]]
+        mtd = np.fromiter(month_to_date(arrival, reading_month, rows["kwh"], carried), float, len(rows))
         threshold = rows["alert_threshold_kwh"].to_numpy(dtype="float64")
         fires = rows["active"].to_numpy(dtype=bool) & ~np.isnan(threshold) & (mtd >= np.nan_to_num(threshold))
         out = pd.DataFrame({
@@ -211,8 +207,8 @@ def _alert_step(once_per_month: bool):
         })[fires]
         if once_per_month:
             out = out[~out["month"].isin(sent)].drop_duplicates("month", keep="first")
-            sent = {m for m in sent | set(out["month"]) if m >= arrival[-1]}
-        state.update((sorted(carried), [carried[m] for m in sorted(carried)], sorted(sent)))
+            sent |= set(out["month"])
+        state.update((list(carried), [str(t) for t in carried.values()], sorted(sent)))
         yield out[ALERT_COLUMNS]
 
     return step
