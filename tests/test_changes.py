@@ -4,12 +4,14 @@ import json
 
 import pytest
 
-from helpers import CORE_GOALS, CORE_USAGE, CORE_USERS, D, by_key, goals_df, usage_df, users_df
+from helpers import CORE_GOALS, CORE_USAGE, CORE_USERS, D, by_key, goals_df, rows, usage_df, users_df
 from wattspark.operators import edits as E
 from wattspark.operators import goals as G
 from wattspark.operators import ingest as I
 from wattspark.operators import users as US
+from wattspark.plans.changes import edited_snapshot
 from wattspark.sources.requests import read_usage_json
+from wattspark.sources.snapshots import with_months
 
 T0 = "2024-03-20 10:00:00"
 
@@ -105,6 +107,26 @@ def test_last_valid_edit_wins_per_field(spark, usage):
     assert (r["kwh"], r["notes"]) == (2.0, "n")
 
 
+def test_only_months_with_edited_readings_are_written(spark, usage, tmp_path):
+    def written(folder):
+        return sorted(p.name for p in (folder / "energy_usage.parquet").glob("month=*"))
+
+    first, second, third = (tmp_path / name for name in ("first", "second", "third"))
+    one = patches(spark, [(1, 1, {"id": 4, "kwh": 41}), (2, 1, {"id": 1, "kwh": "abc"})])
+    edited = edited_snapshot(usage, one, str(first))
+    assert written(first) == ["month=2024-03"]
+    assert rows(edited) == rows(E.apply_usage_edits(usage, one))
+    # A reading moves to another month, and the only one of April goes.
+    more = patches(spark, [(3, 1, {"id": 2, "date": "2023-12-31"}, "update"), (4, 1, {"id": 7}, "delete")])
+    again = edited_snapshot(edited, more, str(second))
+    assert written(second) == ["month=2023-12", "month=2024-02"]
+    assert rows(again) == rows(E.apply_usage_edits(E.apply_usage_edits(usage, one), more))
+    reopened = with_months(with_months(usage, str(first), "energy_usage"), str(second), "energy_usage")
+    assert rows(reopened) == rows(again)
+    # Nothing but refused edits.
+    assert rows(edited_snapshot(again, patches(spark, [(5, 2, {"id": 1, "kwh": 1})]), str(third))) == rows(again)
+
+
 def body_patches(spark, rows):
     out = [(seq, user, json.dumps(body), sent) for seq, user, body, sent in rows]
     return spark.createDataFrame(out, "seq bigint, user_id bigint, body string, sent_at string") \

@@ -20,7 +20,7 @@ from wattspark.plans import sql as Q
 from wattspark.plans.sql import co2, d, exact_sum, r
 from wattspark.session import run_folder
 from wattspark.sources.requests import read_usage_json
-from wattspark.sources.snapshots import append_rows, write_snapshot
+from wattspark.sources.snapshots import append_rows, month_of, with_months, write_months, write_snapshot
 from wattspark.sources.tables import Tables
 
 def _sql_trim(x: str) -> str:
@@ -130,16 +130,23 @@ def usage_edit_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def apply_usage_edits(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply the batch of edits and deletions; write the new readings snapshot
-    and the rejected requests."""
+    """Apply the batch of edits and deletions; write the months of the readings that it
+    touches as a new snapshot, and the rejected requests."""
     t = Tables(spark, tables)
-    out = run_folder(spark, "apply_usage_edits")
-    # Requests are parsed once for both outputs; they are few next to the readings.
-    requests = E.parse_edit_requests(t.energy_usage, t.usage_patches).persist()
-    write_snapshot(E.usage_edit_rejects(t.energy_usage, t.usage_patches, requests), out, "rejected_edits")
-    result = write_snapshot(E.apply_usage_edits(t.energy_usage, t.usage_patches, requests), out, "energy_usage")
+    return edited_snapshot(t.energy_usage, t.usage_patches, run_folder(spark, "apply_usage_edits"))
+
+
+def edited_snapshot(usage: DataFrame, patches: DataFrame, folder: str) -> DataFrame:
+    """The readings after the batch ``patches``. Only months with edited readings are written to
+    ``folder``; with ``usage``, ``with_months`` opens the same snapshot again later."""
+    # Requests are parsed once for all outputs; they are few next to the readings.
+    requests = E.parse_edit_requests(usage, patches).persist()
+    write_snapshot(E.usage_edit_rejects(usage, patches, requests), folder, "rejected_edits")
+    months = E.edited_months(requests)
+    touched = usage.where(month_of().isin(months))
+    write_months(E.apply_usage_edits(touched, patches, requests), months, folder, "energy_usage")
     requests.unpersist()
-    return result
+    return with_months(usage, folder, "energy_usage")
 
 
 _EDIT_REQUESTS_SQL = f"""
