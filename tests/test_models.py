@@ -234,3 +234,46 @@ def test_linear_holdout_scores_match_numpy(spark, sf001):
         assert r.rmse == pytest.approx(np.sqrt(np.mean(e * e)), rel=1e-6, abs=1e-6)
         checked += 1
     assert checked > 100
+
+
+def test_a_noisy_line_with_one_break_has_few_trend_changes():
+    days = np.arange(400.0)
+    noise = np.random.default_rng(1).normal(0, 3, 400)
+    fit = S.fit_series(days + 19000, 50 + 0.1 * days + 0.3 * np.maximum(days - 200, 0) + noise)
+    changes = np.array(fit["deltas"])
+    places = np.array(fit["changepoints"])[changes != 0]
+    assert len(changes) == 25 and 1 <= len(places) <= 4
+    assert abs(places - 0.5).max() < 0.1
+
+
+def test_intervals_widen_with_the_distance_and_hold_most_held_out_days(spark):
+    rng, rows = np.random.default_rng(7), []
+    for series in range(60):
+        slope = np.full(360, 0.1)
+        for day in np.flatnonzero(rng.random(360) < 5 / 300):
+            slope[day:] += rng.laplace(0, 0.3)
+        values = 200 + np.cumsum(slope) + rng.normal(0, 4, 360)
+        rows += [(series, dt.date(2023, 1, 1) + dt.timedelta(days=i), i, float(y)) for i, y in enumerate(values)]
+    daily = spark.createDataFrame(rows, "user_id bigint, ds date, i int, y double")
+    coefs = S.fit_seasonal(daily.where("i < 300").select("user_id", "ds", "y"), ["user_id"])
+    out = S.predict_seasonal(coefs, daily.where("i >= 300"), ["user_id"]).withColumn("width", F.expr("yhat_upper - yhat_lower"))
+    got = out.agg(
+        F.avg(F.expr("int(y between yhat_lower and yhat_upper)")).alias("inside"),
+        F.avg(F.expr("if(i = 300, width, null)")).alias("near"), F.avg(F.expr("if(i = 359, width, null)")).alias("far"),
+    ).first()
+    assert 0.65 <= got.inside <= 0.9
+    assert got.far > 1.5 * got.near
+
+
+def test_leaves_hold_what_their_errors_sum_to_beyond_the_threshold():
+    assert R.beyond_threshold(np.array([-3.0, -0.05, 0.1, 0.6])).tolist() == pytest.approx([-2.9, 0, 0, 0.5])
+    # One row's error is so small that no split pays: all leaves stay empty.
+    x = np.arange(8.0)[:, None]
+    flat = R.fit_trees(x, np.array([0.01, -0.01] * 4), 1)
+    assert not np.frombuffer(flat["leaf_values"]).any()
+    # Two groups of errors -1 and 1: a leaf of n sampled rows holds RATE * (n - 0.1) / (n + 1).
+    model = R.fit_trees(np.repeat(x, 5, 0), np.repeat([-1.0, 1.0], 20), 1)
+    leaves = np.frombuffer(model["leaf_values"])
+    possible = [sign * R.RATE * (n - 0.1) / (n + 1) for n in range(1, 21) for sign in (-1, 1)]
+    used = leaves[leaves != 0]
+    assert len(used) and all(min(abs(v - p) for p in possible) < 1e-12 for v in used)

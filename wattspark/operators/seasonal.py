@@ -2,14 +2,15 @@
 at Scale"): ``y = g(t) * (1 + s(t))``.
 
 * ``g`` is a piecewise-linear trend with up to 25 changepoints placed over the
-  first 80% of the rows; slope changes carry a ridge penalty standing in for a
-  Laplace prior of scale 0.05.
+  first 80% of the rows; slope changes have a Laplace prior of scale 0.05, an L1
+  penalty that leaves most of them at zero.
 * ``s`` holds Fourier terms of the week (order 3) and, from 365 daily rows on,
   of the year (order 10), anchored on absolute day numbers so forecasts keep
   the phase.
-* The model is fitted by alternating least squares on the scaled series; the
-  80% interval comes from the 10th and 90th percentiles of the in-sample
-  residuals, widened to include the point.
+* The model is fitted by alternating least squares on the scaled series.
+* The 80% interval comes from the 10th and 90th percentiles of the in-sample
+  residuals, widened to include the point. After the last day of the series it
+  grows with the distance, as the slope may change again as it did before.
 
 Fitting runs per series in ``applyInPandas``: each group is one series' daily
 rows (bounded by the number of days, however many readings a user has), so
@@ -19,6 +20,7 @@ the fitted coefficient table, so scoring never leaves Spark.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -40,9 +42,15 @@ YEARLY_ORDER = 10
 YEARLY_MIN_ROWS = 365
 ROUNDS = 20
 INTERVAL = (0.1, 0.9)
-# Assumed noise level of a series scaled to a largest magnitude of 1; sets the
-# strength of the slope-change penalty relative to the data.
+# How many standard deviations of a normal distribution lie between its median
+# and either end of that interval.
+INTERVAL_DEVIATIONS = 1.2815515655446004
+# Noise level assumed of a series scaled to a largest magnitude of 1, for the season
+# and for the first fit of the trend, which then goes by the residuals; sets the
+# strength of the penalties relative to the data.
 _NOISE_SCALE = 0.05
+# Passes over all slope changes in one fit of the trend, unless it stands still before.
+_SWEEPS = 200
 _EPOCH = "1970-01-01"
 
 COEF_FIELDS = [
@@ -74,6 +82,34 @@ def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     return np.linalg.solve(a, x.T @ y)
 
 
+def sparse_trend(x: np.ndarray, y: np.ndarray, penalty: float, theta: np.ndarray) -> np.ndarray:
+    """Least squares of ``y`` by the columns of ``x`` with an L1 ``penalty`` on all but
+    the first two, by coordinate descent from ``theta``."""
+    base, _ = np.linalg.qr(x[:, :2])
+    changes = x[:, 2:] - base @ (base.T @ x[:, 2:])  # what level and slope can't take over
+    gram, fit, found = changes.T @ changes, changes.T @ y, theta[2:].copy()
+    slack, sizes = fit - gram @ found, np.diag(gram).tolist()
+    every = [j for j, size in enumerate(sizes) if size > 1e-12]
+    visited = every
+    for _ in range(_SWEEPS):
+        largest = 0.0
+        for j in visited:
+            size = sizes[j]
+            pull = slack[j] + size * found[j]
+            step = math.copysign(max(abs(pull) - penalty, 0.0), pull) / size - found[j]
+            if step:
+                found[j] += step
+                slack -= gram[:, j] * step
+                largest = max(largest, abs(step))
+        # Those at zero mostly stay there, so they are visited again only once the others stand still.
+        still = largest < 1e-7
+        if still and visited is every:
+            break
+        visited = every if still else [j for j in every if found[j]]
+    line = np.linalg.lstsq(x[:, :2], y - x[:, 2:] @ found, rcond=None)[0]
+    return np.concatenate([line, found])
+
+
 def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     """Fit one series given absolute day numbers and values; None under two
     rows."""
@@ -98,9 +134,7 @@ def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     else:
         cps = np.zeros(0)
     trend_x = np.column_stack([np.ones(n), t, np.maximum(0.0, t[:, None] - cps[None, :])])
-    trend_pen = np.concatenate(
-        [[1e-9, 1e-9], np.full(len(cps), _NOISE_SCALE**2 / (2.0 * CHANGEPOINT_PRIOR_SCALE**2))]
-    )
+    noise = _NOISE_SCALE**2
 
     weekly = _fourier(day, 7.0, WEEKLY_ORDER)
     yearly = _fourier(day, 365.25, YEARLY_ORDER) if n >= YEARLY_MIN_ROWS else np.zeros((n, 0))
@@ -111,11 +145,16 @@ def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     beta = np.zeros(season_x.shape[1])
     theta = np.zeros(trend_x.shape[1])
     for _ in range(ROUNDS):
-        theta = _ridge(trend_x * (1.0 + s)[:, None], yy, trend_pen)
+        theta = sparse_trend(trend_x * (1.0 + s)[:, None], yy, noise / CHANGEPOINT_PRIOR_SCALE, theta)
         g = trend_x @ theta
         if season_x.shape[1]:
             beta = _ridge(season_x * g[:, None], yy - g, season_pen)
             s = season_x @ beta
+        noise = float(np.mean((yy - g * (1.0 + s)) ** 2))
+    # The penalty has picked the changes; without it they get their full size.
+    kept = np.flatnonzero(np.concatenate([[1.0, 1.0], theta[2:]]))
+    chosen = trend_x[:, kept] * (1.0 + s)[:, None]
+    theta[kept] = _ridge(chosen, yy, np.full(len(kept), 1e-9))
     g = trend_x @ theta
     yhat = y_scale * g * (1.0 + s)
     resid = y - yhat
@@ -192,12 +231,26 @@ def seasonal_value(date: Column | str) -> list[Column]:
         )
         return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
 
-    s = fourier("weekly", 7.0) + fourier("yearly", 365.25)
-    yhat = F.col("y_scale") * g * (F.lit(1.0) + s)
+    season = F.lit(1.0) + fourier("weekly", 7.0) + fourier("yearly", 365.25)
+    # The slope keeps changing as often and as much as before, neighbouring changes of one
+    # direction counting as one. The last stretch has no changepoints, so its slope is an average.
+    squares = F.aggregate(
+        "deltas",
+        F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("run")),
+        lambda acc, v: F.struct(
+            (acc["sum"] + v * v + 2 * v * F.when(acc["run"] * v > 0, acc["run"]).otherwise(F.lit(0.0))).alias("sum"),
+            (v + F.when(acc["run"] * v > 0, acc["run"]).otherwise(F.lit(0.0))).alias("run"),
+        ),
+        lambda acc: acc["sum"],
+    ) / F.lit(CHANGEPOINT_RANGE)
+    ahead = F.greatest(t - 1, F.lit(0.0))
+    drift = ahead * F.sqrt(squares * (ahead + (1 - CHANGEPOINT_RANGE)) / 3) * F.col("y_scale") * season
+    drift = drift * F.lit(INTERVAL_DEVIATIONS)
+    yhat = F.col("y_scale") * g * season
     return [
         yhat.alias("yhat"),
-        (yhat + F.col("resid_lower")).alias("yhat_lower"),
-        (yhat + F.col("resid_upper")).alias("yhat_upper"),
+        (yhat - F.hypot(F.col("resid_lower"), drift)).alias("yhat_lower"),
+        (yhat + F.hypot(F.col("resid_upper"), drift)).alias("yhat_upper"),
     ]
 
 
