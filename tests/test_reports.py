@@ -7,6 +7,8 @@ import os
 import duckdb
 import pytest
 
+from datetime import timedelta
+
 from helpers import AS_OF, CORE_GOALS, CORE_USAGE, CORE_USERS, D, by_key, goals_df, norm, rows, usage_df, users_df
 from wattspark.operators import alerts as A
 from wattspark.operators import goals as G
@@ -56,6 +58,29 @@ def test_goal_progress_core(core):
     assert (got[4]["actual_kwh"], got[4]["kwh_pct"]) == (0.0, 0.0)
 
 
+def test_goal_forecast_adds_the_days_until_the_end_of_the_month(spark):
+    usage = usage_df(spark, [
+        (1, 1, "A", D(2024, 4, 1), 10.0, None), (2, 1, "A", D(2024, 4, 20), 20.5, None), (3, 1, "A", D(2024, 3, 31), 99.0, None),
+        (4, 1, "A", D(2024, 4, 29), 500.0, None), (5, 2, "A", D(2023, 12, 1), 7.0, None), (6, 4, "A", D(2024, 3, 1), 7.0, None),
+    ])
+    goals = goals_df(spark, [
+        (1, 1, "2024-4", 60.0, 100.0), (2, 1, "2024-04", 60.5, 0.0), (3, 2, "2024-04", 5.0, None), (4, 3, "2024-04", None, -1.0),
+        (5, 1, "2024-05", 1.0, 1.0), (6, 4, "2024-04", 0.1, None),
+    ])
+    days = [(u, D(2024, 4, 1) + timedelta(days=i), 3.0) for u in (1, 4) for i in range(60)]
+    forecasts = spark.createDataFrame(days, "user_id bigint, date date, kwh double")
+
+    def run(as_of):
+        columns = ["actual_kwh", "forecast_kwh", "projected_kwh", "kwh_at_risk", "co2_at_risk"]
+        return {r.id: tuple(r[c] for c in columns) for r in G.goal_forecast(goals, usage, forecasts, as_of).collect()}
+
+    assert run(D(2024, 4, 20)) == {
+        1: (30.5, 30.0, 60.5, True, False), 2: (30.5, 30.0, 60.5, False, None),
+        3: (0.0, None, 0.0, False, None), 4: (0.0, None, 0.0, None, True), 6: (0.0, 30.0, 30.0, True, None),
+    }
+    assert run(D(2024, 4, 30))[1][:2] == (530.5, 0.0)
+
+
 def test_history_bounds_are_inclusive_and_positions_follow_dates(core):
     usage, _, _ = core
     h = U.usage_history(usage, "Acme", D(2024, 2, 14), D(2024, 3, 1))

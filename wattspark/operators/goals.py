@@ -6,7 +6,9 @@ and is normalized wherever months are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspark.functions import (
@@ -17,7 +19,9 @@ from wattspark.functions import (
     round_exact,
     to_double,
 )
+from wattspark.functions.emissions import emission_factor
 from wattspark.functions.parsing import with_json_fields
+from wattspark.operators.features import MAX_HORIZON
 from wattspark.sources.tables import GOAL_COLUMNS
 
 TARGETS = ("kwh_target", "co2_target_kg")
@@ -56,6 +60,47 @@ def goal_progress(goals: DataFrame, usage: DataFrame, month: str | None = None)
     )
 
 
+def goals_of_month(goals: DataFrame, day: dt.date) -> DataFrame:
+    """The goals for the calendar month of ``day``."""
+    return goals.where(normalize_month("month") == F.lit(f"{day:%Y-%m}"))
+
+
+def goal_forecast(goals: DataFrame, usage: DataFrame, forecasts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every goal for the month of ``as_of`` with its owner's energy so far, what ``forecasts``
+    (``user_id``, ``date``, ``kwh``) expects of the remaining days, and whether both together
+    exceed a target (NULL for a null or zero one).
+
+    ``forecast_kwh`` is NULL where the forecasts can't reach the end of the month: for owners
+    without readings, or whose last reading lies too far back. Only the energy so far counts then."""
+    first = as_of.replace(day=1)
+    end = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    current = goals_of_month(goals, as_of)
+    owners = current.select("user_id").distinct()
+    so_far = usage.where(F.col("date") <= F.lit(as_of)).join(owners, "user_id", "left_semi").groupBy("user_id").agg(
+        exact_sum(F.when(F.col("date") >= F.lit(first), F.col("kwh"))).alias("_used"), F.max("date").alias("_last")
+    )
+    ahead = forecasts.where(F.col("date").between(F.lit(as_of + dt.timedelta(days=1)), F.lit(end)))
+    expected = ahead.groupBy("user_id").agg(exact_sum("kwh").alias("_expected"))
+    reached = F.datediff(F.lit(end), "_last") <= MAX_HORIZON
+    forecast = F.lit(0.0) if as_of == end else F.when(reached, round_exact(to_double("_expected"), 4))
+    figures = current.join(so_far, "user_id", "left").join(expected, "user_id", "left").select(
+        *GOAL_COLUMNS[:-1],
+        F.coalesce(round_exact(to_double("_used"), 4), F.lit(0.0)).alias("actual_kwh"),
+        forecast.alias("forecast_kwh"),
+    )
+    projected = figures.withColumn("projected_kwh", F.col("actual_kwh") + F.coalesce("forecast_kwh", F.lit(0.0)))
+    projected = projected.withColumn("projected_co2_kg", F.col("projected_kwh") * emission_factor())
+
+    def at_risk(value: str, target: str) -> Column:
+        return F.when(F.col(target) != 0, F.col(value) > F.col(target))
+
+    return projected.select(
+        "*",
+        at_risk("projected_kwh", "kwh_target").alias("kwh_at_risk"),
+        at_risk("projected_co2_kg", "co2_target_kg").alias("co2_at_risk"),
+    )
+
+
 def duplicate_goals(goals: DataFrame) -> DataFrame:
     """(user, calendar month) pairs with more than one goal, with their ids and
     the distinct month spellings."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattspark.operators import features as X
 from wattspark.operators import forecast as FC
+from wattspark.operators import goals as G
 from wattspark.operators import seasonal as S
 from wattspark.plans import defaults as P
 from wattspark.plans.sql import d, exact_sum, r
@@ -403,3 +404,14 @@ def forecast_by_company(spark: SparkSession, tables: str, days: int | None = P.F
     """Next days of every user and supplier from the best tier of their saved models."""
     usage = Tables(spark, tables).energy_usage
     return tiered_forecast(spark, usage, SUPPLIER, models_folder(spark, tables, SUPPLIER), days)
+
+
+def goal_forecast(spark: SparkSession, tables: str, as_of=P.AS_OF) -> DataFrame:
+    """Goals of the month of ``as_of`` that their owners are about to miss: the use so far plus
+    the forecast of the remaining days, from models that know no later reading."""
+    t = Tables(spark, tables)
+    owners = G.goals_of_month(t.goals, as_of).select("user_id").distinct()
+    known = t.energy_usage.where(F.col("date") <= F.lit(as_of)).join(owners, "user_id", "left_semi")
+    # Their series end at as_of, so these models are kept apart from those of whole series.
+    folder = models_folder(spark, tables, USER) + "-for-goals"
+    return G.goal_forecast(t.goals, known, tiered_forecast(spark, known, USER, folder, X.MAX_HORIZON), as_of)
