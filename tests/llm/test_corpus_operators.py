@@ -14,6 +14,7 @@ from wattspark.llm import chat
 from wattspark.llm.arrays import flat_text
 from wattspark.llm.decontamination import find_benchmark
 from wattspark.llm.encoding import encoder, tokenizer_file
+from wattspark.llm.jobs import personal_data
 from wattspark.llm.near_duplicates import with_duplicate_groups
 from wattspark.llm.packing import pack
 from wattspark.llm.personal_data import find_personal_data, redacted
@@ -138,6 +139,14 @@ def test_personal_data_and_what_context_reveals(spark):
     assert [r for k in (44, 45, 46) for r in spans(k)] == []
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # All addresses and numbers are made up.
+    texts = ["a.b@c.example.org and d@e.example.org", "from 10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-1000, x@y.example.org", "none", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(2, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (1, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_edits_keep_token_counts_exact(spark):
     draw = random.Random(5)
     edits = [[(draw.randrange(0, 2500), draw.randrange(0, 900), draw.choice(["", " x", "'s ", "!", " \n ", "é1", None])) for _ in range(5)] for _ in ODD + [0] * 12]

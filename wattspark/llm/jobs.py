@@ -71,7 +71,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where personal data stands in each document: counts and digest of the standard forms, and all spans."""
     found = find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))))
-    counts = [F.size(F.filter("base_spans", lambda x, k=k: x["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    ranks = F.transform("base_spans", lambda x: x["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
