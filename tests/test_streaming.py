@@ -5,6 +5,7 @@ import datetime as dt
 import random
 from fractions import Fraction
 
+import pandas as pd
 import pytest
 
 from helpers import users_df
@@ -95,3 +96,20 @@ def test_month_to_date_counts_only_months_from_the_arrival_on():
     assert totals == {"2024-02": 500, "2024-03": 90, "2024-04": 15}
     # The last one arrived in March and was delivered late.
     assert list(J.month_to_date(["2024-04", "2024-03"], ["2024-04", "2024-03"], [5, 1], totals)) == [20, 111]
+
+
+def test_readings_without_an_alert_build_no_output():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get = value
+
+    rows = pd.DataFrame({
+        "user_id": 1, "seq": [2, 1], "received_at": pd.to_datetime(["2024-03-02", "2024-03-01"]), "arrival": "2024-03",
+        "date": [dt.date(2024, 3, 1), dt.date(2024, 2, 1)], "month": ["2024-03", "2024-02"], "kwh": [3.0, 4.0],
+        "active": True, "alert_threshold_kwh": 10.0,
+    })
+    state = State()
+    assert list(J._alert_step(False)((1,), iter([rows]), state)) == []
+    assert dict(zip(*state.get[:2])) == {"2024-02": "4.0", "2024-03": "3.0"}

@@ -164,7 +164,6 @@ ALERT_SCHEMA = (
 # Per-user state: the total of each reading month as decimal text, and the arrival
 # months already alerted.
 ALERT_STATE = "months ARRAY<STRING>, totals ARRAY<STRING>, alerted ARRAY<STRING>"
-ALERT_COLUMNS = ["user_id", "month", "seq", "received_at", "month_to_date_kwh", "alert_threshold_kwh"]
 # So many digits hold sums of any doubles, from 1.8e308 down to 5e-324, without rounding.
 _EXACT = Context(prec=1000)
 
@@ -194,22 +193,27 @@ def _alert_step(once_per_month: bool):
         months, totals, alerted = state.get if state.exists else ([], [], [])
         carried = {m: Decimal(t) for m, t in zip(months, totals)}
         sent = set(alerted)
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-        arrival = rows["received_at"].dt.strftime("%Y-%m").to_numpy()
-        reading_month = [d.isoformat()[:7] for d in rows["date"]]
-        mtd = np.fromiter(month_to_date(arrival, reading_month, rows["kwh"], carried), float, len(rows))
-        threshold = rows["alert_threshold_kwh"].to_numpy(dtype="float64")
-        fires = rows["active"].to_numpy(dtype=bool) & ~np.isnan(threshold) & (mtd >= np.nan_to_num(threshold))
-        out = pd.DataFrame({
-            "user_id": key[0], "month": arrival, "seq": rows["seq"].to_numpy(),
-            "received_at": rows["received_at"].to_numpy(), "month_to_date_kwh": mtd,
-            "alert_threshold_kwh": threshold,
-        })[fires]
+        # Plain arrays, as pandas takes milliseconds for a few rows and most users have few.
+        parts = list(batches)
+        rows = {c: np.concatenate([p[c].to_numpy() for p in parts]) for c in parts[0].columns}
+        order = np.lexsort([rows["seq"], rows["received_at"]])
+        rows = {c: values[order] for c, values in rows.items()}
+        mtd = np.fromiter(month_to_date(rows["arrival"], rows["month"], rows["kwh"], carried), float, len(order))
+        threshold = rows["alert_threshold_kwh"].astype(float)
+        fires = np.flatnonzero(rows["active"].astype(bool) & ~np.isnan(threshold) & (mtd >= np.nan_to_num(threshold)))
         if once_per_month:
-            out = out[~out["month"].isin(sent)].drop_duplicates("month", keep="first")
-            sent |= set(out["month"])
+            first = {}
+            for k in fires:
+                first.setdefault(rows["arrival"][k], k)
+            fires = np.array([k for month, k in first.items() if month not in sent], int)
+            sent |= set(first)
         state.update((list(carried), [str(t) for t in carried.values()], sorted(sent)))
-        yield out[ALERT_COLUMNS]
+        if len(fires):
+            yield pd.DataFrame({
+                "user_id": key[0], "month": rows["arrival"][fires], "seq": rows["seq"][fires],
+                "received_at": rows["received_at"][fires], "month_to_date_kwh": mtd[fires],
+                "alert_threshold_kwh": threshold[fires],
+            })
 
     return step
 
@@ -219,7 +223,9 @@ def start_alerts(submissions: DataFrame, users: DataFrame, sink: str, checkpoint
     """Evaluate the month-to-date threshold alert after every valid streamed
     reading, per user in arrival order; with ``once_per_month`` a user fires
     at most once per arrival month. Users missing from ``users`` never fire."""
-    readings = _valid_readings(submissions).select("user_id", "seq", "received_at", "date", "kwh")
+    readings = _valid_readings(submissions).select(
+        "user_id", "seq", "received_at", month_key("received_at").alias("arrival"), month_key("date").alias("month"), "kwh"
+    )
     active = active_alert_users(users).select(
         F.col("id").alias("user_id"), F.lit(True).alias("active"), "alert_threshold_kwh"
     )
