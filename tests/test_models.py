@@ -277,3 +277,18 @@ def test_leaves_hold_what_their_errors_sum_to_beyond_the_threshold():
     possible = [sign * R.RATE * (n - 0.1) / (n + 1) for n in range(1, 21) for sign in (-1, 1)]
     used = leaves[leaves != 0]
     assert len(used) and all(min(abs(v - p) for p in possible) < 1e-12 for v in used)
+
+
+def test_series_fitted_together_get_the_models_of_each_alone(spark, monkeypatch):
+    monkeypatch.setattr(R, "FITTED_SERIES", 3)
+    monkeypatch.setattr(R, "FITTED_ROWS", 50)
+    draw = np.random.default_rng(3)
+    sizes = {(1, "a"): 40, (1, "b"): 1, (1, None): 7, (2, "a"): 130, (None, "a"): 12, (3, "a"): 6, (4, "a"): 5}
+    series = {k: [(*k, day, float(draw.normal()), float(draw.normal()), float(draw.normal())) for day in range(n)] for k, n in sizes.items()}
+    rows = spark.createDataFrame([r for own in series.values() for r in own], "user_id long, company string, day int, f double, g double, y double")
+    found = R.fit_series_trees(rows, ["user_id", "company"], ["f", "g"], "day", "y", 20).collect()
+    assert len(found) == len(series)
+    for model in found:
+        own = np.array([r[3:] for r in series[model.user_id, model.company]])
+        alone = R.fit_trees(own[:, :2], own[:, 2], 20)
+        assert all(model[name] == value for name, value in alone.items())
