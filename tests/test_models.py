@@ -292,3 +292,10 @@ def test_series_fitted_together_get_the_models_of_each_alone(spark, monkeypatch)
         own = np.array([r[3:] for r in series[model.user_id, model.company]])
         alone = R.fit_trees(own[:, :2], own[:, 2], 20)
         assert all(model[name] == value for name, value in alone.items())
+
+
+def test_seasonal_fits_of_small_series_are_dealt_over_all_tasks(spark):
+    daily = spark.range(400).selectExpr("id % 40 AS user_id", "date_add(DATE'2024-01-01', int(id / 40)) AS ds", "double(id % 7) AS y")
+    fits = S.fit_seasonal(daily, ["user_id"])
+    assert fits.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert fits.count() == 40

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+from wattspark.session import spread
+
 # Ship this module's code with each task, so executors run the per-series fit
 # without the package being installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -200,7 +202,7 @@ def fit_seasonal(daily: DataFrame, keys: list[str]) -> DataFrame:
         row["t0"] = row["t0"].date()
         return pd.DataFrame([row])[[f.name for f in schema.fields]]
 
-    coefs = data.groupBy(*group_keys).applyInPandas(run, schema)
+    coefs = spread(data, group_keys).groupBy(*group_keys).applyInPandas(run, schema)
     return coefs if keys else coefs.drop("_series")
 
 
