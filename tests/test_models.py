@@ -299,3 +299,12 @@ def test_seasonal_fits_of_small_series_are_dealt_over_all_tasks(spark):
     fits = S.fit_seasonal(daily, ["user_id"])
     assert fits.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert fits.count() == 40
+
+
+def test_seasonal_fits_of_many_series_are_those_of_each_alone():
+    draw = np.random.default_rng(8)
+    series = [(np.arange(n) + 19000, 20 + draw.normal(size=n).cumsum()) for n in (1, 2, 5, 40, 150, 400)]
+    series.append((np.arange(30), np.full(30, np.nan)))
+    found = S.fit_many(series)
+    assert found == [S.fit_series(day, y) for day, y in series]
+    assert [f and f["fit_rows"] for f in found] == [None, 2, 5, 40, 150, 400, None]

@@ -12,24 +12,26 @@ at Scale"): ``y = g(t) * (1 + s(t))``.
   residuals, widened to include the point. After the last day of the series it
   grows with the distance, as the slope may change again as it did before.
 
-Fitting runs per series in ``applyInPandas``: each group is one series' daily
-rows (bounded by the number of days, however many readings a user has), so
-Spark spreads the series over the cluster. Prediction is a JVM expression over
+Fitting runs in ``mapInArrow`` over partitions sorted by series, some series at a
+time. A series' daily rows are bounded by the number of days, however many readings
+a user has, and Spark spreads the series over the cluster. Prediction is a JVM expression over
 the fitted coefficient table, so scoring never leaves Spark.
 """
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 import sys
+from collections.abc import Generator, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+from wattspark.operators.series import whole_series
 from wattspark.session import spread
 
 # Ship this module's code with each task, so executors run the per-series fit
@@ -54,6 +56,13 @@ _NOISE_SCALE = 0.05
 # Passes over all slope changes in one fit of the trend, unless it stands still before.
 _SWEEPS = 200
 _EPOCH = "1970-01-01"
+#: Series and rows that are fitted at once.
+FITTED_SERIES, FITTED_ROWS = 256, 30_000
+
+#: Products of the slope changes, what is left to fit by each, the penalty and the sizes to start from.
+Descent = tuple[np.ndarray, np.ndarray, float, np.ndarray]
+#: A fit that asks for descents on its way.
+Fit = Generator[Descent, np.ndarray, object]
 
 COEF_FIELDS = [
     T.StructField("fit_rows", T.LongType()),
@@ -87,34 +96,84 @@ def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
 def sparse_trend(x: np.ndarray, y: np.ndarray, penalty: float, theta: np.ndarray) -> np.ndarray:
     """Least squares of ``y`` by the columns of ``x`` with an L1 ``penalty`` on all but
     the first two, by coordinate descent from ``theta``."""
+    return _together([_sparse_trend(x, y, penalty, theta)])[0]
+
+
+def _sparse_trend(x: np.ndarray, y: np.ndarray, penalty: float, theta: np.ndarray) -> Fit:
     base, _ = np.linalg.qr(x[:, :2])
     changes = x[:, 2:] - base @ (base.T @ x[:, 2:])  # what level and slope can't take over
-    gram, fit, found = changes.T @ changes, changes.T @ y, theta[2:].copy()
-    slack, sizes = fit - gram @ found, np.diag(gram).tolist()
-    every = [j for j, size in enumerate(sizes) if size > 1e-12]
-    visited = every
-    for _ in range(_SWEEPS):
-        largest = 0.0
-        for j in visited:
-            size = sizes[j]
-            pull = slack[j] + size * found[j]
-            step = math.copysign(max(abs(pull) - penalty, 0.0), pull) / size - found[j]
-            if step:
-                found[j] += step
-                slack -= gram[:, j] * step
-                largest = max(largest, abs(step))
-        # Those at zero mostly stay there, so they are visited again only once the others stand still.
-        still = largest < 1e-7
-        if still and visited is every:
-            break
-        visited = every if still else [j for j in every if found[j]]
+    gram, fit = changes.T @ changes, changes.T @ y
+    found = yield gram, fit - gram @ theta[2:], penalty, theta[2:]
     line = np.linalg.lstsq(x[:, :2], y - x[:, 2:] @ found, rcond=None)[0]
     return np.concatenate([line, found])
 
 
+def _together(fits: list[Fit]) -> list:
+    """What ``fits`` return; each descent that they ask for runs for all of them at once. None for
+    one that fails."""
+    results, answers = [None] * len(fits), dict.fromkeys(range(len(fits)))
+    while answers:
+        asked = {}
+        for k, answer in answers.items():
+            try:
+                asked[k] = fits[k].send(answer)
+            except StopIteration as end:
+                results[k] = end.value
+            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                pass  # the series falls to a lower forecast tier
+        answers = dict(zip(asked, _descend(list(asked.values())))) if asked else {}
+    return results
+
+
+def _descend(problems: list[Descent]) -> list[np.ndarray]:
+    """Coordinate descent over the slope changes of many series at once, as numpy takes about as long
+    for one number as for those of all. A series that stands still leaves the others."""
+    lengths = [len(p[3]) for p in problems]
+    width, results = max(lengths), [p[3] for p in problems]
+    gram, slack, found = (np.zeros((*shape, len(problems))) for shape in ((width, width), (width,), (width,)))
+    for k, ((own, rest, _, start), n) in enumerate(zip(problems, lengths)):
+        gram[:n, :n, k], slack[:n, k], found[:n, k] = own.T, rest, start
+    penalty, left = np.array([p[2] for p in problems]), np.arange(len(problems))
+    sizes = np.einsum("jjk->jk", gram)
+    every = sizes > 1e-12
+    sizes = np.where(every, sizes, 1.0)
+    visited, whole = every, np.ones(len(left), bool)
+    for sweep in range(_SWEEPS):
+        largest = np.zeros(len(left))
+        for j in np.flatnonzero(visited.any(1)):
+            pull = slack[j] + sizes[j] * found[j]
+            step = np.copysign(np.maximum(np.abs(pull) - penalty, 0.0), pull) / sizes[j] - found[j]
+            step = np.where(visited[j], step, 0.0)
+            found[j] += step
+            slack -= gram[j] * step
+            largest = np.fmax(largest, np.abs(step))
+        # Those at zero mostly stay there, so they are visited again only once the others stand still.
+        still = largest < 1e-7
+        done = still & whole if sweep < _SWEEPS - 1 else np.ones(len(left), bool)
+        visited, whole = every & (still | (found != 0)), still
+        if done.any():
+            for k in np.flatnonzero(done):
+                results[left[k]] = found[: lengths[left[k]], k].copy()
+            if done.all():
+                break
+            gram, slack, found, sizes, every, visited, penalty, whole, left = (
+                a[..., ~done] for a in (gram, slack, found, sizes, every, visited, penalty, whole, left)
+            )
+    return results
+
+
 def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     """Fit one series given absolute day numbers and values; None under two
     rows."""
+    return fit_many([(day, y)])[0]
+
+
+def fit_many(series: list[tuple[np.ndarray, np.ndarray]]) -> list[dict | None]:
+    """``fit_series`` for each (day, y) of ``series``."""
+    return _together([_fit(day, y) for day, y in series])
+
+
+def _fit(day: np.ndarray, y: np.ndarray) -> Fit:
     order = np.argsort(day, kind="stable")
     day = day[order].astype(float)
     y = y[order].astype(float)
@@ -147,7 +206,7 @@ def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     beta = np.zeros(season_x.shape[1])
     theta = np.zeros(trend_x.shape[1])
     for _ in range(ROUNDS):
-        theta = sparse_trend(trend_x * (1.0 + s)[:, None], yy, noise / CHANGEPOINT_PRIOR_SCALE, theta)
+        theta = yield from _sparse_trend(trend_x * (1.0 + s)[:, None], yy, noise / CHANGEPOINT_PRIOR_SCALE, theta)
         g = trend_x @ theta
         if season_x.shape[1]:
             beta = _ridge(season_x * g[:, None], yy - g, season_pen)
@@ -164,7 +223,7 @@ def fit_series(day: np.ndarray, y: np.ndarray) -> dict | None:
     nw = weekly.shape[1]
     return {
         "fit_rows": n,
-        "t0": pd.Timestamp(_EPOCH) + pd.Timedelta(days=int(t0)),
+        "t0": dt.date.fromisoformat(_EPOCH) + dt.timedelta(days=int(t0)),
         "span": float(span),
         "y_scale": y_scale,
         "k": float(theta[0]),
@@ -184,25 +243,22 @@ def fit_seasonal(daily: DataFrame, keys: list[str]) -> DataFrame:
     group_keys = keys or ["_series"]
     data = daily if keys else daily.withColumn("_series", F.lit(0))
     data = data.select(*group_keys, F.datediff("ds", F.lit(_EPOCH)).alias("_day"), "y")
-    key_fields = [f for f in data.schema.fields if f.name in group_keys]
+    key_fields = [data.schema[k] for k in group_keys]
     schema = T.StructType(key_fields + COEF_FIELDS)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        try:
-            fit = fit_series(pdf["_day"].to_numpy(), pdf["y"].to_numpy())
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            fit = None  # the series falls to a lower forecast tier
-        if fit is not None and not all(np.isfinite([fit["k"], fit["m"], *fit["deltas"], *fit["weekly"],
-                                                    *fit["yearly"], fit["resid_lower"], fit["resid_upper"]])):
-            fit = None
-        if fit is None:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        row = {k: pdf[k].iloc[0] for k in group_keys}
-        row.update(fit)
-        row["t0"] = row["t0"].date()
-        return pd.DataFrame([row])[[f.name for f in schema.fields]]
-
-    coefs = spread(data, group_keys).groupBy(*group_keys).applyInPandas(run, schema)
+    types = [pa.int64(), pa.date32(), *[pa.float64()] * 4, *[pa.list_(pa.float64())] * 4, *[pa.float64()] * 2]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in whole_series(batches, group_keys, FITTED_SERIES, FITTED_ROWS):
+            day, y = rows["_day"].to_numpy(), rows["y"].to_numpy()
+            fits = fit_many([(day[a:b], y[a:b]) for a, b in zip(starts, starts[1:])])
+            usable = [k for k, fit in enumerate(fits) if fit is not None and np.isfinite(
+                [fit["k"], fit["m"], *fit["deltas"], *fit["weekly"], *fit["yearly"], fit["resid_lower"], fit["resid_upper"]]).all()]
+            at = pa.array([starts[k] for k in usable], pa.int64())
+            own = {f.name: pa.array([fits[k][f.name] for k in usable], t) for f, t in zip(COEF_FIELDS, types)}
+            yield from pa.table({k: rows[k].take(at) for k in group_keys} | own).combine_chunks().to_batches()
+
+    coefs = spread(data, group_keys).sortWithinPartitions(*group_keys, "_day").mapInArrow(run, schema)
     return coefs if keys else coefs.drop("_series")
 
 
