@@ -143,6 +143,30 @@ def test_one_series_does_not_change_another(spark, series):
     assert other[2] == before[2] and other[1] != before[1]
 
 
+def test_held_out_rows_alone_can_be_corrected(series):
+    _, _, _, frame, model = series
+    whole = {(r.user_id, r.ds): r.correction for r in FC.correction(model, frame, ["user_id"]).collect()}
+    some = FC.correction(model, frame, ["user_id"], only="test_residual").collect()
+    assert len(some) == len(whole) and {r.test_residual for r in some} == {True, False}
+    for r in some:
+        assert r.correction == (whole[r.user_id, r.ds] if r.test_residual else None)
+
+
+def test_best_splits_equal_those_of_trying_each():
+    rng = np.random.default_rng(5)
+    places, errors, node = rng.integers(0, 9, (4, 60)), rng.normal(size=60), np.repeat([0, 1, 2], 20)
+    place, cell, gain = R._best_splits(places, errors, node, np.bincount(node), 9)
+
+    def share(e):
+        return max(abs(e.sum()) - R.THRESHOLD, 0) ** 2 / (len(e) + R.SHRINKAGE)
+
+    for k in range(3):
+        own, e = places[:, node == k], errors[node == k]
+        sides = {(f, c): (e[own[f] <= c], e[own[f] > c]) for f in range(4) for c in range(9)}
+        tried = {at: share(a) + share(b) - share(e) for at, (a, b) in sides.items() if min(len(a), len(b)) >= R.LEAF_ROWS}
+        assert (place[k], cell[k]) == max(tried, key=tried.get) and gain[k] == pytest.approx(max(tried.values()))
+
+
 def test_linear_holdout_scores(spark):
     rows = [(i + 1, 1, "A", D(2024, 1, 1) + dt.timedelta(days=i), 10.0 + i, None) for i in range(30)]
     s = FC.linear_holdout_scores(X.daily_series(usage_df(spark, rows), ["user_id"]), ["user_id"]).first()
