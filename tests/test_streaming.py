@@ -113,3 +113,25 @@ def test_readings_without_an_alert_build_no_output():
     state = State()
     assert list(J._alert_step(False)((1,), iter([rows]), state)) == []
     assert dict(zip(*state.get[:2])) == {"2024-02": "4.0", "2024-03": "3.0"}
+
+
+def test_users_that_share_a_state_keep_totals_and_alerts_of_their_own():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+    def arrive(day, readings):
+        users, seqs, kwh = zip(*readings)
+        rows = pd.DataFrame({
+            "user_id": users, "seq": seqs, "received_at": pd.Timestamp(2024, 3, day), "arrival": "2024-03", "month": "2024-03",
+            "kwh": kwh, "active": True, "alert_threshold_kwh": 10.0,
+        })
+        return [tuple(r) for out in step((0,), iter([rows]), state) for r in out[["user_id", "seq", "month_to_date_kwh"]].to_numpy()]
+
+    step, state = J._alert_step(True), State()
+    assert arrive(1, [(2, 1, 6.0), (1, 2, 6.0), (3, 3, 1.0)]) == []
+    assert arrive(2, [(2, 5, 5.0), (1, 4, 3.0)]) == [(2, 5, 11.0)]
+    assert arrive(3, [(1, 7, 1.5), (2, 6, 9.0)]) == [(1, 7, 10.5)]
+    assert arrive(4, [(1, 8, 1.0), (2, 9, 1.0), (3, 10, 1.0)]) == []

@@ -10,7 +10,8 @@
   bounded by the number of keys, not of rows. Aggregated sinks are change
   logs; ``latest`` gives the current value per key.
 * Threshold alerts keep exact per-user month totals in ``applyInPandasWithState``
-  and go through each user's readings of a micro-batch in arrival order.
+  and go through each user's readings of a micro-batch in arrival order. Many users
+  share a state, as every state costs as much time as hundreds of readings.
 """
 
 from __future__ import annotations
@@ -161,9 +162,13 @@ ALERT_SCHEMA = (
     "user_id BIGINT, month STRING, seq BIGINT, received_at TIMESTAMP_NTZ, "
     "month_to_date_kwh DOUBLE, alert_threshold_kwh DOUBLE"
 )
-# Per-user state: the total of each reading month as decimal text, and the arrival
-# months already alerted.
-ALERT_STATE = "months ARRAY<STRING>, totals ARRAY<STRING>, alerted ARRAY<STRING>"
+# State of a group of users: the total of each user's reading months as decimal text, and
+# the users and arrival months already alerted.
+ALERT_STATE = (
+    "months ARRAY<STRING>, totals ARRAY<STRING>, users ARRAY<BIGINT>, alerted ARRAY<STRING>, alerted_users ARRAY<BIGINT>"
+)
+# Groups that the users are dealt to. A checkpoint can only be continued with the same number.
+ALERT_GROUPS = 1024
 # So many digits hold sums of any doubles, from 1.8e308 down to 5e-324, without rounding.
 _EXACT = Context(prec=1000)
 
@@ -190,27 +195,36 @@ def month_to_date(arrival: Iterable[str], reading_month: Iterable[str], kwh: Ite
 
 def _alert_step(once_per_month: bool):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        months, totals, alerted = state.get if state.exists else ([], [], [])
-        carried = {m: Decimal(t) for m, t in zip(months, totals)}
-        sent = set(alerted)
+        months, totals, users, alerted, alerted_users = state.get if state.exists else ([], [], [], [], [])
+        carried = {}
+        for user, month, total in zip(users, months, totals):
+            carried.setdefault(user, {})[month] = total
+        sent = set(zip(alerted_users, alerted))
         # Plain arrays, as pandas takes milliseconds for a few rows and most users have few.
         parts = list(batches)
         rows = {c: np.concatenate([p[c].to_numpy() for p in parts]) for c in parts[0].columns}
-        order = np.lexsort([rows["seq"], rows["received_at"]])
+        order = np.lexsort([rows["seq"], rows["received_at"], rows["user_id"]])
         rows = {c: values[order] for c, values in rows.items()}
-        mtd = np.fromiter(month_to_date(rows["arrival"], rows["month"], rows["kwh"], carried), float, len(order))
+        mtd = np.empty(len(order))
+        found, starts = np.unique(rows["user_id"], return_index=True)
+        for user, start, end in zip(found.tolist(), starts, [*starts[1:], len(order)]):
+            own = {m: Decimal(t) for m, t in carried.get(user, {}).items()}
+            readings = (rows[c][start:end] for c in ("arrival", "month", "kwh"))
+            mtd[start:end] = np.fromiter(month_to_date(*readings, own), float, end - start)
+            carried[user] = {m: str(t) for m, t in own.items()}
         threshold = rows["alert_threshold_kwh"].astype(float)
         fires = np.flatnonzero(rows["active"].astype(bool) & ~np.isnan(threshold) & (mtd >= np.nan_to_num(threshold)))
         if once_per_month:
             first = {}
-            for k in fires:
-                first.setdefault(rows["arrival"][k], k)
-            fires = np.array([k for month, k in first.items() if month not in sent], int)
+            for k, user, month in zip(fires, rows["user_id"][fires].tolist(), rows["arrival"][fires]):
+                first.setdefault((user, month), k)
+            fires = np.array([k for alert, k in first.items() if alert not in sent], int)
             sent |= set(first)
-        state.update((list(carried), [str(t) for t in carried.values()], sorted(sent)))
+        kept, sent = [(m, t, user) for user, own in carried.items() for m, t in own.items()], sorted(sent)
+        state.update((*([k[i] for k in kept] for i in range(3)), [month for _, month in sent], [user for user, _ in sent]))
         if len(fires):
             yield pd.DataFrame({
-                "user_id": key[0], "month": rows["arrival"][fires], "seq": rows["seq"][fires],
+                "user_id": rows["user_id"][fires], "month": rows["arrival"][fires], "seq": rows["seq"][fires],
                 "received_at": rows["received_at"][fires], "month_to_date_kwh": mtd[fires],
                 "alert_threshold_kwh": threshold[fires],
             })
@@ -229,8 +243,10 @@ def start_alerts(submissions: DataFrame, users: DataFrame, sink: str, checkpoint
     active = active_alert_users(users).select(
         F.col("id").alias("user_id"), F.lit(True).alias("active"), "alert_threshold_kwh"
     )
-    joined = readings.join(active, "user_id", "left").withColumn("active", F.coalesce("active", F.lit(False)))
-    fired = joined.groupBy("user_id").applyInPandasWithState(
+    # Readings without a user can't fire.
+    known = readings.where(F.col("user_id").isNotNull()).withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(ALERT_GROUPS)))
+    joined = known.join(active, "user_id", "left").withColumn("active", F.coalesce("active", F.lit(False)))
+    fired = joined.groupBy("users").applyInPandasWithState(
         _alert_step(once_per_month), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return _start(fired.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint, available_now)
