@@ -9,6 +9,7 @@ from helpers import CORE_USAGE, D, usage_df
 from wattspark.operators import ingest as I
 from wattspark.operators import report as R
 from wattspark.operators.numbering import number_within, top_k_within
+from wattspark.plans import exports
 from wattspark.sources import csv_files as C
 
 
@@ -51,6 +52,21 @@ def test_a_user_in_many_tasks_stays_in_order(spark, tmp_path):
     assert [float(line.split(",")[2]) for p in lines for line in p[1:]] == [float(i) for i in range(200)]
 
 
+def test_import_of_an_upload_with_a_bad_line(spark, tmp_path):
+    usage = usage_df(spark, CORE_USAGE)
+    upload = tmp_path / "upload"
+    C.write_export(C.export_rows(usage), str(upload))
+    (upload / "user_id=77").mkdir()
+    (upload / "user_id=77" / "part-0.csv").write_text("date,company,kwh,co2_kg,notes\n2024-01-01, A ,x,1,n\n2024-01-02, B ,2,1,\n")
+    tasks = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    imported, combined = exports.import_usage_csv(spark, str(upload), usage, str(tmp_path / "out"))
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == tasks
+    assert combined.count() == 2 * len(CORE_USAGE) + 1
+    assert [tuple(r) for r in imported.where("user_id = 77").select("date", "company", "kwh", "notes").collect()] == [(D(2024, 1, 2), "B", 2.0, "")]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine.parquet")).collect()
+    assert [tuple(r) for r in rejected] == [(77, "2024-01-01", " A ", "x", "n", "bad_number")]
+
+
 def test_report_lines_format(spark):
     usage = usage_df(spark, [(1, 1, "A", D(2024, 1, 2), -6.55, None), (2, 1, "A", D(2024, 1, 1), 0.01, "n")])
     got = [tuple(r) for r in R.report_lines(usage).orderBy("line_no").collect()]
